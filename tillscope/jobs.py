@@ -259,3 +259,76 @@ def merchant_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(prepare.conflicting_merchant_rows(raw, conflicts),
                 fresh_dir(spark, "merchant-conflicts"))
     return conflicts
+
+
+# -- profiles of the raw tables ---------------------------------------------------
+
+def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {"merchants": raw_merchants(spark, data_dir),
+            "historical_transactions": raw_transactions(spark, data_dir)}
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillscope.plans import profiling
+    return profiling.column_profile(_raw_tables(spark, data_dir))
+
+
+def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillscope.plans import profiling
+    return profiling.describe_numeric(_raw_tables(spark, data_dir), exact=True)
+
+
+def describe_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillscope.plans import profiling
+    return profiling.describe_numeric(_raw_tables(spark, data_dir), exact=False)
+
+
+def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillscope.plans import profiling
+    return profiling.describe_categorical(_raw_tables(spark, data_dir))
+
+
+def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillscope.plans import profiling
+    return profiling.amount_histogram(raw_transactions(spark, data_dir))
+
+
+def amount_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillscope.plans import profiling
+    return profiling.amount_density(raw_transactions(spark, data_dir))
+
+
+def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillscope.plans import profiling
+    return profiling.top_values(raw_transactions(spark, data_dir))
+
+
+def merchant_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillscope.plans import profiling
+    return profiling.merchant_correlation(raw_merchants(spark, data_dir))
+
+
+def monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillscope.plans import profiling
+    return profiling.monthly_counts(raw_transactions(spark, data_dir))
+
+
+def column_profile_documented(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillscope.plans import profiling
+    return profiling.column_profile_documented(_raw_tables(spark, data_dir),
+                                               data_dictionary(spark, data_dir))
+
+
+def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual schemas come from the files themselves, not the declared ones."""
+    from tillscope.plans import profiling
+    tables = {name: spark.read.parquet(table_path(data_dir, name))
+              for name in ("merchants", "historical_transactions", "new_transactions")}
+    return profiling.schema_check(tables, data_dictionary(spark, data_dir),
+                                  inherits={"new_transactions": "historical_transactions"})
+
+
+def raw_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillscope.plans import profiling
+    return profiling.raw_data_profile(raw_merchants(spark, data_dir),
+                                      raw_transactions(spark, data_dir))
