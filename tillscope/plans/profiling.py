@@ -163,14 +163,14 @@ def amount_histogram(df: DataFrame, column: str = "purchase_amount",
     """Counts in ``bins`` equal-width bins from the smallest to the largest
     value, empty bins included; the last bin also holds the maximum.
 
-    The range comes from a scalar subquery, so every task bins its own rows
-    and only (bin, count) pairs are shuffled. When all values are equal the
-    range is widened by 0.5 on each side.
+    The range comes from one scalar subquery, so every task bins its own
+    rows and only (bin, count) pairs are shuffled. When all values are equal
+    the range is widened by 0.5 on each side.
     """
-    v = F.col(column).cast("double")
-    values = df.select(v.alias("_v")).where(F.col("_v").isNotNull())
+    values = df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     stats = values.agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"))
-    lo0, hi0 = stats.select("lo").scalar(), stats.select("hi").scalar()
+    st = stats.select(F.struct("lo", "hi")).scalar()
+    lo0, hi0 = st.getField("lo"), st.getField("hi")
     lo = F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0)
     hi = F.when(lo0 == hi0, hi0 + 0.5).otherwise(hi0)
     width = (hi - lo) / bins
@@ -195,35 +195,35 @@ def amount_density(df: DataFrame, column: str = "purchase_amount",
     density times ``n * (max - min) / bins``, the curve on the count scale of
     :func:`amount_histogram`. No rows for fewer than two values or s = 0.
 
-    Equal values are grouped first, then one aggregate computes the kernel
-    sum of every grid point as its own column, so no (value, point) pairs
-    are materialised and each task sends one partial row per point.
+    Equal values are grouped first. Each distinct value then yields its
+    kernel contribution to every grid point, which a map-side partial
+    aggregate sums in the same stage, so each task sends one row per grid
+    point and no (value, point) table is ever stored or shuffled.
     """
-    v = F.col(column).cast("double")
-    values = df.select(v.alias("_v")).where(F.col("_v").isNotNull())
+    values = df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     stats = values.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("_v").alias("s"),
                        F.min("_v").alias("lo"), F.max("_v").alias("hi"))
-    n = stats.select("n").scalar()
-    s = stats.select("s").scalar()
-    lo, hi = stats.select("lo").scalar(), stats.select("hi").scalar()
+    st = stats.select(F.struct("n", "s", "lo", "hi")).scalar()
+    n, s, lo, hi = (st.getField(f) for f in ("n", "s", "lo", "hi"))
     h = s * F.pow(n.cast("double"), F.lit(-0.2))
     step = (hi - lo) / (points - 1)
 
-    def grid(i: int) -> Column:
-        return hi if i == points - 1 else lo + F.lit(i) * step
+    def grid(i: Column, low: Column = lo, high: Column = hi, by: Column = step) -> Column:
+        return F.when(i == points - 1, high).otherwise(low + i * by)
 
     distinct = values.groupBy("_v").agg(F.count(F.lit(1)).cast("double").alias("_c"))
-    kernel_sums = distinct.agg(*[
-        F.sum(F.col("_c") * F.exp(F.lit(-0.5) * F.pow((grid(i) - F.col("_v")) / h, 2)))
-        .alias(f"k{i}") for i in range(points)])
-    norm = n.cast("double") * h * F.lit(math.sqrt(2 * math.pi))
-    curve = kernel_sums.select(F.posexplode(F.array(*[F.col(f"k{i}") for i in range(points)]))
-                               .alias("_i", "_k"))
-    density = F.col("_k") / norm
-    return (curve.where((n >= 2) & (s > 0))
-            .select((F.col("_i") + 1).cast("int").alias("point"),
-                    F.when(F.col("_i") == points - 1, hi).otherwise(lo + F.col("_i") * step)
-                    .alias("x"),
+    # Subqueries may not appear inside the lambda, so the stats become columns.
+    with_stats = distinct.select("_v", "_c", lo.alias("_lo"), hi.alias("_hi"),
+                                 step.alias("_step"), h.alias("_h"))
+    contributions = with_stats.select(F.posexplode(F.transform(
+        F.sequence(F.lit(0), F.lit(points - 1)),
+        lambda i: F.col("_c") * F.exp(F.lit(-0.5) * F.pow(
+            (grid(i, F.col("_lo"), F.col("_hi"), F.col("_step")) - F.col("_v")) / F.col("_h"),
+            2)))).alias("_i", "_k"))
+    sums = contributions.groupBy("_i").agg(F.sum("_k").alias("_k"))
+    density = F.col("_k") / (n.cast("double") * h * F.lit(math.sqrt(2 * math.pi)))
+    return (sums.where((n >= 2) & (s > 0))
+            .select((F.col("_i") + 1).cast("int").alias("point"), grid(F.col("_i")).alias("x"),
                     density.alias("density"),
                     (density * n * (hi - lo) / bins).alias("scaled")))
 
