@@ -332,3 +332,50 @@ def raw_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillscope.plans import profiling
     return profiling.raw_data_profile(raw_merchants(spark, data_dir),
                                       raw_transactions(spark, data_dir))
+
+
+# -- merchant reference upkeep and deliveries ------------------------------------
+
+def merchant_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillscope.plans import merchants as upkeep
+    return upkeep.clean_changes(raw_merchant_updates(spark, data_dir))
+
+
+def upsert_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start a versioned clean merchant table, merge the change log into it
+    and return the current version."""
+    from tillscope.plans import merchants as upkeep
+    from tillscope.sources import versioned
+    root = fresh_dir(spark, "merchant-table")
+    versioned.commit_version(spark, root, merchants(spark, data_dir))
+    merged = upkeep.upsert_merchants(versioned.read_current(spark, root),
+                                     merchant_changes(spark, data_dir))
+    versioned.commit_version(spark, root, merged)
+    return versioned.read_current(spark, root)
+
+
+def merchant_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillscope.plans import merchants as upkeep
+    from tillscope.sources.sinks import write_table
+    path = fresh_dir(spark, "merchant-history")
+    write_table(upkeep.merchant_history(merchants(spark, data_dir),
+                                        merchant_changes(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
+def transactions_with_merchant_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillscope.plans import merchants as upkeep
+    from tillscope.streaming.deliveries import latest_deliveries
+    new_sales = prepare.clean_transactions(latest_deliveries(raw_new_transactions(spark, data_dir)))
+    return upkeep.label_as_of(new_sales, merchants(spark, data_dir),
+                              merchant_changes(spark, data_dir))
+
+
+def load_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the clean sale table from the history, then load every
+    delivery of the new-sales table into it."""
+    from tillscope.streaming import deliveries
+    table = fresh_dir(spark, "sale-table")
+    deliveries.start_sale_table(spark, table, sales(spark, data_dir))
+    deliveries.load_deliveries(spark, table, raw_new_transactions(spark, data_dir))
+    return deliveries.read_sale_table(spark, table)
