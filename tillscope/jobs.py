@@ -379,3 +379,46 @@ def load_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries.start_sale_table(spark, table, sales(spark, data_dir))
     deliveries.load_deliveries(spark, table, raw_new_transactions(spark, data_dir))
     return deliveries.read_sale_table(spark, table)
+
+
+# -- advice and the full run ----------------------------------------------------
+
+def advice_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the advice sections and document; return the advice table."""
+    from tillscope.plans.advice import write_advice
+    return write_advice(spark, sales(spark, data_dir), fresh_dir(spark, "advice"))
+
+
+def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillscope.plans.pipeline import run_all_reports as run
+    return run(spark, table_path(data_dir, "merchants"),
+               table_path(data_dir, "historical_transactions"), fresh_dir(spark, "run"),
+               dictionary=data_dictionary(spark, data_dir))
+
+
+# -- approximate answers and models ------------------------------------------------
+
+def approx_distinct_cards_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillscope.plans import sketches
+    return sketches.approx_distinct_cards_by_merchant(sales(spark, data_dir),
+                                                      merchants(spark, data_dir))
+
+
+def approx_amount_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillscope.plans import sketches
+    return sketches.approx_amount_quantiles_by_category(sales(spark, data_dir))
+
+
+def approx_top_merchants_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillscope.plans import sketches
+    return sketches.approx_top_merchants_by_count(sales(spark, data_dir))
+
+
+def merchant_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillscope.plans import modelling
+    return modelling.merchant_segments(sales(spark, data_dir), merchants(spark, data_dir))
+
+
+def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillscope.plans import modelling
+    return modelling.monthly_sales_forecast(sales(spark, data_dir))

@@ -44,3 +44,34 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
     lo, hi = F.col("_lo._v"), F.col("_hi._v")
     return ends.select(*groups, "p",
                        F.when(frac == 0, lo).otherwise(lo + frac * (hi - lo)).alias("quantile"))
+
+
+SMALL_GROUP = 100
+
+
+def approx_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
+                     accuracy: int = 10000) -> DataFrame:
+    """Approximate quantiles per group that are always values of the group.
+
+    Returns ``groups``, ``count`` and ``q`` (an array, one entry per
+    probability). For a group of n >= 100 values ``percentile_approx``
+    answers within a rank error of ``n / accuracy`` plus one, below 1% of n,
+    from summaries merged across tasks. A group of fewer than 100 values
+    gets the value at the nearest rank ``round(p * n)``, picked from its
+    sorted values, so small groups are exact; gathering them is bounded by
+    100 values per group.
+    """
+    groups = list(groups)
+    present = df.where(F.col(value).isNotNull())
+    summary = present.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("count"),
+        F.percentile_approx(value, list(probs), accuracy).alias("q"))
+    small_keys = summary.where(F.col("count") < SMALL_GROUP).select(*groups)
+    small = (present.join(small_keys, groups, "left_semi")
+             .groupBy(*groups).agg(F.sort_array(F.collect_list(value)).alias("_vals")))
+    n = F.size("_vals")
+    nearest = F.array(*[F.element_at("_vals", F.least(F.greatest(
+        F.round(F.lit(float(p)) * n).cast("int"), F.lit(1)), n)) for p in probs])
+    small_q = small.select(*groups, nearest.alias("_exact"))
+    joined = summary.join(small_q, groups, "left")
+    return joined.select(*groups, "count", F.coalesce("_exact", "q").alias("q"))

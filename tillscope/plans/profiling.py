@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillscope.functions.time import month_start, parse_timestamp_text
-from tillscope.operators.quantiles import exact_quantiles
+from tillscope.operators.quantiles import approx_quantiles, exact_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
 HISTOGRAM_BINS = 50
@@ -102,30 +102,27 @@ def describe_numeric(tables: Mapping[str, DataFrame], exact: bool = True,
             aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"),
                      F.stddev_samp(v).alias(f"s{i}"), F.min(v).alias(f"lo{i}"),
                      F.max(v).alias(f"hi{i}")]
-            if not exact:
-                aggs.append(F.percentile_approx(v, list(QUARTILES), accuracy).alias(f"q{i}"))
         wide = df.agg(*aggs)
         entries = F.array(*[F.struct(
             F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"),
             F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("std"),
             F.col(f"lo{i}").alias("min"),
-            (F.col(f"q{i}") if not exact else F.lit(None).cast("array<double>")).alias("q"),
             F.col(f"hi{i}").alias("max")) for i, c in enumerate(cols)])
         stats_parts.append(wide.select(F.lit(name).alias("table_name"), F.inline(entries)))
-        if exact:
-            long_parts.append(_long(name, df, cols, _present_double))
+        long_parts.append(_long(name, df, cols, _present_double))
     stats = _union_all(stats_parts)
+    values = _union_all(long_parts)
+    keys = ["table_name", "column_name"]
     if exact:
-        q = exact_quantiles(_union_all(long_parts), ["table_name", "column_name"], "value",
-                            QUARTILES)
-        wide_q = q.groupBy("table_name", "column_name").pivot("p", list(QUARTILES)).agg(
-            F.first("quantile"))
-        quartiles = wide_q.select("table_name", "column_name",
-                                  *[F.col(f"`{p}`").alias(f"q{int(p * 100)}") for p in QUARTILES])
-        stats = stats.drop("q").join(quartiles, ["table_name", "column_name"], "left")
+        q = exact_quantiles(values, keys, "value", QUARTILES)
+        wide_q = q.groupBy(*keys).pivot("p", list(QUARTILES)).agg(F.first("quantile"))
+        quartiles = wide_q.select(*keys, *[F.col(f"`{p}`").alias(f"q{int(p * 100)}")
+                                           for p in QUARTILES])
     else:
-        stats = stats.select("*", *[F.col("q")[i].alias(f"q{int(p * 100)}")
-                                    for i, p in enumerate(QUARTILES)]).drop("q")
+        q = approx_quantiles(values, keys, "value", QUARTILES, accuracy)
+        quartiles = q.select(*keys, *[F.col("q")[i].alias(f"q{int(p * 100)}")
+                                      for i, p in enumerate(QUARTILES)])
+    stats = stats.join(quartiles, keys, "left")
     columns = _columns_table(spark, tables, T.NumericType).select("table_name", "column_name")
     return columns.join(stats, ["table_name", "column_name"], "left").select(
         "table_name", "column_name", F.coalesce("count", F.lit(0)).alias("count"), "mean", "std",
