@@ -1,8 +1,12 @@
 """Physical plans: built-in expressions only, pruned scans, no needless joins."""
 
+import inspect
+
 import pytest
 
 from tillscope import jobs
+from tillscope.plans import reports
+from tillscope.plans.advice import advice_report
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
                 "MapInPandas")
@@ -17,6 +21,14 @@ def plan(capsys):
     return explain
 
 
+def lazy_report(spark, data_dir, name):
+    """The report as a lazy plan (the job itself returns written rows)."""
+    fn = getattr(reports, name)
+    if "merchants" in inspect.signature(fn).parameters:
+        return fn(jobs.sales(spark, data_dir), jobs.merchants(spark, data_dir))
+    return fn(jobs.sales(spark, data_dir))
+
+
 @pytest.fixture(scope="module")
 def data_dir(data_root):
     return f"{data_root}/sf0.001"
@@ -27,8 +39,9 @@ def data_dir(data_root):
                                   "describe_categorical", "merchant_correlation", "advice_report"])
 def test_no_python_in_plans(spark, data_dir, name, plan):
     if name == "advice_report":
-        from tillscope.plans.advice import advice_report
         df = advice_report(jobs.sales(spark, data_dir))
+    elif hasattr(reports, name):
+        df = lazy_report(spark, data_dir, name)
     else:
         df = getattr(jobs, name)(spark, data_dir)
     text = plan(df)
@@ -36,7 +49,7 @@ def test_no_python_in_plans(spark, data_dir, name, plan):
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir, plan):
-    text = plan(jobs.top_cities(spark, data_dir))
+    text = plan(lazy_report(spark, data_dir, "top_cities"))
     assert "ReadSchema: struct<city_id:int,purchase_amount:decimal(12,2)>" in text
 
 
@@ -46,11 +59,11 @@ def test_filter_reaches_the_scan(spark, data_dir, plan):
 
 
 def test_city_category_counts_has_no_join(spark, data_dir, plan):
-    assert "Join" not in plan(jobs.city_category_counts(spark, data_dir))
+    assert "Join" not in plan(lazy_report(spark, data_dir, "city_category_counts"))
 
 
 def test_merchant_join_happens_after_aggregation(spark, data_dir, plan):
-    text = plan(jobs.top_merchants(spark, data_dir), "extended")
+    text = plan(lazy_report(spark, data_dir, "top_merchants"), "extended")
     optimized = text[text.index("== Optimized Logical Plan =="):text.index("== Physical Plan ==")]
     join_at = optimized.index("Join LeftOuter")
     # The sales side of the join is already aggregated per merchant key.

@@ -71,36 +71,55 @@ def prepare_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- reports ------------------------------------------------------------------
 
+def _written_report(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
+    """Materialise a report once, write it as one CSV file with a header row
+    below the work folder, and return the materialised rows (in order)."""
+    from tillscope.sources.sinks import write_report_csv
+    rows = report.checkpoint()
+    write_report_csv(rows, fresh_dir(spark, f"report-{name}"))
+    return rows
+
+
 def top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_merchants(sales(spark, data_dir), merchants(spark, data_dir))
+    return _written_report(
+        spark, "top_merchants",
+        reports.top_merchants(sales(spark, data_dir), merchants(spark, data_dir)))
 
 
 def avg_sale_by_merchant_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.avg_sale_by_merchant_state(sales(spark, data_dir), merchants(spark, data_dir))
+    return _written_report(
+        spark, "avg_sale_by_merchant_state",
+        reports.avg_sale_by_merchant_state(sales(spark, data_dir), merchants(spark, data_dir)))
 
 
 def top_times_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_times_by_category(sales(spark, data_dir))
+    return _written_report(
+        spark, "top_times_by_category",
+        reports.top_times_by_category(sales(spark, data_dir)))
 
 
 def popular_merchant_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.popular_merchant_by_city(sales(spark, data_dir), merchants(spark, data_dir))
+    return _written_report(
+        spark, "popular_merchant_by_city",
+        reports.popular_merchant_by_city(sales(spark, data_dir), merchants(spark, data_dir)))
 
 
 def city_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.city_category_counts(sales(spark, data_dir))
+    return _written_report(
+        spark, "city_category_counts",
+        reports.city_category_counts(sales(spark, data_dir)))
 
 
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_cities(sales(spark, data_dir))
+    return _written_report(spark, "top_cities", reports.top_cities(sales(spark, data_dir)))
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_categories(sales(spark, data_dir))
+    return _written_report(spark, "top_categories", reports.top_categories(sales(spark, data_dir)))
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_sales(sales(spark, data_dir))
+    return _written_report(spark, "monthly_sales", reports.monthly_sales(sales(spark, data_dir)))
 
 
 def monthly_sales_chronological(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +127,7 @@ def monthly_sales_chronological(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def top_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_times(sales(spark, data_dir))
+    return _written_report(spark, "top_times", reports.top_times(sales(spark, data_dir)))
 
 
 def top_clock_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,9 +266,12 @@ def parse_purchase_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillscope.sources.sinks import write_table
+    from tillscope.sources.sinks import write_report_csv
     path = fresh_dir(spark, "quarantine")
     write_table(prepare.quarantine_rows(raw_transactions(spark, data_dir)), path)
-    return spark.read.parquet(path)
+    quarantined = spark.read.parquet(path)
+    write_report_csv(prepare.quarantine_counts(quarantined), path + "-counts")
+    return quarantined
 
 
 def merchant_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

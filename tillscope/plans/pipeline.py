@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.plans import prepare, reports
@@ -59,14 +59,16 @@ def run_all_reports(spark: SparkSession, merchants_path: str, transactions_path:
 
     counts: list[tuple[str, int]] = []
     clean_m = prepare.prepare_merchants(spark, merchants_path, f"{out_dir}/clean/merchants")
-    counts.append(("prepare_merchants", clean_m.count()))
     clean_s = prepare.prepare_transactions(spark, transactions_path,
                                            f"{out_dir}/clean/transactions")
+    counts.append(("prepare_merchants", clean_m.count()))
     counts.append(("prepare_transactions", clean_s.count()))
     for name, build in REPORTS:
-        path = f"{out_dir}/reports/{name}"
-        write_report_csv(build(clean_s, clean_m), path)
-        counts.append((name, spark.read.options(header=True).csv(path).count()))
+        # The row count is observed while the report is written: no extra job.
+        seen = Observation(name)
+        write_report_csv(build(clean_s, clean_m).observe(seen, F.count(F.lit(1)).alias("rows")),
+                         f"{out_dir}/reports/{name}")
+        counts.append((name, seen.get["rows"]))
     advice = write_advice(spark, clean_s, f"{out_dir}/reports")
     counts.append(("advice_report", advice.count()))
     return spark.createDataFrame(counts, "output string, rows long").select(

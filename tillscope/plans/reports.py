@@ -213,8 +213,7 @@ def installment_profit_by_term(sales: DataFrame, gross_margin: float = GROSS_MAR
 def installment_mix(sales: DataFrame) -> DataFrame:
     """Sales and amount per instalment count as given, with share of sales."""
     per_term = sales_totals(sales, ["installments"])
-    everything = Window.partitionBy()
-    share = F.col("num_sales") / F.sum("num_sales").over(everything)
+    share = F.col("num_sales") / sales.agg(F.count(F.lit(1))).scalar()
     return per_term.select("installments", "num_sales", "total_sales",
                            share.cast("double").alias("share_of_sales"))
 

@@ -10,11 +10,19 @@ from pyspark.sql import SparkSession
 # Settings the jobs are tuned for. AQE re-plans joins and coalesces shuffle
 # partitions from runtime sizes, and splits skewed join partitions (one
 # merchant key can hold a large share of all sales).
+#
+# On a large cluster also raise ``spark.sql.shuffle.partitions`` to roughly
+# (shuffled bytes / 256 MiB) and let AQE coalesce towards the advisory size.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Streaming state (running totals per merchant key) kept off-heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
