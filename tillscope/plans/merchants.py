@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.text import clean_text, id_text
 from tillscope.functions.time import month_start
+from tillscope.operators.joins import skew_safe_left_join
 from tillscope.operators.ranking import rank_within_groups
 
 CHANGED = ("merchant_name", "category", "city_id", "state_id")
@@ -122,7 +123,8 @@ def label_as_of(sales: DataFrame, merchants: DataFrame, changes: DataFrame) -> D
     listed under each calendar month it overlaps (up to the last sale
     month), sales join on (key, month) and keep the interval holding their
     purchase time. A sale meets only the changes of its own key and month,
-    never all changes of a busy key.
+    never all changes of a busy key, and a (key, month) holding a large
+    share of the sales is spread over many tasks.
     """
     last_sale = sales.agg(F.max("purchase_date")).scalar()
     intervals = change_intervals(changes).where(
@@ -132,15 +134,13 @@ def label_as_of(sales: DataFrame, merchants: DataFrame, changes: DataFrame) -> D
         F.col("valid_to"), F.greatest(F.col("valid_from"), last_sale))))
     by_month = intervals.withColumn(
         "_month", F.explode(F.sequence(first_month, last_month, F.expr("INTERVAL 1 MONTH"))))
-    s = sales.withColumn("_month", month_start("purchase_date")).alias("s")
-    i = by_month.alias("i")
-    hit = ((F.col("s.merchant_id") == F.col("i.merchant_id"))
-           & (F.col("s._month") == F.col("i._month"))
-           & (F.col("s.purchase_date") >= F.col("i.valid_from"))
-           & (F.col("i.valid_to").isNull() | (F.col("s.purchase_date") < F.col("i.valid_to"))))
-    matched = s.join(i, hit, "left").select(
-        "s.*", F.col("i.change_seq").alias("_seq"), F.col("i.op").alias("_op"),
-        F.col("i.merchant_name").alias("_change_name"))
+    s = sales.withColumn("_month", month_start("purchase_date"))
+    i = by_month.select("merchant_id", "_month", "valid_from", "valid_to",
+                        F.col("change_seq").alias("_seq"), F.col("op").alias("_op"),
+                        F.col("merchant_name").alias("_change_name"))
+    inside = ((F.col("f.purchase_date") >= F.col("d.valid_from"))
+              & (F.col("d.valid_to").isNull() | (F.col("f.purchase_date") < F.col("d.valid_to"))))
+    matched = skew_safe_left_join(s, i, ["merchant_id", "_month"], condition=inside)
     names = merchants.select(F.col("merchant_id").alias("_key"),
                              F.col("merchant_name").alias("_base_name")).where(
         F.col("_key").isNotNull())

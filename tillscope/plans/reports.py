@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.labels import category_label, merchant_label
 from tillscope.functions.time import clock_hour_label, minute_label, month_label, month_start
 from tillscope.operators.aggregate import AMOUNT, sales_totals
+from tillscope.operators.joins import skew_safe_left_join
 from tillscope.operators.ranking import rank_within_groups, top_n, top_n_per_group
 from tillscope.plans.prepare import merchant_names
 
@@ -443,12 +444,12 @@ def idle_merchants(merchants: DataFrame, sales: DataFrame) -> DataFrame:
 def enriched_transactions(sales: DataFrame, merchants: DataFrame) -> DataFrame:
     """Every sale with its merchant's name, display labels, month and time.
 
-    A row-level left join to the (key, name) dimension. Spark broadcasts the
-    dimension when its measured size is under the broadcast threshold and
-    otherwise sort-merges, with adaptive execution splitting the partition
-    of a merchant key holding a large share of the sales.
+    A row-level left join to the (key, name) dimension, the one report that
+    cannot aggregate first. Merchant keys holding a large share of the sales
+    (and null keys) are spread over many tasks by
+    :func:`tillscope.operators.joins.skew_safe_left_join`.
     """
-    joined = sales.join(merchant_names(merchants), "merchant_id", "left")
+    joined = skew_safe_left_join(sales, merchant_names(merchants), ["merchant_id"])
     return joined.select(
         "card_id", "merchant_id", "merchant_name", merchant_label().alias("merchant"),
         "city_id", "state_id", category_label().alias("category"), "purchase_date",
