@@ -444,3 +444,11 @@ def merchant_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillscope.plans import modelling
     return modelling.monthly_sales_forecast(sales(spark, data_dir))
+
+
+def decline_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.decline_rate_by_category(sales(spark, data_dir))
+
+
+def repeat_cards_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.repeat_cards_by_merchant(sales(spark, data_dir), merchants(spark, data_dir))

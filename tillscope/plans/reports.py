@@ -462,3 +462,43 @@ def range_filtered_sales(sales: DataFrame, lower=Decimal("0.00"),
     """Sales with an amount inside inclusive bounds (default 0 to 10,000)."""
     from tillscope.operators.cleaning import range_filter
     return range_filter(sales, AMOUNT, lower, upper)
+
+
+def decline_rate_by_category(sales: DataFrame) -> DataFrame:
+    """Declined payments per category: how many sales were declined
+    (``authorized_flag`` 'N'), their share and the amount turned away.
+
+    One aggregate per category label (null labelled); the share is a double,
+    the declined amount sums non-null amounts of declined sales.
+    """
+    declined = F.col("authorized_flag") == "N"
+    per_category = (sales.withColumn("category", category_label())
+                    .groupBy("category").agg(
+                        F.count(F.lit(1)).alias("num_sales"),
+                        F.count(F.when(declined, F.lit(1))).alias("declined_sales"),
+                        F.sum(F.when(declined, F.col(AMOUNT))).alias("declined_amount")))
+    return per_category.select(
+        "category", "num_sales", "declined_sales",
+        (F.col("declined_sales") / F.col("num_sales")).cast("double").alias("declined_share"),
+        "declined_amount")
+
+
+def repeat_cards_by_merchant(sales: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Loyalty per merchant label: distinct paying cards, cards that bought
+    there at least twice, and their share.
+
+    Sales are counted per (merchant key, card) first, labelled, then summed
+    per (label, card), so the shuffles carry one row per pair and task and a
+    busy label is spread by card.
+    """
+    per_pair = sales.where(F.col("card_id").isNotNull()).groupBy("merchant_id", "card_id").agg(
+        F.count(F.lit(1)).alias("_n"))
+    labelled = (per_pair.join(merchant_names(merchants), "merchant_id", "left")
+                .withColumn("merchant", merchant_label()))
+    per_card = labelled.groupBy("merchant", "card_id").agg(F.sum("_n").alias("_n"))
+    per_label = per_card.groupBy("merchant").agg(
+        F.count(F.lit(1)).alias("num_cards"),
+        F.count(F.when(F.col("_n") >= 2, F.lit(1))).alias("repeat_cards"))
+    return per_label.select("merchant", "num_cards", "repeat_cards",
+                            (F.col("repeat_cards") / F.col("num_cards")).cast("double")
+                            .alias("repeat_share"))
