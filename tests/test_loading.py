@@ -63,7 +63,7 @@ def test_any_order_and_reruns_give_the_same_rows(spark, tmp_path, expected, orde
 def test_upsert_rerun_changes_nothing(spark, tmp_path):
     root = str(tmp_path / "merchants")
     base = prepare.clean_merchants(raw_merchants(spark, EXAMPLE_MERCHANTS))
-    versioned.commit_version(spark, root, base)
+    versioned.create(spark, root, base)
     changes = upkeep.clean_changes(spark.createDataFrame(
         [(1, " M4 ", "delete", None, None, None, None, datetime(2018, 3, 1)),
          (2, "M5", "insert", " New ", "x", 3, 4, datetime(2018, 3, 2)),

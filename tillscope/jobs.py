@@ -369,7 +369,7 @@ def upsert_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillscope.plans import merchants as upkeep
     from tillscope.sources import versioned
     root = fresh_dir(spark, "merchant-table")
-    versioned.commit_version(spark, root, merchants(spark, data_dir))
+    versioned.create(spark, root, merchants(spark, data_dir))
     merged = upkeep.upsert_merchants(versioned.read_current(spark, root),
                                      merchant_changes(spark, data_dir))
     versioned.commit_version(spark, root, merged)

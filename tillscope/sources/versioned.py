@@ -39,6 +39,25 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/v={version}")
 
 
+def _write(spark: SparkSession, root: str, df: DataFrame, version: int,
+           partition_by: list[str] | None, log_mode: str) -> int:
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{root}/v={version}")
+    entry = spark.range(1).select(F.lit(version).alias("version"),
+                                  F.current_timestamp().alias("committed_at"))
+    entry.write.mode(log_mode).parquet(f"{root}/{COMMITS}")
+    return version
+
+
+def create(spark: SparkSession, root: str, df: DataFrame,
+           partition_by: list[str] | None = None) -> int:
+    """Start a table at ``root`` with ``df`` as version 0, replacing any
+    earlier table there."""
+    return _write(spark, root, df, 0, partition_by, "overwrite")
+
+
 def commit_version(spark: SparkSession, root: str, df: DataFrame,
                    partition_by: list[str] | None = None) -> int:
     """Write ``df`` as the next version and commit it; returns its number.
@@ -48,11 +67,4 @@ def commit_version(spark: SparkSession, root: str, df: DataFrame,
     """
     previous = current_version(spark, root)
     version = 0 if previous is None else previous + 1
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{root}/v={version}")
-    entry = spark.range(1).select(F.lit(version).alias("version"),
-                                  F.current_timestamp().alias("committed_at"))
-    entry.write.mode("append").parquet(f"{root}/{COMMITS}")
-    return version
+    return _write(spark, root, df, version, partition_by, "append")
