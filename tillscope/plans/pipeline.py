@@ -50,12 +50,13 @@ def run_all_reports(spark: SparkSession, merchants_path: str, transactions_path:
     raw = {"merchants": spark.read.parquet(merchants_path) if not merchants_path.endswith(".csv")
            else spark.read.options(header=True).csv(merchants_path),
            "historical_transactions": spark.read.parquet(transactions_path)}
-    if dictionary is None:
-        dictionary = spark.createDataFrame(
-            [], "table_name string, column_name string, data_type string, description string")
-    missing = missing_required_columns(schema_check(raw, dictionary), REQUIRED_COLUMNS)
+    missing = missing_required_columns(raw, REQUIRED_COLUMNS)
     if missing:
         raise MissingColumns(f"raw tables lack required columns: {missing}")
+    if dictionary is not None:
+        # Recorded beside the outputs: columns that differ from the dictionary.
+        write_report_csv(schema_check(raw, dictionary).where(F.col("status") != "ok"),
+                         f"{out_dir}/schema_check")
 
     counts: list[tuple[str, int]] = []
     clean_m = prepare.prepare_merchants(spark, merchants_path, f"{out_dir}/clean/merchants")

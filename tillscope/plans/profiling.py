@@ -338,17 +338,12 @@ def schema_check(tables: Mapping[str, DataFrame], dictionary: DataFrame,
                          status.alias("status"))
 
 
-def missing_required_columns(check: DataFrame, required: Mapping[str, Sequence[str]]) -> list:
-    """(table, column) pairs that reports need and the tables lack.
-
-    ``check`` is a :func:`schema_check` result; the returned list is at most
-    as long as ``required``.
-    """
-    wanted = [(t, c) for t, cols in required.items() for c in cols]
-    missing = (check.where(F.col("status") == "missing")
-               .select("table_name", "column_name").collect())
-    present_missing = {(r.table_name, r.column_name) for r in missing}
-    return [pair for pair in wanted if pair in present_missing]
+def missing_required_columns(tables: Mapping[str, DataFrame],
+                             required: Mapping[str, Sequence[str]]) -> list[tuple[str, str]]:
+    """(table, column) pairs that jobs need and the tables lack, from the
+    schemas alone (no data is read)."""
+    return [(t, c) for t, cols in required.items() for c in cols
+            if t not in tables or c not in tables[t].columns]
 
 
 def raw_data_profile(merchants: DataFrame, transactions: DataFrame) -> DataFrame:
