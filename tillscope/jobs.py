@@ -15,8 +15,15 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.plans import prepare, reports
+from tillscope.functions.labels import UNKNOWN_CATEGORY
+from tillscope.functions.time import parse_timestamp_text
+from tillscope.operators import cleaning
+from tillscope.plans import advice, modelling, pipeline, prepare, profiling, reports, sketches
+from tillscope.plans import merchants as upkeep
 from tillscope.session import fresh_dir
+from tillscope.sources import versioned
+from tillscope.sources.sinks import write_report_csv, write_table
+from tillscope.streaming import deliveries
 from tillscope.sources.tables import (
     read_data_dictionary,
     read_merchant_updates,
@@ -74,7 +81,6 @@ def prepare_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _written_report(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
     """Materialise a report once, write it as one CSV file with a header row
     below the work folder, and return the materialised rows (in order)."""
-    from tillscope.sources.sinks import write_report_csv
     rows = report.checkpoint()
     write_report_csv(rows, fresh_dir(spark, f"report-{name}"))
     return rows
@@ -219,7 +225,6 @@ def idle_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillscope.sources.sinks import write_table
     path = fresh_dir(spark, "enriched-transactions")
     write_table(reports.enriched_transactions(sales(spark, data_dir), merchants(spark, data_dir)),
                 path)
@@ -229,15 +234,12 @@ def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- generic cleaning operators over the clean sales ---------------------------
 
 def fill_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillscope.functions.labels import UNKNOWN_CATEGORY
-    from tillscope.operators.cleaning import fill_nulls as fill
-    return fill(sales(spark, data_dir),
+    return cleaning.fill_nulls(sales(spark, data_dir),
                 {"category": UNKNOWN_CATEGORY, "city_id": "-1", "installments": 0})
 
 
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillscope.operators.cleaning import cast_columns as cast
-    return cast(raw_transactions(spark, data_dir),
+    return cleaning.cast_columns(raw_transactions(spark, data_dir),
                 {"purchase_amount": "double", "installments": "smallint",
                  "city_id": "string", "purchase_date": "timestamp_ntz"})
 
@@ -248,8 +250,7 @@ def range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillscope.operators.cleaning import dedup_rows as dedup
-    return dedup(sales(spark, data_dir))
+    return cleaning.dedup_rows(sales(spark, data_dir))
 
 
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,16 +258,12 @@ def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_purchase_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-    from tillscope.functions.time import parse_timestamp_text
     raw = raw_transactions(spark, data_dir)
     return raw.select("purchase_date",
                       parse_timestamp_text("purchase_date").alias("purchase_ts"))
 
 
 def quarantine_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillscope.sources.sinks import write_table
-    from tillscope.sources.sinks import write_report_csv
     path = fresh_dir(spark, "quarantine")
     write_table(prepare.quarantine_rows(raw_transactions(spark, data_dir)), path)
     quarantined = spark.read.parquet(path)
@@ -275,7 +272,6 @@ def quarantine_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merchant_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillscope.sources.sinks import write_table
     raw = raw_merchants(spark, data_dir)
     conflicts = prepare.merchant_key_conflicts(raw)
     write_table(prepare.conflicting_merchant_rows(raw, conflicts),
@@ -291,59 +287,48 @@ def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillscope.plans import profiling
     return profiling.column_profile(_raw_tables(spark, data_dir))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillscope.plans import profiling
     return profiling.describe_numeric(_raw_tables(spark, data_dir), exact=True)
 
 
 def describe_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillscope.plans import profiling
     return profiling.describe_numeric(_raw_tables(spark, data_dir), exact=False)
 
 
 def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillscope.plans import profiling
     return profiling.describe_categorical(_raw_tables(spark, data_dir))
 
 
 def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillscope.plans import profiling
     return profiling.amount_histogram(raw_transactions(spark, data_dir))
 
 
 def amount_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillscope.plans import profiling
     return profiling.amount_density(raw_transactions(spark, data_dir))
 
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillscope.plans import profiling
     return profiling.top_values(raw_transactions(spark, data_dir))
 
 
 def merchant_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillscope.plans import profiling
     return profiling.merchant_correlation(raw_merchants(spark, data_dir))
 
 
 def monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillscope.plans import profiling
     return profiling.monthly_counts(raw_transactions(spark, data_dir))
 
 
 def column_profile_documented(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillscope.plans import profiling
     return profiling.column_profile_documented(_raw_tables(spark, data_dir),
                                                data_dictionary(spark, data_dir))
 
 
 def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual schemas come from the files themselves, not the declared ones."""
-    from tillscope.plans import profiling
     tables = {name: spark.read.parquet(table_path(data_dir, name))
               for name in ("merchants", "historical_transactions", "new_transactions")}
     return profiling.schema_check(tables, data_dictionary(spark, data_dir),
@@ -351,7 +336,6 @@ def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillscope.plans import profiling
     return profiling.raw_data_profile(raw_merchants(spark, data_dir),
                                       raw_transactions(spark, data_dir))
 
@@ -359,15 +343,12 @@ def raw_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- merchant reference upkeep and deliveries ------------------------------------
 
 def merchant_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillscope.plans import merchants as upkeep
     return upkeep.clean_changes(raw_merchant_updates(spark, data_dir))
 
 
 def upsert_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a versioned clean merchant table, merge the change log into it
     and return the current version."""
-    from tillscope.plans import merchants as upkeep
-    from tillscope.sources import versioned
     root = fresh_dir(spark, "merchant-table")
     versioned.create(spark, root, merchants(spark, data_dir))
     merged = upkeep.upsert_merchants(versioned.read_current(spark, root),
@@ -377,8 +358,6 @@ def upsert_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merchant_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillscope.plans import merchants as upkeep
-    from tillscope.sources.sinks import write_table
     path = fresh_dir(spark, "merchant-history")
     write_table(upkeep.merchant_history(merchants(spark, data_dir),
                                         merchant_changes(spark, data_dir)), path)
@@ -386,9 +365,8 @@ def merchant_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transactions_with_merchant_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillscope.plans import merchants as upkeep
-    from tillscope.streaming.deliveries import latest_deliveries
-    new_sales = prepare.clean_transactions(latest_deliveries(raw_new_transactions(spark, data_dir)))
+    new_sales = prepare.clean_transactions(
+        deliveries.latest_deliveries(raw_new_transactions(spark, data_dir)))
     return upkeep.label_as_of(new_sales, merchants(spark, data_dir),
                               merchant_changes(spark, data_dir))
 
@@ -396,7 +374,6 @@ def transactions_with_merchant_as_of(spark: SparkSession, data_dir: str) -> Data
 def load_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the clean sale table from the history, then load every
     delivery of the new-sales table into it."""
-    from tillscope.streaming import deliveries
     table = fresh_dir(spark, "sale-table")
     deliveries.start_sale_table(spark, table, sales(spark, data_dir))
     deliveries.load_deliveries(spark, table, raw_new_transactions(spark, data_dir))
@@ -407,13 +384,11 @@ def load_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def advice_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the advice sections and document; return the advice table."""
-    from tillscope.plans.advice import write_advice
-    return write_advice(spark, sales(spark, data_dir), fresh_dir(spark, "advice"))
+    return advice.write_advice(spark, sales(spark, data_dir), fresh_dir(spark, "advice"))
 
 
 def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillscope.plans.pipeline import run_all_reports as run
-    return run(spark, table_path(data_dir, "merchants"),
+    return pipeline.run_all_reports(spark, table_path(data_dir, "merchants"),
                table_path(data_dir, "historical_transactions"), fresh_dir(spark, "run"),
                dictionary=data_dictionary(spark, data_dir))
 
@@ -421,28 +396,23 @@ def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- approximate answers and models ------------------------------------------------
 
 def approx_distinct_cards_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillscope.plans import sketches
     return sketches.approx_distinct_cards_by_merchant(sales(spark, data_dir),
                                                       merchants(spark, data_dir))
 
 
 def approx_amount_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillscope.plans import sketches
     return sketches.approx_amount_quantiles_by_category(sales(spark, data_dir))
 
 
 def approx_top_merchants_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillscope.plans import sketches
     return sketches.approx_top_merchants_by_count(sales(spark, data_dir))
 
 
 def merchant_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillscope.plans import modelling
     return modelling.merchant_segments(sales(spark, data_dir), merchants(spark, data_dir))
 
 
 def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillscope.plans import modelling
     return modelling.monthly_sales_forecast(sales(spark, data_dir))
 
 
