@@ -123,3 +123,19 @@ def test_approx_quantiles_return_values_of_the_group(spark):
     got = {r.g: (r["count"], r.q) for r in approx_quantiles(df, ["g"], "v", [0.5, 0.9]).collect()}
     assert got["small"] == (14, [Decimal("7.00"), Decimal("13.00")])
     assert got["big"][0] == 5000
+
+
+def test_exact_quantiles_large_group_with_ties_and_infinities(spark):
+    random.seed(11)
+    values = ([0.0] * 9000 + [float(random.randint(1, 50)) for _ in range(8000)]
+              + [random.gauss(100, 30) for _ in range(2990)] + [float("inf")] * 10)
+    random.shuffle(values)
+    df = spark.createDataFrame([("g", v) for v in values], "g string, v double").repartition(6)
+    probs = [0.25, 0.5, 0.75, 0.999]
+    got = {r.p: r.quantile for r in exact_quantiles(df, ["g"], "v", probs).collect()}
+    ordered = sorted(values)
+    for p in probs:
+        pos = p * (len(ordered) - 1)
+        lo, hi = ordered[math.floor(pos)], ordered[math.ceil(pos)]
+        want = lo if pos == math.floor(pos) else lo + (pos - math.floor(pos)) * (hi - lo)
+        assert got[p] == want or math.isclose(got[p], want, rel_tol=1e-12), (p, got[p], want)

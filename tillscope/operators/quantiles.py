@@ -4,44 +4,75 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.operators.ranking import rank_within_groups
 
 
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
-                    probs: Sequence[float]) -> DataFrame:
-    """Quantiles with linear interpolation, per group, computed by sorting.
+                    probs: Sequence[float], accuracy: int = 10000,
+                    few_groups: bool = False) -> DataFrame:
+    """Quantiles with linear interpolation, per group, without sorting.
 
     For n present values of a group and probability p, the quantile sits at
     0-based position ``p * (n - 1)`` of the ascending values and is
-    interpolated between its two neighbours. The values are ranked with
-    :func:`tillscope.operators.ranking.rank_within_groups` (a distributed
-    sort), then only the two neighbouring positions per (group, p) are kept
-    by joining a table of at most ``groups x probs x 2`` target positions.
-    An exact ``percentile`` aggregate would instead hold every value of a
-    group in one aggregation buffer.
+    interpolated between the two neighbouring order statistics. They are
+    found exactly in two aggregate passes:
 
-    Returns ``groups``, ``p`` and ``quantile`` (double); nulls are ignored and
-    a group without values yields no rows.
+    1. ``percentile_approx`` (rank error at most ``n / accuracy``) gives,
+       per target, a value surely below and one surely above the two
+       neighbours (a margin of several error bounds). Groups too small for
+       that margin use their whole range.
+    2. Each value is classed as below the window, inside it, or above it
+       (dropped); rows below are only counted, rows inside are counted per
+       distinct value. Both counts combine map-side, and the window holds at
+       most a few ``n / accuracy`` distinct values (or a small group's
+       values), so the final pick runs on a small table.
+
+    Nothing holds a whole group in one task and no full sort is made.
+    ``few_groups`` broadcasts the (groups x probs) target table, for callers
+    whose groups are bounded (columns of a schema). Returns ``groups``,
+    ``p`` and ``quantile`` (double); a group without values yields no rows.
     """
     groups = list(groups)
+    probs = [float(p) for p in probs]
+    margin = 4.0 / accuracy
+    edges = sorted({min(max(p + d, 0.0), 1.0) for p in probs for d in (-margin, margin)})
     present = df.where(F.col(value).isNotNull()).select(
         *groups, F.col(value).cast("double").alias("_v"))
-    ranked = rank_within_groups(present, groups, [F.col("_v").asc()], rank_col="_r")
-    counts = present.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
-    targets = (counts.select(*groups, "_n",
-                             F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
-               .withColumn("_pos", F.col("p") * (F.col("_n") - 1))
-               .withColumn("_r", F.explode(F.array_distinct(F.array(
-                   (F.floor("_pos") + 1).cast("int"), (F.ceil("_pos") + 1).cast("int"))))))
-    # At most groups x probs x 2 rows: a bounded table, safe to broadcast.
-    picked = ranked.join(F.broadcast(targets), [*groups, "_r"])
-    ends = picked.groupBy(*groups, "p", "_pos").agg(
-        F.min(F.struct("_r", "_v")).alias("_lo"), F.max(F.struct("_r", "_v")).alias("_hi"))
+    summary = present.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", edges, accuracy).alias("_e"))
+    small = F.col("_n") < F.lit(accuracy // 2)
+    inf = float("inf")
+    targets = summary.select(*groups, "_n", F.inline(F.array(*[F.struct(
+        F.lit(p).alias("p"),
+        F.when(small | F.lit(p - margin <= 0.0), F.lit(-inf))
+         .otherwise(F.col("_e")[edges.index(min(max(p - margin, 0.0), 1.0))]).alias("_lo"),
+        F.when(small | F.lit(p + margin >= 1.0), F.lit(inf))
+         .otherwise(F.col("_e")[edges.index(min(max(p + margin, 0.0), 1.0))]).alias("_hi"))
+        for p in probs])))
+    targets = targets.withColumn("_pos", F.col("p") * (F.col("_n") - 1))
+    if few_groups:
+        targets = F.broadcast(targets)
+    joined = present.join(targets, groups).where(F.col("_v") <= F.col("_hi"))
+    below = F.col("_v") < F.col("_lo")
+    counted = joined.groupBy(*groups, "p", "_pos", below.alias("_below"),
+                             F.when(~below, F.col("_v")).alias("_w")).agg(
+        F.count(F.lit(1)).alias("_c"))
+    before = (counted.where(F.col("_below")).groupBy(*groups, "p")
+              .agg(F.sum("_c").alias("_before")))
+    window = counted.where(~F.col("_below")).join(before, [*groups, "p"], "left")
+    upto = Window.partitionBy(*groups, "p").orderBy("_w").rowsBetween(
+        Window.unboundedPreceding, 0)
+    # Rank (1-based) of the last copy of each distinct value in the window.
+    ranked = window.withColumn("_last", F.coalesce("_before", F.lit(0)) + F.sum("_c").over(upto))
+    k_lo = F.floor("_pos") + 1
+    k_hi = F.ceil("_pos") + 1
+    ends = ranked.groupBy(*groups, "p", "_pos").agg(
+        F.min_by("_w", F.when(F.col("_last") >= k_lo, F.col("_last"))).alias("_a"),
+        F.min_by("_w", F.when(F.col("_last") >= k_hi, F.col("_last"))).alias("_b"))
     frac = F.col("_pos") - F.floor("_pos")
-    lo, hi = F.col("_lo._v"), F.col("_hi._v")
+    lo, hi = F.col("_a"), F.col("_b")
     return ends.select(*groups, "p",
                        F.when(frac == 0, lo).otherwise(lo + frac * (hi - lo)).alias("quantile"))
 

@@ -114,7 +114,7 @@ def describe_numeric(tables: Mapping[str, DataFrame], exact: bool = True,
     values = _union_all(long_parts)
     keys = ["table_name", "column_name"]
     if exact:
-        q = exact_quantiles(values, keys, "value", QUARTILES)
+        q = exact_quantiles(values, keys, "value", QUARTILES, accuracy, few_groups=True)
         wide_q = q.groupBy(*keys).pivot("p", list(QUARTILES)).agg(F.first("quantile"))
         quartiles = wide_q.select(*keys, *[F.col(f"`{p}`").alias(f"q{int(p * 100)}")
                                            for p in QUARTILES])
