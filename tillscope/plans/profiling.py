@@ -359,12 +359,14 @@ def raw_data_profile(merchants: DataFrame, transactions: DataFrame) -> DataFrame
     tables = {"merchants": merchants, "historical_transactions": transactions}
     tx = "historical_transactions"
 
-    def rows(df, section, table, column, item, value, label=None):
-        return df.select(F.lit(section).alias("section"), F.lit(table).alias("table_name")
-                         if isinstance(table, str) else table.alias("table_name"),
+    def rows(df: DataFrame, section: str, table: Column | str, column: Column, item: Column,
+             value: Column, label: Column | None = None) -> DataFrame:
+        table_col = F.lit(table) if isinstance(table, str) else table
+        label_col = label if label is not None else F.lit(None)
+        return df.select(F.lit(section).alias("section"), table_col.alias("table_name"),
                          column.alias("column_name"), item.cast("string").alias("item"),
                          value.cast("double").alias("value"),
-                         (label if label is not None else F.lit(None)).cast("string").alias("label"))
+                         label_col.cast("string").alias("label"))
 
     profile = column_profile(tables)
     numeric = describe_numeric(tables, exact=False)
