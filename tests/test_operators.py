@@ -139,3 +139,11 @@ def test_exact_quantiles_large_group_with_ties_and_infinities(spark):
         lo, hi = ordered[math.floor(pos)], ordered[math.ceil(pos)]
         want = lo if pos == math.floor(pos) else lo + (pos - math.floor(pos)) * (hi - lo)
         assert got[p] == want or math.isclose(got[p], want, rel_tol=1e-12), (p, got[p], want)
+
+
+def test_clean_table_normalises_then_dedups_then_fills(spark):
+    from tillscope.operators import clean_table
+    df = spark.createDataFrame([(" K ", None), ("k", "b"), ("J", None)], "key string, v string")
+    assert clean_table(df).count() == 3
+    got = {tuple(r) for r in clean_table(df, dedup_keys=["key"], fill={"v": "-"}).collect()}
+    assert got == {("k", "b"), ("j", "-")}
