@@ -20,7 +20,7 @@ from tillscope.functions.time import parse_timestamp_text
 from tillscope.operators import cleaning
 from tillscope.plans import advice, modelling, pipeline, prepare, profiling, reports, sketches
 from tillscope.plans import merchants as upkeep
-from tillscope.session import fresh_dir
+from tillscope.session import checkpointed, fresh_dir
 from tillscope.sources import versioned
 from tillscope.sources.sinks import write_report_csv, write_table
 from tillscope.streaming import deliveries
@@ -81,7 +81,7 @@ def prepare_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _written_report(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
     """Materialise a report once, write it as one CSV file with a header row
     below the work folder, and return the materialised rows (in order)."""
-    rows = report.checkpoint()
+    rows = checkpointed(report)
     write_report_csv(rows, fresh_dir(spark, f"report-{name}"))
     return rows
 

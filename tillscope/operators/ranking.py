@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.session import checkpointed
+
 
 def top_n(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     """The first ``n`` rows by ``order``.
@@ -45,10 +47,9 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Col
     The sorted table is checkpointed so both uses see the same partitioning.
     """
     group_cols = [F.col(g) for g in groups]
-    sorted_df = (df.orderBy(*[c.asc() for c in group_cols], *order)
-                 .withColumn("_pos", F.monotonically_increasing_id())
-                 .withColumn("_part", F.spark_partition_id())
-                 .checkpoint())
+    sorted_df = checkpointed(df.orderBy(*[c.asc() for c in group_cols], *order)
+                             .withColumn("_pos", F.monotonically_increasing_id())
+                             .withColumn("_part", F.spark_partition_id()))
     renamed = {g: f"_g{i}" for i, g in enumerate(groups)}
     per_task = (sorted_df.groupBy(F.col("_part").alias("_o_part"),
                                   *[F.col(g).alias(a) for g, a in renamed.items()])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.labels import category_label
 from tillscope.functions.time import minute_label, month_label
 from tillscope.plans.reports import installment_profit
+from tillscope.session import checkpointed
 from tillscope.sources.sinks import write_report_csv
 
 AMOUNT = "purchase_amount"
@@ -125,7 +126,7 @@ def write_advice(spark: SparkSession, sales: DataFrame, out_dir: str, n: int = 5
     The small advice table is checkpointed once, so the section files, the
     document and the returned table come from one computation.
     """
-    advice = advice_report(sales, n).checkpoint()
+    advice = checkpointed(advice_report(sales, n))
     keys = dict((s, k) for s, k, _ in SECTIONS)
     for section in SECTION_ORDER[:-1]:
         part = (advice.where(F.col("section") == section).orderBy("position")

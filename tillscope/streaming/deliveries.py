@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tillscope.plans.prepare import clean_transactions
+from tillscope.session import checkpointed
 from tillscope.sources.tables import NEW_TRANSACTIONS_SCHEMA
 
 LEDGER = "_loaded"
@@ -73,10 +74,10 @@ def load_deliveries(spark: SparkSession, table: str, raw_rows: DataFrame) -> Dat
     ledger = _read_ledger(spark, table)
     loaded = ledger.groupBy("batch_id").agg(F.max("ingested_at").alias("_loaded_at"))
     incoming = raw_rows.groupBy("batch_id").agg(F.max("ingested_at").alias("ingested_at"))
-    to_apply = (incoming.join(loaded, "batch_id", "left")
-                .where(F.col("_loaded_at").isNull() | (F.col("ingested_at") > F.col("_loaded_at")))
-                .select("batch_id", "ingested_at")
-                .checkpoint())
+    to_apply = checkpointed(
+        incoming.join(loaded, "batch_id", "left")
+        .where(F.col("_loaded_at").isNull() | (F.col("ingested_at") > F.col("_loaded_at")))
+        .select("batch_id", "ingested_at"))
     if to_apply.isEmpty():
         return to_apply
     rows = clean_transactions(raw_rows.join(to_apply, ["batch_id", "ingested_at"], "left_semi"))
