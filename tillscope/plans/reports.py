@@ -347,10 +347,10 @@ def monthly_sales_spikes(sales: DataFrame, k: float = 2.0) -> DataFrame:
     """Months whose total stands more than ``k`` standard deviations above
     the mean of all months."""
     monthly = _dated_monthly(sales)
-    everything = Window.partitionBy()
     total = F.col("total_sales").cast("double")
-    mean = F.avg(total).over(everything)
-    std = F.stddev_samp(total).over(everything)
+    stats = monthly.agg(F.struct(F.avg(total).alias("mean"),
+                                 F.stddev_samp(total).alias("std"))).scalar()
+    mean, std = stats.getField("mean"), stats.getField("std")
     z = F.when(std != 0, F.try_divide(total - mean, std))
     return (monthly.select("month_start", "total_sales", z.alias("z"))
             .withColumn("spike", F.coalesce(F.col("z") > F.lit(k), F.lit(False))))
