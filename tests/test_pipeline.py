@@ -64,3 +64,32 @@ def test_csv_merchants_keep_padding_and_declared_types(spark, tmp_path):
     rows = df.orderBy("merchant_group_id").collect()
     assert rows[0].merchant_id == " M_ID_a " and rows[0].merchant_name == " Quick Deli "
     assert rows[1].city_id == -1
+
+
+def test_schema_check_statuses(spark):
+    from tillscope.plans.profiling import schema_check
+    # Made-up dictionary and table: one column ok, one with another type, one
+    # missing, one undocumented, and columns inherited by a second table.
+    dictionary = spark.createDataFrame(
+        [("t", "a", "STRING", "x"), ("t", "b", "int", "y"), ("t", "gone", "int", "z"),
+         ("t", "a", "STRING", "x")],
+        "table_name string, column_name string, data_type string, description string")
+    t = spark.createDataFrame([("1", 2.0, 3)], "a string, b double, extra int")
+    child = spark.createDataFrame([("1", 2)], "a string, b int")
+    got = {(r.table_name, r.column_name): (r.expected_type, r.actual_type, r.status)
+           for r in schema_check({"t": t, "u": child}, dictionary, inherits={"u": "t"}).collect()}
+    assert got == {
+        ("t", "a"): ("STRING", "string", "ok"),
+        ("t", "b"): ("int", "double", "type_mismatch"),
+        ("t", "gone"): ("int", None, "missing"),
+        ("t", "extra"): (None, "int", "undocumented"),
+        ("u", "a"): ("STRING", "string", "ok"),
+        ("u", "b"): ("int", "int", "ok"),
+        ("u", "gone"): ("int", None, "missing"),
+    }
+
+
+def test_schema_check_on_the_tables(spark, data_root):
+    from tillscope import jobs
+    statuses = {r.status for r in jobs.schema_check(spark, f"{data_root}/sf0.01").collect()}
+    assert statuses == {"ok"}
