@@ -147,3 +147,20 @@ def test_clean_table_normalises_then_dedups_then_fills(spark):
     assert clean_table(df).count() == 3
     got = {tuple(r) for r in clean_table(df, dedup_keys=["key"], fill={"v": "-"}).collect()}
     assert got == {("k", "b"), ("j", "-")}
+
+
+def test_drop_if_present(spark):
+    from tillscope.operators import drop_if_present
+    df = spark.createDataFrame([(1, 2)], "a int, b int")
+    assert drop_if_present(df, "b").columns == ["a"]
+    assert drop_if_present(df, "zzz").columns == ["a", "b"]
+
+
+def test_time_grain_and_duplicate_rows(spark):
+    from tests.small import EXAMPLE_SALES, raw_sales
+    from tillscope.plans import prepare, reports
+    raw = raw_sales(spark, EXAMPLE_SALES)
+    assert prepare.clean_transactions(raw).count() == 8
+    assert prepare.clean_transactions(raw, drop_duplicate_rows=True).count() == 7
+    hours = [r.hour for r in reports.top_times(prepare.clean_transactions(raw), grain="hour").collect()]
+    assert hours[:2] == ["1300", "0900"]

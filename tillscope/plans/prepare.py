@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tillscope.functions.text import clean_text, id_text
 from tillscope.functions.time import parse_timestamp_text
-from tillscope.operators.cleaning import dedup_by_key
+from tillscope.operators.cleaning import dedup_by_key, dedup_rows
 from tillscope.sources.sinks import write_table
 from tillscope.sources.tables import read_merchants, read_transactions
 
@@ -30,20 +30,23 @@ def purchase_time(df: DataFrame, column: str = "purchase_date") -> Column:
     return parse_timestamp_text(c.cast("string"))
 
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
+def clean_transactions(raw: DataFrame, drop_duplicate_rows: bool = False) -> DataFrame:
     """Clean sales: one row per raw row, columns in place.
 
     ``merchant_id`` and ``category`` lose spaces at both ends and are
     lower-cased; ``city_id`` becomes decimal text; ``purchase_date`` becomes
     a zone-less timestamp, null when unreadable. Every other column, such as
-    ``batch_id`` of a delivery, passes through unchanged.
+    ``batch_id`` of a delivery, passes through unchanged. Exact repeats are
+    real repeated sales and stay, unless ``drop_duplicate_rows`` asks for
+    the stricter cleaning (see :func:`tillscope.operators.cleaning.dedup_rows`).
     """
-    return raw.withColumns({
+    clean = raw.withColumns({
         "merchant_id": clean_text("merchant_id"),
         "category": clean_text("category"),
         "city_id": id_text("city_id"),
         "purchase_date": purchase_time(raw),
     })
+    return dedup_rows(clean) if drop_duplicate_rows else clean
 
 
 def clean_merchant_rows(raw: DataFrame) -> DataFrame:

@@ -97,12 +97,13 @@ def avg_sale_by_merchant_state(sales: DataFrame, merchants: DataFrame) -> DataFr
                      F.col("state_id").asc_nulls_last()))
 
 
-def top_times_by_category(sales: DataFrame, n: int = 3) -> DataFrame:
-    """The ``n`` minutes of day (``HHmm``) with the highest sales per category.
+def top_times_by_category(sales: DataFrame, n: int = 3, grain: str = "minute") -> DataFrame:
+    """The ``n`` times of day (minutes ``HHmm`` by default, or clock hours)
+    with the highest sales per category.
 
     The category is the clean value: null is its own group and '' another.
     """
-    totals = (sales.withColumn("hour", minute_label("purchase_date"))
+    totals = (sales.withColumn("hour", time_label("purchase_date", grain))
               .groupBy("category", "hour").agg(F.sum(AMOUNT).alias("total_sales")))
     best = top_n_per_group(totals, ["category"],
                            [_desc_total(), F.col("hour").asc_nulls_last()], n)
@@ -149,14 +150,24 @@ def top_categories(sales: DataFrame, n: int = 5) -> DataFrame:
     return _top_by_total(sales, category_label(), "category", n)
 
 
-def top_times(sales: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` minutes of day (``HHmm``) with the highest total sales."""
-    return _top_by_total(sales, minute_label("purchase_date"), "hour", n)
+def time_label(ts: Column | str, grain: str = "minute") -> Column:
+    """Time of day as ``HHmm`` (``grain="minute"``) or ``HH00`` (``"hour"``)."""
+    if grain == "minute":
+        return minute_label(ts)
+    if grain == "hour":
+        return clock_hour_label(ts)
+    raise ValueError(f"grain must be 'minute' or 'hour', not {grain!r}")
+
+
+def top_times(sales: DataFrame, n: int = 5, grain: str = "minute") -> DataFrame:
+    """The ``n`` times of day with the highest total sales: minutes of day
+    (``HHmm``) by default, clock hours (``HH00``) with ``grain="hour"``."""
+    return _top_by_total(sales, time_label("purchase_date", grain), "hour", n)
 
 
 def top_clock_hours(sales: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` clock hours (``HH00``) with the highest total sales."""
-    return _top_by_total(sales, clock_hour_label("purchase_date"), "hour", n)
+    return top_times(sales, n, grain="hour")
 
 
 def monthly_sales(sales: DataFrame) -> DataFrame:
