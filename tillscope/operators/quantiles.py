@@ -59,13 +59,13 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
     counted = joined.groupBy(*groups, "p", "_pos", below.alias("_below"),
                              F.when(~below, F.col("_v")).alias("_w")).agg(
         F.count(F.lit(1)).alias("_c"))
-    before = (counted.where(F.col("_below")).groupBy(*groups, "p")
-              .agg(F.sum("_c").alias("_before")))
-    window = counted.where(~F.col("_below")).join(before, [*groups, "p"], "left")
-    upto = Window.partitionBy(*groups, "p").orderBy("_w").rowsBetween(
-        Window.unboundedPreceding, 0)
+    # One partitioning by (group, p) serves both window sums below.
+    target = Window.partitionBy(*groups, "p")
+    before = F.sum(F.when(F.col("_below"), F.col("_c")).otherwise(F.lit(0))).over(target)
+    window = counted.withColumn("_before", before).where(~F.col("_below"))
+    upto = target.orderBy("_w").rowsBetween(Window.unboundedPreceding, 0)
     # Rank (1-based) of the last copy of each distinct value in the window.
-    ranked = window.withColumn("_last", F.coalesce("_before", F.lit(0)) + F.sum("_c").over(upto))
+    ranked = window.withColumn("_last", F.col("_before") + F.sum("_c").over(upto))
     k_lo = F.floor("_pos") + 1
     k_hi = F.ceil("_pos") + 1
     ends = ranked.groupBy(*groups, "p", "_pos").agg(

@@ -43,6 +43,10 @@ def advice_sections(sales: DataFrame, n: int = 5) -> DataFrame:
     """The four ranked sections: section, position, item, total_sales,
     num_sales. Cities, categories and hours keep their top ``n`` by total
     (null totals last, ties by key); months keep every month in label order.
+
+    One aggregate over the grouping sets, then one window partitioned by
+    section whose order switches per section, so the sales are scanned and
+    aggregated once (separate branches per section would each rescan them).
     """
     keyed = sales.select(F.col("city_id"), category_label().alias("category"),
                          month_label("purchase_date").alias("month"),
@@ -51,24 +55,21 @@ def advice_sections(sales: DataFrame, n: int = 5) -> DataFrame:
         [["city_id"], ["category"], ["month"], ["hour"]], "city_id", "category", "month", "hour"
     ).agg(F.grouping_id().alias("_gid"), F.sum(AMOUNT).alias("total_sales"),
           F.count(F.lit(1)).alias("num_sales"))
-    parts = []
-    for section, key, gid in SECTIONS:
-        rows = totals.where(F.col("_gid") == gid).select(
-            F.lit(section).alias("section"), F.col(key).cast("string").alias("item"),
-            "total_sales", "num_sales")
-        if section == "months":
-            order = [F.col("item").asc_nulls_first()]
-        else:
-            order = [F.col("total_sales").desc_nulls_last(), F.col("item").asc_nulls_last()]
-        ranked = rows.withColumn("position", F.row_number().over(
-            Window.partitionBy("section").orderBy(*order)).cast("int"))
-        if section != "months":
-            ranked = ranked.where(F.col("position") <= n)
-        parts.append(ranked.select("section", "position", "item", "total_sales", "num_sales"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    section = F.lit(None).cast("string")
+    item = F.lit(None).cast("string")
+    for name, key, gid in SECTIONS:
+        section = F.when(F.col("_gid") == gid, F.lit(name)).otherwise(section)
+        item = F.when(F.col("_gid") == gid, F.col(key).cast("string")).otherwise(item)
+    labelled = totals.select(section.alias("section"), item.alias("item"), "total_sales",
+                             "num_sales")
+    months = F.col("section") == "months"
+    order = [F.when(~months, F.col("total_sales")).desc_nulls_last(),
+             F.when(months, F.col("item")).asc_nulls_first(),
+             F.when(~months, F.col("item")).asc_nulls_last()]
+    ranked = labelled.withColumn("position", F.row_number().over(
+        Window.partitionBy("section").orderBy(*order)).cast("int"))
+    return ranked.where(months | (F.col("position") <= n)).select(
+        "section", "position", "item", "total_sales", "num_sales")
 
 
 def _recommendation(section: Column) -> Column:
