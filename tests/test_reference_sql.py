@@ -14,7 +14,8 @@ ORDERED = {
 }
 
 # Floating-point results computed in a different order by the two engines.
-LOOSE = {"amount_density": 1e-6, "merchant_correlation": 1e-6, "describe_numeric": 1e-6}
+LOOSE = {"amount_density": 1e-6, "merchant_correlation": 1e-6, "describe_numeric": 1e-6,
+         "monthly_sales_spikes": 1e-9}
 
 SCALES = ["sf0.01", "odd"]
 

@@ -359,9 +359,12 @@ def monthly_sales_spikes(sales: DataFrame, k: float = 2.0) -> DataFrame:
     the mean of all months."""
     monthly = _dated_monthly(sales)
     total = F.col("total_sales").cast("double")
-    stats = monthly.agg(F.struct(F.avg(total).alias("mean"),
-                                 F.stddev_samp(total).alias("std"))).scalar()
-    mean, std = stats.getField("mean"), stats.getField("std")
+    # Mean and deviation over all months, summed in month order so that the
+    # floating-point result is the same on every run; one row per month.
+    every_month = Window.orderBy("month_start").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    mean = F.avg(total).over(every_month)
+    std = F.stddev_samp(total).over(every_month)
     z = F.when(std != 0, F.try_divide(total - mean, std))
     return (monthly.select("month_start", "total_sales", z.alias("z"))
             .withColumn("spike", F.coalesce(F.col("z") > F.lit(k), F.lit(False))))
