@@ -93,3 +93,30 @@ def test_schema_check_on_the_tables(spark, data_root):
     from tillscope import jobs
     statuses = {r.status for r in jobs.schema_check(spark, f"{data_root}/sf0.01").collect()}
     assert statuses == {"ok"}
+
+
+def test_prepare_reruns_give_the_same_tables(spark, raw_files, tmp_path):
+    from collections import Counter
+
+    from tillscope.plans import prepare
+    merchants, sales = raw_files
+    out_m, out_s = str(tmp_path / "m"), str(tmp_path / "s")
+    first = (Counter(map(tuple, prepare.prepare_merchants(spark, merchants, out_m).collect())),
+             Counter(map(tuple, prepare.prepare_transactions(spark, sales, out_s).collect())))
+    second = (Counter(map(tuple, prepare.prepare_merchants(spark, merchants, out_m).collect())),
+              Counter(map(tuple, prepare.prepare_transactions(spark, sales, out_s).collect())))
+    assert first == second
+    assert sum(first[1].values()) == 8 and sum(first[0].values()) == 4
+
+
+def test_quarantine_reasons_and_counts(spark):
+    from tests.small import EXAMPLE_SALES, raw_sales
+    from tillscope.plans import prepare
+    rows = prepare.quarantine_rows(raw_sales(spark, EXAMPLE_SALES + [
+        # Made-up faulty rows: blank key with an impossible date, day-first text.
+        ("  ", 1, 1, "x", "2017-02-30 12:00:00", 1.0, 1),
+        ("M1", 1, 1, "x", "31/12/2017 10:15", None, 1)]))
+    counts = {r.reason: r.num_rows for r in prepare.quarantine_counts(rows).collect()}
+    assert counts == {"no_merchant": 2, "bad_date": 3, "no_amount": 2}
+    raw_text = {r.purchase_date for r in rows.where("reason = 'bad_date'").collect()}
+    assert raw_text == {None, "2017-02-30 12:00:00", "31/12/2017 10:15"}
