@@ -68,3 +68,16 @@ def test_merchant_join_happens_after_aggregation(spark, data_dir, plan):
     join_at = optimized.index("Join LeftOuter")
     # The sales side of the join is already aggregated per merchant key.
     assert "Aggregate [merchant_id" in optimized[join_at:]
+
+
+def test_enriched_join_salts_hot_keys(spark, data_dir, plan):
+    text = plan(reports.enriched_transactions(jobs.sales(spark, data_dir),
+                                              jobs.merchants(spark, data_dir)), "simple")
+    assert "xxhash64" in text and "BroadcastExchange" in text
+
+
+def test_advice_sections_scan_the_sales_once(spark, data_dir, plan):
+    from tillscope.plans.advice import advice_sections
+    text = plan(advice_sections(jobs.sales(spark, data_dir)), "simple")
+    assert text.count("Expand") == 1
+    assert text.count("historical_transactions") == 1
