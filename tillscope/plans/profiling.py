@@ -13,12 +13,13 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillscope.functions.time import month_start, parse_timestamp_text
 from tillscope.operators.quantiles import approx_quantiles, exact_quantiles
+from tillscope.operators.ranking import top_n_per_group
 
 QUARTILES = (0.25, 0.5, 0.75)
 HISTOGRAM_BINS = 50
@@ -236,9 +237,9 @@ def top_values(df: DataFrame, columns: Sequence[str] = ("category", "city_id"),
         for c in columns])))
     counts = (long.where(F.col("value").isNotNull())
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count")))
-    w = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc())
-    return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= n).select("column_name", "rank", "value", "count"))
+    best = top_n_per_group(counts, ["column_name"],
+                           [F.col("count").desc(), F.col("value").asc()], n, "rank")
+    return best.select("column_name", F.col("rank").cast("int"), "value", "count")
 
 
 def merchant_correlation(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
