@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillscope.plans import prepare, reports
 from tillscope.plans.advice import write_advice
 from tillscope.plans.profiling import missing_required_columns, schema_check
+from tillscope.session import checkpointed
 from tillscope.sources.sinks import write_report_csv
 
 # Raw columns the cleaning and the reports read.
@@ -35,6 +36,13 @@ REPORTS: list[tuple[str, Callable[[DataFrame, DataFrame], DataFrame]]] = [
 ]
 
 
+# Reports whose size grows with the data. They are materialised before the
+# single-file write, so their sort runs in parallel and only the write is one
+# task; the others are top-n lists of a few rows.
+UNBOUNDED_REPORTS = {"avg_sale_by_merchant_state", "top_times_by_category",
+                     "popular_merchant_by_city", "city_category_counts", "monthly_sales"}
+
+
 class MissingColumns(RuntimeError):
     """Raised before cleaning when a raw table lacks a needed column."""
 
@@ -67,7 +75,10 @@ def run_all_reports(spark: SparkSession, merchants_path: str, transactions_path:
     for name, build in REPORTS:
         # The row count is observed while the report is written: no extra job.
         seen = Observation(name)
-        write_report_csv(build(clean_s, clean_m).observe(seen, F.count(F.lit(1)).alias("rows")),
+        report = build(clean_s, clean_m)
+        if name in UNBOUNDED_REPORTS:
+            report = checkpointed(report)
+        write_report_csv(report.observe(seen, F.count(F.lit(1)).alias("rows")),
                          f"{out_dir}/reports/{name}")
         counts.append((name, seen.get["rows"]))
     advice = write_advice(spark, clean_s, f"{out_dir}/reports")
