@@ -104,3 +104,20 @@ def test_streams_resume_after_restart(spark, tmp_path):
     assert got == {"Mar 2018": (20.0, 5), "Jan 2018": (18.0, 2)}
     assert {tuple(r) for r in again.collect()} == {tuple(r) for r in monthly.collect()}
     assert clean.count() == 7
+
+
+def test_streams_never_drop_late_purchases(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    # Made-up deliveries: the second carries a purchase 100 days old.
+    _stage(spark, landing, "d1", [("c1", "M1", "2018-04-10 10:00:00", 5.0, "B1", T1)],
+           1_600_000_000)
+    _stage(spark, landing, "d2", [("c2", "M1", "2018-01-01 10:00:00", 7.0, "B2", T3),
+                                  ("c3", "M1", "2018-04-10 11:00:00", 1.0, "B2", T3)],
+           1_600_000_100)
+    monthly = streams.stream_monthly_sales(spark, landing, str(tmp_path / "m"),
+                                           str(tmp_path / "m-cp"))
+    hourly = streams.stream_hourly_sales(spark, landing, str(tmp_path / "h"),
+                                         str(tmp_path / "h-cp"))
+    assert {r.month: r.num_sales for r in monthly.collect()} == {"Apr 2018": 2, "Jan 2018": 1}
+    assert sorted(r.window_start.hour for r in hourly.collect()) == [10, 10, 11]
