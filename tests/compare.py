@@ -20,16 +20,6 @@ def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
-    if isinstance(v, float):
-        return v
-    if isinstance(v, Decimal):
-        return v
-    if isinstance(v, (datetime, date, str, bool, int)) or v is None:
-        return v
-    return v
-
-
 def _key(v):
     """A sort key that puts every value type in a fixed order."""
     if v is None:
@@ -64,8 +54,8 @@ def _same(a, b, rel: float) -> bool:
 
 def assert_same_rows(spark_rows, duck_rows, ordered: bool = False, rel: float = 1e-9,
                      context: str = "") -> None:
-    got = [tuple(_norm(v) for v in r) for r in spark_rows]
-    want = [tuple(_norm(v) for v in r) for r in duck_rows]
+    got = [tuple(r) for r in spark_rows]
+    want = [tuple(r) for r in duck_rows]
     assert len(got) == len(want), f"{context}: {len(got)} rows, expected {len(want)}"
     if not ordered:
         got = sorted(got, key=lambda r: [_key(v) for v in r])
