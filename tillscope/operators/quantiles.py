@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
                     probs: Sequence[float], accuracy: int = 10000,
                     few_groups: bool = False) -> DataFrame:
@@ -77,7 +76,8 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
                        F.when(frac == 0, lo).otherwise(lo + frac * (hi - lo)).alias("quantile"))
 
 
-SMALL_GROUP = 100
+# Summary points per group, evenly spaced between 0 and 1.
+_POINTS = 200
 
 
 def approx_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
@@ -85,24 +85,21 @@ def approx_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Se
     """Approximate quantiles per group that are always values of the group.
 
     Returns ``groups``, ``count`` and ``q`` (an array, one entry per
-    probability). For a group of n >= 100 values ``percentile_approx``
-    answers within a rank error of ``n / accuracy`` plus one, below 1% of n,
-    from summaries merged across tasks. A group of fewer than 100 values
-    gets the value at the nearest rank ``round(p * n)``, picked from its
-    sorted values, so small groups are exact; gathering them is bounded by
-    100 values per group.
+    probability). One pass summarises every group at 199 evenly spaced points;
+    for n values and probability p the answer is the point nearest the middle
+    of rank ``round(p * n)``. In a group of fewer than about 100 values that is
+    the value at this rank; in a larger one its rank is within 1% of n. Only
+    summaries are shuffled, whatever the size of a group.
     """
-    groups = list(groups)
-    present = df.where(F.col(value).isNotNull())
-    summary = present.groupBy(*groups).agg(
+    groups, probs = list(groups), [float(p) for p in probs]
+    summary = df.where(F.col(value).isNotNull()).groupBy(*groups).agg(
         F.count(F.lit(1)).alias("count"),
-        F.percentile_approx(value, list(probs), accuracy).alias("q"))
-    small_keys = summary.where(F.col("count") < SMALL_GROUP).select(*groups)
-    small = (present.join(small_keys, groups, "left_semi")
-             .groupBy(*groups).agg(F.sort_array(F.collect_list(value)).alias("_vals")))
-    n = F.size("_vals")
-    nearest = F.array(*[F.element_at("_vals", F.least(F.greatest(
-        F.round(F.lit(float(p)) * n).cast("int"), F.lit(1)), n)) for p in probs])
-    small_q = small.select(*groups, nearest.alias("_exact"))
-    joined = summary.join(small_q, groups, "left")
-    return joined.select(*groups, "count", F.coalesce("_exact", "q").alias("q"))
+        F.percentile_approx(value, [i / _POINTS for i in range(1, _POINTS)], accuracy).alias("_q"))
+    n = F.col("count")
+
+    def nearest(p: float) -> Column:
+        rank = F.least(F.greatest(F.floor(F.lit(p) * n + 0.5), F.lit(1)), n)
+        point = F.round((rank - 0.5) * _POINTS / n).cast("int")
+        return F.element_at("_q", F.least(F.greatest(point, F.lit(1)), F.lit(_POINTS - 1)))
+
+    return summary.select(*groups, "count", F.array(*[nearest(p) for p in probs]).alias("q"))
