@@ -7,10 +7,8 @@ filters and column pruning into the scans and fuse projections.
 from tillscope.operators.aggregate import sales_totals
 from tillscope.operators.cleaning import (
     cast_columns,
-    clean_table,
     dedup_by_key,
     dedup_rows,
-    drop_if_present,
     fill_nulls,
     normalize_strings,
     range_filter,
@@ -19,10 +17,8 @@ from tillscope.operators.ranking import rank_within_groups, top_n, top_n_per_gro
 
 __all__ = [
     "cast_columns",
-    "clean_table",
     "dedup_by_key",
     "dedup_rows",
-    "drop_if_present",
     "fill_nulls",
     "normalize_strings",
     "range_filter",

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,11 +86,6 @@ def range_filter(df: DataFrame, column: str, lower=None, upper=None) -> DataFram
     return df
 
 
-def drop_if_present(df: DataFrame, name: str) -> DataFrame:
-    """Drop every column called ``name``; no change when there is none."""
-    return df.drop(name) if name in df.columns else df
-
-
 def dedup_rows(df: DataFrame) -> DataFrame:
     """Each distinct row once; null equals null.
 
@@ -123,25 +117,3 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return best.select(*[
         F.col(c) if c in keys else F.col(f"_first.f{others.index(c)}.v").alias(c)
         for c in df.columns])
-
-
-def clean_table(df: DataFrame, string_columns: Sequence[str] | None = None,
-                case: str = "lower", dedup_keys: Sequence[str] | None = None,
-                fill: Mapping[str, object] | None = None,
-                storage_level: StorageLevel | None = None) -> DataFrame:
-    """Normalise strings, then keep one row per key when ``dedup_keys`` is
-    given, then fill nulls when ``fill`` is given, in that order: fill values
-    are not normalised and may create new repeats.
-
-    Without keys every row stays (repeated sales are real sales). With a
-    ``storage_level`` the result is persisted for reuse; it is recomputed
-    from its lineage if an executor holding it is lost.
-    """
-    out = normalize_strings(df, string_columns, case)
-    if dedup_keys:
-        out = dedup_by_key(out, dedup_keys)
-    if fill:
-        out = fill_nulls(out, fill)
-    if storage_level is not None:
-        out = out.persist(storage_level)
-    return out

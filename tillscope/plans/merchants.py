@@ -11,23 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.text import clean_text, id_text
 from tillscope.functions.time import month_start
 from tillscope.operators.joins import skew_safe_left_join
 from tillscope.operators.ranking import rank_within_groups
+from tillscope.plans.prepare import apply_cleaning_rules
 
 CHANGED = ("merchant_name", "category", "city_id", "state_id")
 
 
 def clean_changes(updates: DataFrame) -> DataFrame:
     """The change log cleaned like the merchant table, each change once."""
-    cleaned = updates.withColumns({
-        "merchant_id": clean_text("merchant_id"),
-        "merchant_name": clean_text("merchant_name"),
-        "category": clean_text("category"),
-        "city_id": id_text("city_id"),
-    })
-    return cleaned.dropDuplicates(["change_seq"])
+    return apply_cleaning_rules(updates).dropDuplicates(["change_seq"])
 
 
 def _is_delete(op: Column) -> Column:
@@ -47,7 +41,7 @@ def upsert_merchants(merchants: DataFrame, changes: DataFrame) -> DataFrame:
     latest = changes.groupBy("merchant_id").agg(
         F.max(F.struct("change_seq", "op", *CHANGED)).alias("_c"))
     m, c = merchants.alias("m"), latest.alias("c")
-    joined = m.join(c, F.col("m.merchant_id") == F.col("c.merchant_id"), "full")
+    joined = m.join(c, F.col("m.merchant_id").eqNullSafe(F.col("c.merchant_id")), "full")
     changed = F.col("c._c").isNotNull()
     out = joined.where(~(changed & _is_delete(F.col("c._c.op"))))
 
@@ -85,7 +79,7 @@ def merchant_history(merchants: DataFrame, changes: DataFrame) -> DataFrame:
                           F.col("valid_from").alias("valid_to"))
     linked = versions.join(nxt, F.col("merchant_id").eqNullSafe(F.col("_k"))
                            & (F.col("version") == F.col("_v")), "left")
-    is_last = F.col("_k").isNull()
+    is_last = F.col("_v").isNull()
     return linked.select(
         "merchant_id", F.col("version").cast("int"), "change_seq", "op", *CHANGED,
         "valid_from", "valid_to", (is_last & ~_is_delete(F.col("op"))).alias("is_current"))

@@ -30,6 +30,16 @@ def purchase_time(df: DataFrame, column: str = "purchase_date") -> Column:
     return parse_timestamp_text(c.cast("string"))
 
 
+# How each column of merchants, sales and merchant changes is cleaned.
+CLEANING_RULES = {"merchant_id": clean_text, "merchant_name": clean_text,
+                  "category": clean_text, "city_id": id_text}
+
+
+def apply_cleaning_rules(raw: DataFrame) -> DataFrame:
+    """``raw`` with every column that has a cleaning rule cleaned in place."""
+    return raw.withColumns({c: rule(c) for c, rule in CLEANING_RULES.items() if c in raw.columns})
+
+
 def clean_transactions(raw: DataFrame, drop_duplicate_rows: bool = False) -> DataFrame:
     """Clean sales: one row per raw row, columns in place.
 
@@ -40,26 +50,10 @@ def clean_transactions(raw: DataFrame, drop_duplicate_rows: bool = False) -> Dat
     real repeated sales and stay, unless ``drop_duplicate_rows`` asks for
     the stricter cleaning (see :func:`tillscope.operators.cleaning.dedup_rows`).
     """
-    clean = raw.withColumns({
-        "merchant_id": clean_text("merchant_id"),
-        "category": clean_text("category"),
-        "city_id": id_text("city_id"),
-        "purchase_date": purchase_time(raw),
-    })
+    clean = apply_cleaning_rules(raw).withColumn("purchase_date", purchase_time(raw))
     return dedup_rows(clean) if drop_duplicate_rows else clean
 
 
-def clean_merchant_rows(raw: DataFrame) -> DataFrame:
-    """Merchant rows with keys, names and categories normalised, before
-    deduplication."""
-    return raw.withColumns({
-        "merchant_id": clean_text("merchant_id"),
-        "merchant_name": clean_text("merchant_name"),
-        "category": clean_text("category"),
-        "city_id": id_text("city_id"),
-    })
-
-
 def clean_merchants(raw: DataFrame) -> DataFrame:
     """One row per normalised merchant key (null keys form one row).
 
@@ -67,7 +61,7 @@ def clean_merchants(raw: DataFrame) -> DataFrame:
     columns in table order, ascending, nulls last; see
     :func:`tillscope.operators.cleaning.dedup_by_key`.
     """
-    return dedup_by_key(clean_merchant_rows(raw), ["merchant_id"])
+    return dedup_by_key(apply_cleaning_rules(raw), ["merchant_id"])
 
 
 def merchant_names(merchants: DataFrame) -> DataFrame:
@@ -126,7 +120,7 @@ def merchant_key_conflicts(raw: DataFrame) -> DataFrame:
     Distinct rows are found with one grouping on every column, which
     collapses repeats map-side, then counted per key.
     """
-    rows = clean_merchant_rows(raw)
+    rows = apply_cleaning_rules(raw)
     distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_key = distinct.groupBy("merchant_id").agg(
         F.sum("_n").alias("raw_rows"),
