@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tillscope.plans.prepare import clean_transactions
-from tillscope.session import checkpointed
+from tillscope.session import saved
 from tillscope.sources.tables import NEW_TRANSACTIONS_SCHEMA
 
 LEDGER = "_loaded"
@@ -31,10 +31,13 @@ def latest_deliveries(rows: DataFrame) -> DataFrame:
     """Rows of each batch's latest delivery only (repeats within it kept).
 
     The latest arrival per batch is a small aggregate (one row per batch)
-    joined back with a semi-join.
+    saved, so that Spark knows it is small enough to broadcast. A null batch
+    or arrival time is a value like any other.
     """
-    latest = rows.groupBy("batch_id").agg(F.max("ingested_at").alias("ingested_at"))
-    return rows.join(latest, ["batch_id", "ingested_at"], "left_semi")
+    latest = saved(rows.groupBy(F.col("batch_id").alias("_batch"))
+                   .agg(F.max("ingested_at").alias("_arrival")), "latest-deliveries")
+    return rows.join(latest, F.col("batch_id").eqNullSafe(F.col("_batch"))
+                     & F.col("ingested_at").eqNullSafe(F.col("_arrival")), "left_semi")
 
 
 def _read_ledger(spark: SparkSession, table: str) -> DataFrame:
@@ -69,15 +72,19 @@ def load_deliveries(spark: SparkSession, table: str, raw_rows: DataFrame) -> Dat
     Per batch only the latest delivery of the input is considered, and only
     when it is newer than the delivery already loaded for that batch. Those
     rows are cleaned and written over their batch partition; then the
-    ledger records them. Returns the deliveries applied.
+    ledger records them. Returns the deliveries applied. A row without a
+    batch or an arrival time cannot be placed and fails the load.
     """
+    raw_rows = raw_rows.withColumns({
+        c: F.coalesce(c, F.raise_error(F.lit(f"a delivered sale has no {c}")))
+        for c in ("batch_id", "ingested_at")})
     ledger = _read_ledger(spark, table)
     loaded = ledger.groupBy("batch_id").agg(F.max("ingested_at").alias("_loaded_at"))
     incoming = raw_rows.groupBy("batch_id").agg(F.max("ingested_at").alias("ingested_at"))
-    to_apply = checkpointed(
+    to_apply = saved(
         incoming.join(loaded, "batch_id", "left")
         .where(F.col("_loaded_at").isNull() | (F.col("ingested_at") > F.col("_loaded_at")))
-        .select("batch_id", "ingested_at"))
+        .select("batch_id", "ingested_at"), "new-deliveries")
     if to_apply.isEmpty():
         return to_apply
     rows = clean_transactions(raw_rows.join(to_apply, ["batch_id", "ingested_at"], "left_semi"))
