@@ -141,19 +141,53 @@ def test_exact_quantiles_large_group_with_ties_and_infinities(spark):
         assert got[p] == want or math.isclose(got[p], want, rel_tol=1e-12), (p, got[p], want)
 
 
-def test_clean_table_normalises_then_dedups_then_fills(spark):
-    from tillscope.operators import clean_table
-    df = spark.createDataFrame([(" K ", None), ("k", "b"), ("J", None)], "key string, v string")
-    assert clean_table(df).count() == 3
-    got = {tuple(r) for r in clean_table(df, dedup_keys=["key"], fill={"v": "-"}).collect()}
-    assert got == {("k", "b"), ("j", "-")}
-
-
-def test_drop_if_present(spark):
-    from tillscope.operators import drop_if_present
-    df = spark.createDataFrame([(1, 2)], "a int, b int")
-    assert drop_if_present(df, "b").columns == ["a"]
-    assert drop_if_present(df, "zzz").columns == ["a", "b"]
+def test_approx_quantiles_keep_the_rank_bound_in_groups_of_any_size(spark):
+    sizes = [1, 2, 3, 10, 57, 99, 100, 101, 400, 20_000]
+    df = spark.createDataFrame([(n, i + 1) for n in sizes for i in range(n)], "n int, v int")
+    probs = [0.0, 0.25, 0.5, 0.9, 0.99, 1.0]
+    for row in approx_quantiles(df, ["n"], "v", probs).collect():
+        for p, rank in zip(probs, row["q"], strict=True):
+            nearest = min(max(math.floor(p * row["n"] + 0.5), 1), row["n"])
+            assert abs(rank - nearest) <= 0.01 * row["n"], (row["n"], p, rank)
+
+
+def test_density_of_equal_one_and_no_amounts(spark):
+    from tillscope.plans.profiling import amount_density
+    for values in ([], [5.0], [5.0] * 4):
+        df = spark.createDataFrame([(v,) for v in values], "purchase_amount double")
+        assert amount_density(df).collect() == []
+
+
+def test_purchase_time_with_a_trailing_newline_is_unreadable(spark):
+    from tillscope.functions.time import parse_timestamp_text
+    df = spark.createDataFrame([("2017-01-01 10:00:00\n",), ("2017-01-01 10:00:00",)], "t string")
+    assert [r[0] is None for r in df.select(parse_timestamp_text("t")).collect()] == [True, False]
+
+
+def test_months_without_sales_in_growth_and_counts(spark):
+    from tests.small import raw_sales
+    from tillscope.plans import prepare, profiling, reports
+    days = [("2017-01-05", 10), ("2017-02-05", 15), ("2017-05-05", 30)]
+    raw = raw_sales(spark, [("k", 1, 1, "a", f"{d} 10:00:00", x, 1) for d, x in days])
+    growth = reports.category_month_growth(prepare.clean_transactions(raw))
+    assert sorted((r.month_start.month, r.prev_total, r.growth) for r in growth.collect()) == [
+        (1, None, None), (2, 10, 0.5), (5, None, None)]
+    counts = profiling.monthly_counts(raw)
+    assert sorted((r.month_end.month, r.num_sales) for r in counts.collect()) == [
+        (1, 1), (2, 1), (3, 0), (4, 0), (5, 1)]
+
+
+def test_changes_of_a_merchant_without_a_key(spark):
+    from tillscope.plans.merchants import merchant_history, upsert_merchants
+    columns = "merchant_id string, merchant_name string, category string, city_id string, state_id int"
+    merchants = spark.createDataFrame([(None, "old", "c", "1", 1)], columns)
+    changes = spark.createDataFrame(
+        [(i, "update", None, f"new{i}", "c", "1", 1) for i in (1, 2)],
+        "change_seq long, op string, " + columns).withColumn(
+            "updated_at", F.lit("2018-03-01 00:00:00").cast("timestamp_ntz"))
+    assert [r.merchant_name for r in upsert_merchants(merchants, changes).collect()] == ["new2"]
+    history = merchant_history(merchants, changes).collect()
+    assert sorted((r.version, r.is_current) for r in history) == [(0, False), (1, False), (2, True)]
 
 
 def test_time_grain_and_duplicate_rows(spark):

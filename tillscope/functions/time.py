@@ -17,7 +17,7 @@ MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
 
 # The one accepted layout of purchase-time text: yyyy-MM-dd HH:mm:ss, with a
 # 'T' also accepted between date and time.
-TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_timestamp_text(col: Column | str) -> Column:

@@ -265,6 +265,7 @@ def parse_purchase_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_dir(spark, "quarantine")
+    write_table(sales(spark, data_dir), path + "-clean")
     write_table(prepare.quarantine_rows(raw_transactions(spark, data_dir)), path)
     quarantined = spark.read.parquet(path)
     write_report_csv(prepare.quarantine_counts(quarantined), path + "-counts")

@@ -132,7 +132,7 @@ def write_advice(spark: SparkSession, sales: DataFrame, out_dir: str, n: int = 5
     for section in SECTION_ORDER[:-1]:
         part = (advice.where(F.col("section") == section).orderBy("position")
                 .select(F.col("item").alias(keys[section]),
-                        F.col("amount").alias("total_sales"), "num_sales"))
+                        F.col("amount").cast("decimal(38,2)").alias("total_sales"), "num_sales"))
         write_report_csv(part, f"{out_dir}/advice_{section}")
     document = advice_document([r.asDict() for r in advice.collect()])
     (spark.createDataFrame([(document,)], "value string").coalesce(1)

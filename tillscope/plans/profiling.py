@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -212,7 +212,7 @@ def amount_density(df: DataFrame, column: str = "purchase_amount",
     distinct = values.groupBy("_v").agg(F.count(F.lit(1)).cast("double").alias("_c"))
     # Subqueries may not appear inside the lambda, so the stats become columns.
     with_stats = distinct.select("_v", "_c", lo.alias("_lo"), hi.alias("_hi"),
-                                 step.alias("_step"), h.alias("_h"))
+                                 step.alias("_step"), h.alias("_h")).where(F.col("_h") > 0)
     contributions = with_stats.select(F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(points - 1)),
         lambda i: F.col("_c") * F.exp(F.lit(-0.5) * F.pow(
@@ -292,12 +292,15 @@ def monthly_counts(df: DataFrame, column: str = "purchase_date") -> DataFrame:
         column).cast("timestamp_ntz")
     months = df.select(month_start(ts).alias("month")).where(F.col("month").isNotNull())
     counts = months.groupBy("month").agg(F.count(F.lit(1)).alias("num_sales"))
-    span = counts.agg(F.min("month").alias("first"), F.max("month").alias("last"))
-    calendar = span.where(F.col("first").isNotNull()).select(F.explode(F.sequence(
-        "first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    return (calendar.join(counts, "month", "left")
-            .select(F.last_day("month").alias("month_end"),
-                    F.coalesce("num_sales", F.lit(0)).cast("long").alias("num_sales")))
+    # Each month also stands for the empty months up to the next; one row per month.
+    following = F.lead("month").over(Window.orderBy("month"))
+    until = F.coalesce(F.add_months(following, -1), F.col("month"))
+    filled = counts.withColumn("_until", until).withColumn("_month", F.explode(
+        F.sequence("month", "_until", F.expr("INTERVAL 1 MONTH"))))
+    return filled.select(
+        F.last_day("_month").alias("month_end"),
+        F.when(F.col("_month") == F.col("month"), F.col("num_sales")).otherwise(0)
+        .cast("long").alias("num_sales"))
 
 
 def column_profile_documented(tables: Mapping[str, DataFrame],

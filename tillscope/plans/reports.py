@@ -339,15 +339,15 @@ def category_month_growth(sales: DataFrame) -> DataFrame:
     """Month-over-month change of each category's sales amount.
 
     ``prev_total`` is the total of the immediately preceding calendar month,
-    found by joining the monthly table to itself shifted by one month, so a
+    taken from the category's previous row when that is the month before, so a
     gap month gives null rather than an older month.
     """
     dated = sales.where(F.col("purchase_date").isNotNull()).withColumns({
         "category": category_label(), "month_start": month_start("purchase_date")})
     monthly = dated.groupBy("category", "month_start").agg(F.sum(AMOUNT).alias("total_sales"))
-    prev = monthly.select("category", F.add_months("month_start", 1).alias("month_start"),
-                          F.col("total_sales").alias("prev_total"))
-    joined = monthly.join(prev, ["category", "month_start"], "left")
+    order = Window.partitionBy("category").orderBy("month_start")
+    before = F.lag("month_start").over(order) == F.add_months("month_start", -1)
+    joined = monthly.withColumn("prev_total", F.when(before, F.lag("total_sales").over(order)))
     growth = F.try_divide((F.col("total_sales") - F.col("prev_total")).cast("double"),
                           F.abs(F.col("prev_total")).cast("double"))
     return joined.select("category", "month_start", "total_sales", "prev_total",
