@@ -16,7 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.llm.tables import range_bucket, saved
+from tillscope.llm.tables import range_bucket
+from tillscope.session import saved
 
 # A fingerprint is an array of longs. Each holds four counters of 16 bits, and
 # each counter counts the passages that have a certain hash bit set. The last

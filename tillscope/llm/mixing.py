@@ -14,8 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.llm.tables import saved
-from tillscope.session import checkpointed
+from tillscope.session import checkpointed, saved
 
 # What a text contains, by the first pattern found in it.
 TOPIC_PATTERNS = (

@@ -1,22 +1,11 @@
-"""Intermediate tables, global order and one row per group."""
+"""Global order and one row per group."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.session import fresh_dir
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared work folder and read back.
-
-    Unlike a checkpoint, the read table has a known size, from which Spark
-    decides whether a join may broadcast it.
-    """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from tillscope.session import saved
 
 
 def range_bucket(ids: DataFrame, column: str, buckets: int) -> Column:

@@ -23,11 +23,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tillscope.session import saved
+
 # Ids per shard; a longer document has a shard of its own.
 SHARD_IDS = 1 << 20
 # A pair is replaced while it occurs at least this often in its shard.
 LEAST_PAIRS = 256
-# Words remembered per worker; beyond it the memory starts afresh.
+# Words remembered per worker; half of them are the most recently used.
 _REMEMBERED = 1_000_000
 _SHARD = ("part int, shard int, n_ids long, doc_ids binary, doc_sizes binary, first_rule int, "
           "rules binary, sizes binary, sequence binary")
@@ -44,12 +46,15 @@ def repair(ids: np.ndarray, least: int = LEAST_PAIRS) -> tuple[int, np.ndarray,
     sequence, rules = ids.astype(np.int64), np.empty((0, 2), dtype=np.int64)
     while len(sequence) >= 2 * least:
         pairs = sequence[:-1] << 32 | sequence[1:]
-        # Pairs that share a frequent bucket may be frequent themselves.
+        # Only pairs in a bucket as frequent as a pair has to be are counted exactly.
         buckets = (pairs * np.int64(-7046029254386353131)) >> 44 & 0xFFFFF
         sizes = np.bincount(buckets, minlength=1 << 20)
-        at = np.flatnonzero((sizes >= least)[buckets])
-        known, index, counts = np.unique(pairs[at], return_inverse=True, return_counts=True)
-        if not len(counts) or counts.max() < least:
+        for limit in (max(least, sizes.max() // 8), least):
+            at = np.flatnonzero((sizes >= limit)[buckets])
+            known, index, counts = np.unique(pairs[at], return_inverse=True, return_counts=True)
+            if counts.max(initial=0) >= least:
+                break
+        else:
             break
         chosen = counts >= max(least, counts.max() // 8)
         taken = chosen[index]
@@ -117,6 +122,7 @@ class WordEncoder:
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         sample = "Ab, c1's\n d"
         whole = self.tokenizer.encode(sample, add_special_tokens=False).ids
         if _packed(np.array(whole)) != b"".join(self._encode(sample.split())):
@@ -128,11 +134,14 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as unsigned 32-bit integers."""
-        if len(self.words) > _REMEMBERED:
-            self.words.clear()
+        if len(self.words) > _REMEMBERED // 2:
+            self.words, self.older = {}, self.words
         # Only these two are white space to every library.
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*split).difference(self.words))
+        missing = set().union(*split).difference(self.words)
+        known = self.older.keys() & missing
+        self.words.update((w, self.older[w]) for w in known)
+        new = list(missing - known)
         self.words.update(zip(new, self._encode(new), strict=True))
         find = self.words.__getitem__
         return [b"".join(map(find, words)) for words in split]
@@ -205,6 +214,7 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
     starts = (starts.join(parts, starts["part"] == parts["_part"])
               .select(F.col("part").alias("_part"), F.col("shard").alias("_shard"),
                       (F.col("_before") + F.col("_inside")).alias("first")))
+    starts = saved(starts, "shard-starts")  # of known size, so the shards are not shuffled
 
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
