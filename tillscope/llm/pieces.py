@@ -26,8 +26,10 @@ from sentencepiece import sentencepiece_model_pb2
 
 _ESCAPED_SPACE = "▁"
 _ESCAPE = _ESCAPED_SPACE.encode()
-# Words remembered per worker; beyond it the memory starts afresh.
-_REMEMBERED = 1_000_000
+# Words remembered per worker; half of them are the most recently used.
+_REMEMBERED = 500_000
+# Texts encoded before their pieces are handed on.
+_TEXTS = 500
 _RUN = re.compile(r" +[^ ]*")
 ENCODED = "ids array<int>, ends array<int>, decoded string"
 
@@ -90,6 +92,7 @@ class PieceEncoder:
         letter = self.processor.encode("x")
         self.space = array("i", self.processor.encode("x ")[len(letter):]).tobytes()
         self.words: dict[str, bytes] = {"": self.space}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
         """The ids the library gives for ``text``."""
@@ -102,9 +105,9 @@ class PieceEncoder:
                              dtype=np.int32)
 
     def _new(self, word: str) -> bytes:
-        ids = array("i", self.processor.encode(word)).tobytes()
-        if len(self.words) >= _REMEMBERED:
-            self.words = {"": self.space}
+        ids = self.older.get(word) or array("i", self.processor.encode(word)).tobytes()
+        if len(self.words) >= _REMEMBERED // 2:
+            self.words, self.older = {"": self.space}, self.words
         if len(word) <= 64:
             self.words[word] = ids
         return ids
@@ -156,6 +159,13 @@ def _encoder(model_file: str) -> PieceEncoder:
     return PieceEncoder(model_file)
 
 
+def _encoded(encoder: PieceEncoder, texts: list[str]) -> pd.DataFrame:
+    ids = [encoder.encode(t) for t in texts]
+    return pd.DataFrame({"ids": ids,
+                         "ends": [encoder.ends(t, i) for t, i in zip(texts, ids, strict=True)],
+                         "decoded": [encoder.decode(i) for i in ids]})
+
+
 def encode_pieces(text: Column, model_file: str) -> Column:
     """struct(ids, ends, decoded) of a text column.
 
@@ -169,9 +179,6 @@ def encode_pieces(text: Column, model_file: str) -> Column:
         encoder = _encoder(model_file)
         for texts in batches:
             texts = ["" if t is None else t for t in texts]
-            ids = [encoder.encode(t) for t in texts]
-            yield pd.DataFrame({
-                "ids": ids,
-                "ends": [encoder.ends(t, i) for t, i in zip(texts, ids, strict=True)],
-                "decoded": [encoder.decode(i) for i in ids]})
+            for first in range(0, len(texts), _TEXTS):
+                yield _encoded(encoder, texts[first:first + _TEXTS])
     return of(text)
