@@ -20,7 +20,7 @@ from tillscope.session import checkpointed, saved
 TOPIC_PATTERNS = (
     ("licence", r"Licensed under|All rights reserved|Copyright"),
     ("credentials", r"(?i)(token|password|secret|key) *[=:] *\S{8,}"),
-    ("contact", r"[\w.]+@[\w-]+\.\w+"),
+    ("contact", r"[\w.]@[\w-]+\.\w"),
     ("table", r" \| "),
 )
 

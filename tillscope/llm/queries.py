@@ -20,7 +20,7 @@ from tillscope.llm.pieces import encode_pieces
 from tillscope.llm.toxicity import TOXIC_SCORE, toxicity_score, train_toxicity_model
 from tillscope.llm.urls import judge_urls
 from tillscope.llm.vectors import near_duplicate_vectors
-from tillscope.session import fresh_dir
+from tillscope.session import fresh_dir, saved
 
 # Bits that fingerprints of near copies differ in at most, and words a shingle.
 NEAR_COPY_BITS = 4
@@ -70,6 +70,7 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select(
         "doc_id", "source", "lang", topic(F.col("text")).alias("topic"),
         word_count(F.col("text")).alias("n_words"))
+    docs = saved(docs, "cells")  # texts are read and searched once
     return sample_mix(docs, MIX_BY, "n_words", "doc_id")
 
 
