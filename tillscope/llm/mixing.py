@@ -16,19 +16,24 @@ from pyspark.sql import functions as F
 
 from tillscope.session import checkpointed, saved
 
-# What a text contains, by the first pattern found in it.
-TOPIC_PATTERNS = (
-    ("licence", r"Licensed under|All rights reserved|Copyright"),
-    ("credentials", r"(?i)(token|password|secret|key) *[=:] *\S{8,}"),
-    ("contact", r"[\w.]@[\w-]+\.\w"),
-    ("table", r" \| "),
+# What a text contains: (name, literals, pattern). A text has the topic when it
+# holds one of the literals and, where there is one, matches the pattern. Almost
+# all texts are settled by the literals, which are found much faster.
+TOPICS = (
+    ("licence", ("Licensed under", "All rights reserved", "Copyright"), None),
+    ("credentials", ("=", ":"), r"(?i)(token|password|secret|key) *[=:] *\S{8,}"),
+    ("contact", ("@",), r"[\w.]@[\w-]+\.\w"),
+    ("table", (" | ",), None),
 )
 
 
-def topic(text: Column, patterns: Sequence[tuple[str, str]] = TOPIC_PATTERNS) -> Column:
-    """Name of the first pattern that occurs in a text, else ``prose``."""
-    found = [F.when(text.rlike(pattern), name) for name, pattern in patterns]
-    return F.coalesce(*found, F.lit("prose"))
+def topic(text: Column, topics: Sequence[tuple[str, Sequence[str], str | None]] = TOPICS) -> Column:
+    """Name of the first topic that a text has, else ``prose``."""
+    names = []
+    for name, literals, pattern in topics:
+        found = reduce(Column.__or__, [text.contains(part) for part in literals])
+        names.append(F.when(found & text.rlike(pattern) if pattern else found, name))
+    return F.coalesce(*names, F.lit("prose"))
 
 
 def word_count(text: Column) -> Column:
