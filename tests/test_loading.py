@@ -121,3 +121,43 @@ def test_streams_never_drop_late_purchases(spark, tmp_path):
                                          str(tmp_path / "h-cp"))
     assert {r.month: r.num_sales for r in monthly.collect()} == {"Apr 2018": 2, "Jan 2018": 1}
     assert sorted(r.window_start.hour for r in hourly.collect()) == [10, 10, 11]
+
+
+def test_stream_totals_hold_one_row_per_key(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    out, cp = str(tmp_path / "totals"), str(tmp_path / "totals-cp")
+    no_merchant = [("c9", None, "2018-03-01 10:00:00", 2.0, "B3", T3)]
+    _stage(spark, landing, "d1", FIRST + no_merchant, 1_600_000_000)
+    _stage(spark, landing, "d2", AGAIN, 1_600_000_100)
+    streams.stream_merchant_totals(spark, landing, out, cp)
+    _stage(spark, landing, "d3", NEXT + no_merchant, 1_600_000_200)
+    streams.stream_merchant_totals(spark, landing, out, cp)
+    rows = [(r.merchant_id, r.num_sales, float(r.total_sales), r.last_ingested_at)
+            for r in versioned.read_current(spark, out).collect()]
+    assert sorted(rows, key=str) == sorted(
+        [("m1", 4, 13.0, T3), ("m2", 3, 25.0, T2), (None, 2, 4.0, T3)], key=str)
+
+
+def test_names_as_of_the_purchase(spark):
+    # Made-up changes: two at one instant, then a delete.
+    noon = datetime(2018, 3, 10, 12)
+    changes = spark.createDataFrame(
+        [("m1", 1, "update", "first", noon), ("m1", 2, "update", "second", noon),
+         ("m1", 3, "delete", None, datetime(2018, 5, 1))],
+        "merchant_id string, change_seq long, op string, merchant_name string, "
+        "updated_at timestamp_ntz")
+    merchants = spark.createDataFrame([("m1", "base"), (None, "nobody")],
+                                      "merchant_id string, merchant_name string")
+    dates = {"before": datetime(2018, 3, 10, 11, 59), "at": noon, "month later": datetime(2018, 4, 20),
+             "deleted": datetime(2018, 6, 1), "undated": None, "far": datetime(9999, 12, 31)}
+    sales = spark.createDataFrame(
+        [("B1", card, "m1", date, 1.0) for card, date in dates.items()]
+        + [("B1", "no key", None, noon, 1.0)],
+        "batch_id string, card_id string, merchant_id string, purchase_date timestamp_ntz, "
+        "purchase_amount double")
+    got = {r.card_id: (r.change_seq, r.merchant_name)
+           for r in upkeep.label_as_of(sales, merchants, changes).collect()}
+    assert got == {"before": (None, "base"), "at": (2, "second"), "month later": (2, "second"),
+                   "deleted": (3, None), "undated": (None, "base"), "far": (3, None),
+                   "no key": (None, None)}

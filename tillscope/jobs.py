@@ -23,7 +23,7 @@ from tillscope.plans import merchants as upkeep
 from tillscope.session import checkpointed, fresh_dir
 from tillscope.sources import versioned
 from tillscope.sources.sinks import write_report_csv, write_table
-from tillscope.streaming import deliveries
+from tillscope.streaming import deliveries, streams
 from tillscope.sources.tables import (
     read_data_dictionary,
     read_merchant_updates,
@@ -381,6 +381,33 @@ def load_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.read_sale_table(spark, table)
 
 
+def _streamed(spark: SparkSession, data_dir: str, job) -> DataFrame:
+    """Run a stream over the deliveries, one file a batch, into a new output.
+
+    A stream reads folders or patterns; this pattern fits the table whether it
+    is one file or a folder to which deliveries are added.
+    """
+    landing = table_path(data_dir, "new_transactions")
+    output = fresh_dir(spark, "stream")
+    return job(spark, f"{landing[:-1]}[{landing[-1]}]", output, output + "-checkpoint")
+
+
+def stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _streamed(spark, data_dir, streams.stream_clean_transactions)
+
+
+def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _streamed(spark, data_dir, streams.stream_monthly_sales)
+
+
+def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _streamed(spark, data_dir, streams.stream_hourly_sales)
+
+
+def stream_merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _streamed(spark, data_dir, streams.stream_merchant_totals)
+
+
 # -- advice and the full run ----------------------------------------------------
 
 def advice_report(spark: SparkSession, data_dir: str) -> DataFrame:

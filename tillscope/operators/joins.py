@@ -31,7 +31,7 @@ def _is_hot(df: DataFrame, keys: Sequence[str]) -> Column:
 
 def skew_safe_left_join(fact: DataFrame, dim: DataFrame, keys: Sequence[str],
                         condition=None, share: float = HOT_SHARE,
-                        salts: int = SALTS) -> DataFrame:
+                        salts: int = SALTS, counted: DataFrame | None = None) -> DataFrame:
     """Left join of a large ``fact`` table to a ``dim`` table with few rows
     per key, splitting hot keys over ``salts`` tasks.
 
@@ -43,11 +43,12 @@ def skew_safe_left_join(fact: DataFrame, dim: DataFrame, keys: Sequence[str],
     keys keep salt 0 and join as usual. Null keys never match, as in any
     equi-join, and are spread the same way when numerous. ``condition`` is an
     optional extra predicate over the fact columns (prefix ``f.``) and dim
-    columns (prefix ``d.``). Returns the fact columns followed by the dim's
+    columns (prefix ``d.``). ``counted`` is a table with the same keys as
+    ``fact`` that is cheaper to count, if there is one. Returns the fact columns followed by the dim's
     non-key columns.
     """
     keys = list(keys)
-    hot = F.broadcast(hot_keys(fact, keys, share).select(
+    hot = F.broadcast(hot_keys(fact if counted is None else counted, keys, share).select(
         *[F.col(k).alias(f"_hot_{i}") for i, k in enumerate(keys)], F.lit(True).alias("_hot")))
     fact_cols = fact.columns
     salted_fact = (fact.join(hot, _is_hot(fact, keys), "left")

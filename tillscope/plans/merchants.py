@@ -114,20 +114,18 @@ def label_as_of(sales: DataFrame, merchants: DataFrame, changes: DataFrame) -> D
     null for version 0. One row per sale.
 
     This is an as-of join done as an equi-join: every change interval is
-    listed under each calendar month it overlaps (up to the last sale
-    month), sales join on (key, month) and keep the interval holding their
+    listed under each calendar month of the sales that it overlaps, sales join on (key, month) and keep the interval holding their
     purchase time. A sale meets only the changes of its own key and month,
     never all changes of a busy key, and a (key, month) holding a large
     share of the sales is spread over many tasks.
     """
-    last_sale = sales.agg(F.max("purchase_date")).scalar()
+    # At most one entry per calendar month.
+    months = sales.agg(F.collect_set(month_start("purchase_date"))).scalar()
     intervals = change_intervals(changes).where(
         F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
-    first_month = month_start("valid_from")
-    last_month = F.greatest(first_month, month_start(F.coalesce(
-        F.col("valid_to"), F.greatest(F.col("valid_from"), last_sale))))
-    by_month = intervals.withColumn(
-        "_month", F.explode(F.sequence(first_month, last_month, F.expr("INTERVAL 1 MONTH"))))
+    first_month, last_month = month_start("valid_from"), month_start("valid_to")
+    by_month = intervals.withColumn("_month", F.explode(months)).where(
+        (F.col("_month") >= first_month) & (last_month.isNull() | (F.col("_month") <= last_month)))
     s = sales.withColumn("_month", month_start("purchase_date"))
     i = by_month.select("merchant_id", "_month", "valid_from", "valid_to",
                         F.col("change_seq").alias("_seq"), F.col("op").alias("_op"),
@@ -135,10 +133,8 @@ def label_as_of(sales: DataFrame, merchants: DataFrame, changes: DataFrame) -> D
     inside = ((F.col("f.purchase_date") >= F.col("d.valid_from"))
               & (F.col("d.valid_to").isNull() | (F.col("f.purchase_date") < F.col("d.valid_to"))))
     matched = skew_safe_left_join(s, i, ["merchant_id", "_month"], condition=inside)
-    names = merchants.select(F.col("merchant_id").alias("_key"),
-                             F.col("merchant_name").alias("_base_name")).where(
-        F.col("_key").isNotNull())
-    labelled = matched.join(names, F.col("merchant_id") == F.col("_key"), "left")
+    names = merchants.select("merchant_id", F.col("merchant_name").alias("_base_name"))
+    labelled = skew_safe_left_join(matched, names, ["merchant_id"], counted=sales)
     name = (F.when(F.col("merchant_id").isNull(), F.lit(None))
             .when(F.col("_seq").isNotNull(),
                   F.when(~_is_delete(F.col("_op")), F.col("_change_name")))
