@@ -153,3 +153,10 @@ def test_hexadecimal_fingerprints_are_equal_for_equal_texts(spark):
     rows = [r[0] for r in df.select(fp.fingerprint_hex(fp.fingerprint(F.col("t")))).collect()]
     assert rows[0] == rows[1] != rows[2] == rows[3]
     assert len({len(r) for r in rows}) == 1
+
+
+def test_words_looked_up_in_parts_encode_like_the_whole_text():
+    encoder = token_files.WordEncoder(WORDS)
+    texts = ["It's A.B, c'S, don'T; x,, ..., \"Hi!\" (Ab.) A: ? 1,2. 'S, :)", "É, café, İ, ΑΣ, ẋ!", ""]
+    want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in encoder.encode(texts)] == want

@@ -31,6 +31,7 @@ SHARD_IDS = 1 << 20
 LEAST_PAIRS = 256
 # Words remembered per worker; half of them are the most recently used.
 _REMEMBERED = 1_000_000
+_MARKS = frozenset(".,;:!?")
 _SHARD = ("part int, shard int, n_ids long, doc_ids binary, doc_sizes binary, first_rule int, "
           "rules binary, sizes binary, sequence binary")
 
@@ -116,7 +117,8 @@ class WordEncoder:
     """Encodes texts like a tokenizers file that cuts at white space.
 
     Such a tokenizer gives every word the same ids wherever it stands, so
-    repeated words are looked up.
+    repeated words are looked up. Where it also ignores the case of A-Z and cuts
+    before a closing mark, "Word," is looked up as "word" and ",".
     """
 
     def __init__(self, tokenizer_file: str):
@@ -127,11 +129,25 @@ class WordEncoder:
         whole = self.tokenizer.encode(sample, add_special_tokens=False).ids
         if _packed(np.array(whole)) != b"".join(self._encode(sample.split())):
             raise ValueError(f"{tokenizer_file} does not encode words independently")
+        self.cuts_marks = all(
+            self._encode([f"AZ{last}{mark}"])[0] == b"".join(self._encode([f"az{last.lower()}", mark]))
+            for mark in _MARKS for last in ("B", "c", "1"))
 
     def _encode(self, words: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
+    def _parts(self, word: str) -> tuple[str, ...]:
+        """Words whose ids, one after another, are those of ``word``."""
+        if not self.cuts_marks:
+            return (word,)
+        if word.isascii():
+            word = word.lower()
+        before = word[-2:-1]
+        if word[-1:] in _MARKS and before.isascii() and before.isalnum():
+            return word[:-1], word[-1]
+        return (word,)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as unsigned 32-bit integers."""
         if len(self.words) > _REMEMBERED // 2:
@@ -141,9 +157,11 @@ class WordEncoder:
         missing = set().union(*split).difference(self.words)
         known = self.older.keys() & missing
         self.words.update((w, self.older[w]) for w in known)
-        new = list(missing - known)
+        parts = {w: self._parts(w) for w in missing - known}
+        new = list(set().union(*parts.values()).difference(self.words))
         self.words.update(zip(new, self._encode(new), strict=True))
         find = self.words.__getitem__
+        self.words.update([(w, b"".join(map(find, p))) for w, p in parts.items()])
         return [b"".join(map(find, words)) for words in split]
 
 
