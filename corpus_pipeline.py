@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.llm import queries
-from tillscope.llm.language import UNKNOWN, identify_language, train_language_model
+from tillscope.llm.language import (UNKNOWN, identify_language, learn_usual_lengths,
+                                    train_language_model)
 from tillscope.llm.mixing import sample_mix, topic, word_count
 from tillscope.llm.simhash import near_copy_groups
 from tillscope.llm.tables import keep_one_per_group
@@ -30,7 +31,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a language of the corpus explains."""
-    found = identify_language(F.col("text"), train_language_model(docs))
+    model = learn_usual_lengths(train_language_model(docs), docs)
+    found = identify_language(F.col("text"), model)
     return (docs.withColumn("_found", found)
             .where((F.col("_found.lang") != UNKNOWN)
                    & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns))

@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from tillscope.llm.language import identify_language, train_language_model
 from tillscope.llm.mixing import sample_mix
 from tillscope.llm.toxicity import ToxicityModel, fold_text, toxicity_score, train_toxicity_model
@@ -49,6 +50,19 @@ def test_language_without_training_rows(spark):
     assert docs.select(identify_language(F.lit("word"), None).alias("p")).first()["p"][0] == "und"
 
 
+def test_texts_in_no_known_language_are_dropped(spark):
+    rng = random.Random(11)
+    docs = [(i, prose(rng, lang), lang) for i in range(200) for lang in ("aa", "bb")]
+    key = "k3y" + "".join(rng.choices("0123456789abcdef", k=60))  # a made-up credential
+    docs += [(900, prose(rng, "aa", 3), None), (901, prose(rng, "aa") + prose(rng, "bb"), None),
+             (902, f"{prose(rng, 'bb', 5)} {key}", None)]
+    docs += [(950, prose(rng, "cc", 300), None), (951, prose(rng, "cc", 10), None),
+             (952, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=2000)), None)]
+    rows = spark.createDataFrame(docs, "doc_id int, text string, lang string")
+    kept = [r["doc_id"] for r in keep_known_languages(spark, rows, "").collect()]
+    assert sorted(kept) == sorted(i for i, _, _ in docs if i < 950)
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(7)
     rows, labels = [], []

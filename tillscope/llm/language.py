@@ -6,12 +6,17 @@ followed it is coded with the context's escape probability and then from the
 context one byte shorter. The statistics are frozen after training, so the
 exact code length of a text is a sum of table entries, and the language that
 codes a text in the fewest bits wins.
+
+Some language always wins, also for a text in none of them. Most parts of such
+a text need far more bits per byte than the winner's own texts do, which a
+model that knows their usual range recognises.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -24,6 +29,11 @@ ORDER = 3
 # bounds a tree to 1 / MIN_SHARE of them whatever the size of the corpus.
 MIN_SHARE = 2e-6
 UNKNOWN = "und"
+# Texts are compared with their language's usual bits per byte in parts of this
+# many bytes, so that a quotation or a long number does not decide alone.
+PART = 64
+# Numbers, keys and addresses, which belong to no language.
+_CODE = re.compile(rb"[!-~]*[0-9][!-~]*")
 _CHUNK = 1 << 19
 _SPACE = 32
 _GAP = bytes([_SPACE] * ORDER)
@@ -61,13 +71,16 @@ class LanguageModel:
     """Code lengths in bits: ``bits[row of the context, symbol, language]``.
 
     ``symbols`` maps a byte to its symbol and ``rows`` the packed symbols of a
-    context to the row of the longest context known.
+    context to the row of the longest context known. ``usual[language]`` holds the
+    median bits per byte of parts of new texts, and how far above it the 95th
+    percentile lies.
     """
 
     languages: list[str]
     symbols: np.ndarray
     rows: np.ndarray
     bits: np.ndarray
+    usual: np.ndarray | None = None
 
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
         """Bits that each language needs for each lower-cased UTF-8 text."""
@@ -94,6 +107,29 @@ class LanguageModel:
             total[docs] += np.add.reduceat(padded, cuts, axis=0, dtype=np.float64)[::2]
         return total
 
+    def _excess(self, bits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        best = bits.argmin(axis=1)
+        middle, spread = self.usual[best].T
+        return (bits.min(axis=1) / np.maximum(lengths, 1) - middle) / spread
+
+    def explained(self, texts: list[bytes], bits: np.ndarray) -> np.ndarray:
+        """Whether each text, given its code lengths, is in languages of the model.
+
+        Its parts may be in different ones. The fewer parts there are, the
+        farther they may lie from what is usual.
+        """
+        known = np.ones(len(texts), dtype=bool)
+        if self.usual is None:
+            return known
+        lengths = np.array([len(t) for t in texts])
+        limits = 1.5 + 1.5 / np.sqrt(np.maximum(lengths / PART, 0.25))
+        for i in np.flatnonzero(self._excess(bits, lengths) > limits):
+            text = _CODE.sub(b"", texts[i]).strip() or texts[i]
+            parts = [text[at:at + PART] for at in range(0, max(len(text) - PART // 2, 1), PART)]
+            excess = self._excess(self.code_lengths(parts), np.array([len(p) for p in parts]))
+            known[i] = np.median(excess) <= limits[i]
+        return known
+
 
 def _build_model(grams: pd.DataFrame) -> LanguageModel:
     languages = sorted(grams["lang"].unique())
@@ -150,12 +186,46 @@ def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str
     return _build_model(grams) if len(grams) else None
 
 
+def learn_usual_lengths(model: LanguageModel | None, docs: DataFrame, text_col: str = "text",
+                        lang_col: str = "lang") -> LanguageModel | None:
+    """``model`` with the usual bits per byte of its languages, from the labelled rows of ``docs``.
+
+    The middle of every text of one half is measured by context trees of the
+    other half, as a text that was learned needs fewer bits than a new one. A
+    language without texts in either half explains everything.
+    """
+    half = F.pmod(F.xxhash64(text_col), F.lit(2))
+    other = train_language_model(docs.where(half == 0), text_col, lang_col)
+    if model is None or other is None:
+        return model
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            bits = other.code_lengths(list(batch["part"]))
+            own = np.searchsorted(other.languages, batch["lang"])
+            yield pd.DataFrame({"lang": batch["lang"], "rate": bits[np.arange(len(own)), own] / PART})
+
+    text, lang = _plain(F.col(text_col)), F.col(lang_col).cast("string")
+    start = F.floor((F.octet_length(text) - PART) / 2).cast("int") + 1
+    parts = (docs.where((half == 1) & lang.isin(other.languages) & _has_letter(F.col(text_col)))
+             .where(F.octet_length(text) >= PART)
+             .select(lang.alias("lang"), F.substring(text, start, F.lit(PART)).alias("part")))
+    rates = parts.mapInPandas(measure, "lang string, rate double").groupBy("lang").agg(
+        F.percentile_approx("rate", [0.5, 0.95]).alias("q"))
+    usual = np.tile([0.0, np.inf], (len(model.languages), 1))
+    for row in rates.where(F.col("q")[1] > F.col("q")[0]).collect():
+        middle, high = row["q"]
+        usual[model.languages.index(row["lang"])] = middle, high - middle
+    return replace(model, usual=usual)
+
+
 def identify_language(text: Column, model: LanguageModel | None) -> Column:
     """struct(lang, score) of a text column.
 
     ``score`` is the probability of the language given the text when all
     languages are equally likely beforehand. Null texts and texts without a
-    letter are ``und`` with score 0, as is everything without a model.
+    letter are ``und`` with score 0, as are texts that no language of the model
+    explains and everything without a model.
     """
     nothing = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     if model is None:
@@ -165,9 +235,12 @@ def identify_language(text: Column, model: LanguageModel | None) -> Column:
     def best(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         names = np.array(model.languages, dtype=object)
         for texts in batches:
-            bits = model.code_lengths([t or b"" for t in texts])
+            texts = [t or b"" for t in texts]
+            bits = model.code_lengths(texts)
             shortest = bits.min(axis=1, keepdims=True)
             share = np.exp2(shortest - bits).sum(axis=1)
-            yield pd.DataFrame({"lang": names[bits.argmin(axis=1)], "score": 1.0 / share})
+            known = model.explained(texts, bits)
+            yield pd.DataFrame({"lang": np.where(known, names[bits.argmin(axis=1)], UNKNOWN),
+                                "score": np.where(known, 1.0 / share, 0.0)})
 
     return F.when(_has_letter(text), best(_plain(text))).otherwise(nothing)
