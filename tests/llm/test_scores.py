@@ -82,6 +82,20 @@ def test_toxicity_of_held_out_texts(spark):
     assert scored[500] == scored[501] == 0
 
 
+def test_harmless_phrases_are_learned_from_clean_rows(spark):
+    rng = random.Random(12)
+    phrase = f"kami {INSULT} tulo"  # made up, as are the rows
+    rows = [(i, f"{prose(rng, 'aa')} {INSULT if i % 4 == 0 else ''} {prose(rng, 'aa')}", int(i % 4 == 0))
+            for i in range(200)]
+    rows += [(i, f"{prose(rng, 'aa')} {phrase} {prose(rng, 'aa')}", 0) for i in range(200, 205)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    model = train_toxicity_model(docs, docs.select("doc_id", "toxic"))
+    new = spark.createDataFrame([(f"{phrase} {prose(rng, 'aa')} {phrase}",),
+                                 (f"{INSULT} {prose(rng, 'aa')} {INSULT}",)], "text string")
+    harmless, toxic = (r[0] for r in new.select(toxicity_score(F.col("text"), model)).collect())
+    assert harmless == 0 and toxic >= 0.7
+
+
 def test_folding_and_exception_phrases():
     assert fold_text("Gr0bn1k! Lіst") == " grobnik iist "  # the first i of the list is Cyrillic
     model = ToxicityModel({"grobnik": 8.0}, frozenset(["no grobnik here"]), 0.02)

@@ -49,6 +49,9 @@ _INNER_SIGNS = re.compile(r"(?<=[^\W\d_])[@$]+(?=[^\W\d_])")
 
 _SHORTEST, _LONGEST = 4, 12
 _LEAST_ROWS = 3
+# Words of a learned exception phrase, and how often clean rows have to hold it.
+_PHRASE_WORDS = 3
+_LEAST_PHRASES = 3
 
 
 def fold_text(text: str) -> str:
@@ -160,6 +163,33 @@ def _choose_stems(toxic: dict[str, int], clean: dict[str, int], n_toxic: int,
     return chosen
 
 
+def _phrases(text: str, lexicon: dict[str, float]) -> Iterator[str]:
+    """Every run of _PHRASE_WORDS words of a text that holds a match of the lexicon."""
+    words = fold_text(text).split()
+    known = {w for w in set(words)
+             if any(w[:n] in lexicon for n in range(_SHORTEST, min(len(w), _LONGEST) + 1))}
+    if known:
+        for i in range(len(words) - _PHRASE_WORDS + 1):
+            run = words[i:i + _PHRASE_WORDS]
+            if not known.isdisjoint(run):
+                yield " ".join(run)
+
+
+def _learn_exceptions(rows: DataFrame, lexicon: dict[str, float]) -> frozenset[str]:
+    """Phrases around matches that recur in clean rows and are in no toxic one."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = Counter((phrase, y) for y, text in zip(batch["y"], batch["text"], strict=True)
+                            for phrase in _phrases(text, lexicon))
+            yield pd.DataFrame([(p, y, n) for (p, y), n in found.items()],
+                               columns=["phrase", "y", "n"])
+
+    counts = rows.select("y", "text").mapInPandas(count, "phrase string, y int, n long")
+    return frozenset(r["phrase"] for r in counts.groupBy("phrase").agg(
+        F.max("y").alias("toxic"), F.sum("n").alias("n"))
+        .where((F.col("toxic") == 0) & (F.col("n") >= _LEAST_PHRASES)).collect())
+
+
 def _choose_cut(rows: list[tuple[int, float]]) -> float:
     """The density between toxic and clean rows that errs least on ``rows``."""
     ranked = sorted((d, y) for y, d in rows)
@@ -177,8 +207,9 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_
                          text_col: str = "text", label_col: str = "toxic",
                          exceptions: frozenset[str] = frozenset(),
                          max_rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Learn the lexicon from ``labels`` (id, 0 or 1) of ``docs``.
+    """Learn the lexicon and exceptions from ``labels`` (id, 0 or 1) of ``docs``.
 
+    ``exceptions`` are phrases known to be harmless besides those learned.
     Uses at most ``max_rows`` labelled rows, chosen by a hash of the id. Near
     copies count once, or the rare words they share would look telling.
     Labels that are null and labelled texts that are null are ignored. Without
@@ -205,7 +236,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_
     lexicon = _choose_stems(dict(zip(both["stem"], both["n"], strict=True)),
                             dict(zip(both["stem"], both["clean"].fillna(0), strict=True)),
                             sizes[1], sizes.get(0, 0))
-    model = ToxicityModel(lexicon, frozenset(fold_text(e).strip() for e in exceptions))
+    given = frozenset(fold_text(e).strip() for e in exceptions)
+    model = ToxicityModel(lexicon, given | _learn_exceptions(rows, lexicon))
     densities = rows.select("y", _density(F.col("text"), model).alias("d")).collect()
     return ToxicityModel(lexicon, model.exceptions,
                          _choose_cut([(r["y"], r["d"]) for r in densities]))
