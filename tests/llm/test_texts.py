@@ -157,6 +157,7 @@ def test_hexadecimal_fingerprints_are_equal_for_equal_texts(spark):
 
 def test_words_looked_up_in_parts_encode_like_the_whole_text():
     encoder = token_files.WordEncoder(WORDS)
-    texts = ["It's A.B, c'S, don'T; x,, ..., \"Hi!\" (Ab.) A: ? 1,2. 'S, :)", "É, café, İ, ΑΣ, ẋ!", ""]
+    texts = ["It's A.B, c'S, don'T; x,, ..., \"Hi!\" (Ab.) A: ? 1,2. 'S, :)", "É, café, İ, ΑΣ, ẋ!", "",
+             "<|ENDOFTEXT|> a<|EndOfText|>, <|StartOfText|>. <|endoftext|> X<|startoftext|>Y,"]
     want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
     assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in encoder.encode(texts)] == want

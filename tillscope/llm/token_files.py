@@ -118,11 +118,13 @@ class WordEncoder:
 
     Such a tokenizer gives every word the same ids wherever it stands, so
     repeated words are looked up. Where it also ignores the case of A-Z and cuts
-    before a closing mark, "Word," is looked up as "word" and ",".
+    before a closing mark, "Word," is looked up as "word" and ",". Added tokens
+    are matched as spelled, so words that hold one in any case stay as they are.
     """
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.added = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         sample = "Ab, c1's\n d"
@@ -141,8 +143,12 @@ class WordEncoder:
         """Words whose ids, one after another, are those of ``word``."""
         if not self.cuts_marks:
             return (word,)
+        lower = word.lower()
+        for token in self.added:
+            if token in lower:
+                return (word,)
         if word.isascii():
-            word = word.lower()
+            word = lower
         before = word[-2:-1]
         if word[-1:] in _MARKS and before.isascii() and before.isalnum():
             return word[:-1], word[-1]
