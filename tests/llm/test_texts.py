@@ -31,6 +31,12 @@ LONG = "A sentence of the article that is long enough to count as text, with com
      " ".join(["Head", LONG.strip(), LONG.strip()])),
     ("<article><p>a</p><form><p>b</p></form><aside>c</aside><p>d &lt;e&gt;</p></article>",
      "a d <e>"),
+    (f'<div class="content has-sidebar"><article><p>{LONG}</p></article></div>', LONG.strip()),
+    (f'<div id="page" class="sidebar"><article><p>{LONG}</p></article></div>'
+     '<div class="related"><article>Teaser</article></div>', LONG.strip()),
+    (f'<form><div><p>{LONG}</p><p>{LONG}</p></div></form><div class="ad">Buy</div>',
+     " ".join([LONG.strip()] * 2)),
+    (f'<article><p>{LONG}</p></article><div class="comments"><p>{LONG * 5}</p></div>', LONG.strip()),
 ])
 def test_main_text(page, text):
     assert main_text(page) == text

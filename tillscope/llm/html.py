@@ -5,6 +5,9 @@ links. Article text is dense and menus are not. The node whose children's
 densities have the largest sum holds the article; the smallest density on the
 path from it up to the body is the threshold below which other parts of the
 page are left out.
+
+Menus, forms, comments and the like are left out beforehand where their element
+or class says so, unless the page's article is inside them.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ import html
 import math
 import re
 from collections.abc import Iterator
+from itertools import accumulate
+from operator import sub
 
 import pandas as pd
 from pyspark.sql import Column
@@ -21,15 +26,14 @@ from pyspark.sql import functions as F
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)"
                     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_WORD = re.compile(r"[a-z0-9]+")
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _RAW = frozenset("script style textarea title noscript template iframe svg math".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp "
                     "small span strong sub sup time tt u var".split())
-# Elements that never hold article text.
+# Elements that hold no article text, unless they are around the whole article.
 _ASIDE = frozenset("nav footer aside form button select dialog menu head".split()) | _RAW
-# Words in a class, id or role that mark such parts.
+# Classes, ids and roles that mark such parts.
 _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent "
     "cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice "
@@ -49,7 +53,9 @@ class _Page:
         self.parent, self.tag, self.end = [-1], ["html"], [0]
         self.chars, self.tags = [0], [0]
         self.link_chars, self.link_tags = [0], [0]
-        self.blocks: list[tuple[int, str]] = []  # (node, text) in page order
+        self.asides: list[int] = []  # nodes that look like no part of an article
+        # (node, its text as pieces with the node of each) in page order
+        self.blocks: list[tuple[int, list[tuple[int, str]]]] = []
 
     def open(self, parent: int, tag: str, linked: bool) -> int:
         self.parent.append(parent)
@@ -68,20 +74,19 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     if not attributes or tag in ("html", "body") or tag in _ARTICLE:
         return False
     names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).lower()
-    return not _ASIDE_NAMES.isdisjoint(_WORD.findall(names))
+    return not _ASIDE_NAMES.isdisjoint(names.split())
 
 
 def _parse(source: str) -> _Page:
     page = _Page()
     stack = [_ROOT]
-    text: list[str] = []
+    text: list[tuple[int, str]] = []
     links = articles = at = 0
 
     def flush() -> None:
-        block = " ".join("".join(text).split())
-        text.clear()
-        if block:
-            page.blocks.append((block_node, block))
+        if text:
+            page.blocks.append((block_node, text.copy()))
+            text.clear()
 
     def close(depth: int) -> None:
         nonlocal links, articles
@@ -92,13 +97,12 @@ def _parse(source: str) -> _Page:
             page.end[node] = len(page.tag)
 
     block_node = _ROOT
-    skipped: list[str] = []  # open elements inside a part that is left out
     while True:
         token = _TOKEN.search(source, at)
         piece = source[at:token.start() if token else len(source)]
-        if piece and not skipped:
+        if piece:
             piece = html.unescape(piece)
-            text.append(piece)
+            text.append((stack[-1], piece))
             size = len(piece) - piece.count(" ")
             page.chars[stack[-1]] += size
             page.link_chars[stack[-1]] += size if links else 0
@@ -108,20 +112,10 @@ def _parse(source: str) -> _Page:
         if not token[2]:
             continue
         closing, tag = bool(token[1]), token[2].lower()
-        if skipped:
-            if closing and tag in skipped:
-                while skipped.pop() != tag:
-                    pass
-            elif closing and tag in (page.tag[n] for n in stack[1:]) and tag not in _INLINE:
-                skipped.clear()  # the part was never closed; its parent is
-            elif not closing and tag not in _VOID and not token[3].endswith("/"):
-                skipped.append(tag)
-            if skipped or tag not in (page.tag[n] for n in stack[1:]) or not closing:
-                continue
         if tag not in _INLINE and tag != "br":
             flush()
         if tag == "br":
-            text.append(" ")
+            text.append((stack[-1], " "))
         if closing:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if page.tag[stack[i]] == tag), 0)
             if depth:
@@ -131,9 +125,6 @@ def _parse(source: str) -> _Page:
         elif tag in _RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(source, at)
             at = end.end() if end else len(source)
-        elif _is_aside(tag, token[3], articles > 0):
-            if not token[3].endswith("/"):
-                skipped.append(tag)
         else:
             if tag in _ENDED_BY or tag not in _INLINE:
                 ends = _ENDED_BY.get(tag, ("p",))
@@ -144,21 +135,52 @@ def _parse(source: str) -> _Page:
                         break
                     if name not in _INLINE:
                         break
+            aside = _is_aside(tag, token[3], articles > 0)
             links += tag == "a"
             articles += tag in _ARTICLE
             stack.append(page.open(stack[-1], tag, links > 0))
+            if aside:
+                page.asides.append(stack[-1])
         block_node = stack[-1]
     flush()
     close(0)
     return page
 
 
-def _densities(page: _Page) -> list[float]:
+def _left_out(page: _Page) -> list[bool]:
+    """Which nodes are in a part that looks like no article and does not hold the page's own.
+
+    That is the longest article and the longest main element or, on a page
+    without article elements, whatever holds most of the text outside links.
+    """
+    left_out = [False] * len(page.tag)
+    if not page.asides:
+        return left_out
+    before = [0, *accumulate(map(sub, page.chars, page.link_chars))]
+
+    def size(node: int) -> int:
+        return before[page.end[node]] - before[node]
+
+    held = [max(nodes, key=size) for name in _ARTICLE
+            if (nodes := [n for n, tag in enumerate(page.tag) if tag == name])]
+    has_article = "article" in page.tag
+    for node in page.asides:
+        end = page.end[node]
+        if not (left_out[node] or any(node < n < end for n in held)
+                or not has_article and 2 * size(node) > before[-1]):
+            left_out[node:end] = [True] * (end - node)
+    return left_out
+
+
+def _densities(page: _Page, left_out: list[bool]) -> list[float]:
     """Composite text density of every node; turns the page's counts into subtree sums."""
     counts = (page.chars, page.tags, page.link_chars, page.link_tags)
     for node in range(len(page.tag) - 1, 0, -1):
         for count in counts:
-            count[page.parent[node]] += count[node]
+            if left_out[node]:
+                count[node] = 0
+            else:
+                count[page.parent[node]] += count[node]
     body_share = page.link_chars[_ROOT] / max(page.chars[_ROOT], 1)
     found = []
     for chars, tags, link_chars, link_tags in zip(*counts, strict=True):
@@ -182,9 +204,17 @@ def main_text(source: str | None) -> str:
     if not source:
         return ""
     page = _parse(source)
-    if not page.blocks:
+    left_out = _left_out(page)
+    blocks = []
+    for node, pieces in page.blocks:
+        text = " ".join("".join([t for n, t in pieces if not left_out[n]]).split())
+        while left_out[node]:
+            node = page.parent[node]
+        if text:
+            blocks.append((node, text))
+    if not blocks:
         return ""
-    density = _densities(page)
+    density = _densities(page, left_out)
     sums = [0.0] * len(density)
     for node in range(1, len(density)):
         sums[page.parent[node]] += density[node]
@@ -213,7 +243,7 @@ def main_text(source: str | None) -> str:
         kept[chosen:page.end[chosen]] = [True] * (page.end[chosen] - chosen)
         pending += [n for n in range(node + 1, page.end[node])
                     if page.parent[n] == node and not kept[n]]
-    return " ".join(text for node, text in page.blocks if kept[node])
+    return " ".join(text for node, text in blocks if kept[node])
 
 
 def extract_main_text(source: Column) -> Column:
