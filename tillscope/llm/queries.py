@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.llm import fingerprints, simhash, token_files
+from tillscope.llm.filter_audit import audit_texts
 from tillscope.llm.html import extract_main_text
 from tillscope.llm.language import identify_language, train_language_model
 from tillscope.llm.mixing import sample_mix, topic, word_count
 from tillscope.llm.pieces import encode_pieces
+from tillscope.llm.top_products import top_products
 from tillscope.llm.toxicity import TOXIC_SCORE, toxicity_score, train_toxicity_model
 from tillscope.llm.urls import judge_urls
+from tillscope.llm.vector_codes import compress_vectors
 from tillscope.llm.vectors import near_duplicate_vectors
 from tillscope.session import fresh_dir, saved
 
@@ -154,3 +157,22 @@ def encoded(docs: DataFrame) -> DataFrame:
         F.sha2("p.decoded", 256).alias("decoded_sha256"),
         F.coalesce(F.try_element_at("p.ends", F.lit(-1)), F.lit(0)).alias("n_bytes"))
 
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner product for every 50th one."""
+    return top_products(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def audited_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source in every order of running them."""
+    return audit_texts(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of every embedding, with the error of all that share its label."""
+    coded = compress_vectors(table(spark, data_dir, "embeddings"))
+    rows = saved(coded.rows, "codes")
+    errors = rows.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return (rows.join(errors, F.col("label").eqNullSafe(F.col("_label")))
+            .select(F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error",
+                    "label_error", F.lit(coded.digest()).alias("codebooks_sha256")))
