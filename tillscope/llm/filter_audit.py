@@ -133,10 +133,11 @@ def audit_filters(lists: DataFrame, filters: Sequence[str], marks: Sequence[str]
              .agg(*[F.sum(c).alias(c) for c in counts]))
 
     one_filter = Window.partitionBy("part", "filter")
-    others = F.lit(2 ** count - 1) - F.shiftleft(F.lit(1), F.col("filter"))
+    preceding = F.bit_count("before")
     sizes = sizes.withColumns({
-        "fails": F.max(F.when(F.col("before") == 0, F.col("removed"))).over(one_filter),
-        "unique_fails": F.max(F.when(F.col("before") == others, F.col("removed"))).over(one_filter),
+        "fails": F.max(F.when(preceding == 0, F.col("removed"))).over(one_filter),
+        "unique_fails": F.max(F.when(preceding == count - 1, F.col("removed")))
+        .over(one_filter),
         "shapley": F.sum(F.col("removed") * _orders_with(count)).over(one_filter)})
 
     steps = [("".join(filters[i] for i in order), step + 1, i, sum(1 << j for j in order[:step]))
