@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.llm.tables import range_bucket
 from tillscope.session import saved
 
 # Documents whose ids one range of lists covers, about.
@@ -34,21 +35,6 @@ def has_earlier_copy(rows: DataFrame, digest: str = "digest") -> DataFrame:
             .withColumn("copy", F.col("_first").isNull()).drop("_first"))
 
 
-def _id_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows in ascending id order, in ranges that never divide one id."""
-    held: list[pd.DataFrame] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= RANGE_ROWS:
-            rows = pd.concat(held, ignore_index=True)
-            last = rows["id"] == rows["id"].iloc[-1]
-            if not last.all():
-                yield rows[~last]
-            held = [rows[last]]
-    if held:
-        yield pd.concat(held, ignore_index=True)
-
-
 def failing_ids(rows: DataFrame, tests: Sequence[str]) -> DataFrame:
     """(part, n_docs, lists): for each part and range of ids, one sorted id list per test.
 
@@ -56,19 +42,12 @@ def failing_ids(rows: DataFrame, tests: Sequence[str]) -> DataFrame:
     counts as false. An id that repeats within a part counts once and is listed
     if any of its rows is. Rows without an id cannot be listed and are left out.
     """
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in _id_ranges(batches):
-            for part, docs in chunk.groupby("part"):
-                ids = docs["id"].to_numpy()
-                lists = [np.unique(ids[docs[t].to_numpy(dtype=bool)]) for t in tests]
-                yield pd.DataFrame({"part": [part], "n_docs": [len(np.unique(ids))],
-                                    "lists": [lists]})
-
-    plain = rows.where("id is not null").select(
-        F.col("id").cast("long"), F.coalesce("part", F.lit("")).alias("part"),
-        *[F.coalesce(t, F.lit(False)).alias(t) for t in tests])
-    return (plain.repartitionByRange("id").sortWithinPartitions("id")
-            .mapInPandas(build, "part string, n_docs long, lists array<array<long>>"))
+    rows = rows.where("id is not null")
+    ranges = range_bucket(rows, "id", rows.count() // RANGE_ROWS + 2)
+    lists = [F.array_sort(F.collect_set(F.when(F.col(t), F.col("id")))) for t in tests]
+    return (rows.groupBy(F.coalesce("part", F.lit("")).alias("part"), ranges.alias("range"))
+            .agg(F.size(F.collect_set("id")).alias("n_docs"), F.array(*lists).alias("lists"))
+            .drop("range"))
 
 
 def _within(ids: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -181,5 +160,6 @@ def audit_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     marks = labels.groupBy(F.col(id_col).alias("id")).agg(
         F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     rows = has_earlier_copy(tests).withColumnRenamed("copy", "E").join(marks, "id", "left")
+    rows = saved(rows.drop("digest"), "failures")
     lists = saved(failing_ids(rows, [*"ABCDE", "good", "toxic"]), "failing-ids")
     return audit_filters(lists, "ABCDE", ("good", "toxic"))
