@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillscope.functions.labels import UNKNOWN_CATEGORY
 from tillscope.functions.time import parse_timestamp_text
 from tillscope.operators import cleaning
-from tillscope.plans import advice, modelling, pipeline, prepare, profiling, reports, sketches
+from tillscope.plans import (advice, categories, customers, markets, modelling, pipeline, prepare,
+                             profiling, reports, sketches)
 from tillscope.plans import merchants as upkeep
-from tillscope.session import checkpointed, fresh_dir
+from tillscope.session import checkpointed, fresh_dir, saved
 from tillscope.sources import versioned
 from tillscope.sources.sinks import write_report_csv, write_table
-from tillscope.streaming import deliveries, streams
+from tillscope.streaming import deliveries, redeliveries, streams
 from tillscope.sources.tables import (
     read_data_dictionary,
     read_merchant_updates,
@@ -231,6 +232,26 @@ def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def installment_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.installment_receivables(sales(spark, data_dir))
+
+
+def category_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.category_basket_rules(sales(spark, data_dir))
+
+
+def card_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.card_cohort_retention(sales(spark, data_dir))
+
+
+def market_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return markets.market_gaps(sales(spark, data_dir))
+
+
+def repair_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return categories.repair_categories(sales(spark, data_dir), merchants(spark, data_dir))
+
+
 # -- generic cleaning operators over the clean sales ---------------------------
 
 def fill_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -381,6 +402,14 @@ def load_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.read_sale_table(spark, table)
 
 
+def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the sales that redeliveries dropped and added; return what each one changed."""
+    compared = saved(redeliveries.compare_redeliveries(raw_new_transactions(spark, data_dir)),
+                     "compared-sales")
+    write_table(redeliveries.changed_sales(compared), fresh_dir(spark, "redelivery-changes"))
+    return redeliveries.redelivery_audit(compared)
+
+
 def _streamed(spark: SparkSession, data_dir: str, job) -> DataFrame:
     """Run a stream over the deliveries, one file a batch, into a new output.
 

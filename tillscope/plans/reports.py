@@ -231,6 +231,28 @@ def installment_mix(sales: DataFrame) -> DataFrame:
                            share.cast("double").alias("share_of_sales"))
 
 
+def installment_receivables(sales: DataFrame, unpaid_share: float = DEFAULT_UNPAID_SHARE,
+                            default_rate: float = DEFAULT_RATE) -> DataFrame:
+    """Money that instalment sales bring in, by the month in which it is due.
+
+    A sale in n instalments pays n equal parts, the first in its own month.
+    ``default_rate`` of the buyers stop when ``unpaid_share`` of the price is
+    open, so later parts are expected to bring less. Sales are added up per month
+    and instalment count before they are spread, so their number does not
+    matter. Parts of undated sales form one row with a null month.
+    """
+    terms = (sales.where((F.col("installments") > 1) & F.col(AMOUNT).isNotNull())
+             .groupBy(month_start("purchase_date").alias("month"), F.col("installments").alias("n"))
+             .agg(F.sum(AMOUNT).cast("double").alias("amount"), F.count("*").alias("num_sales")))
+    parts = terms.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("n"))))
+    paid = F.col("n") * (1 - unpaid_share)
+    unpaid = F.least(F.greatest(F.col("k") - paid, F.lit(0.0)), F.lit(1.0))
+    part = F.col("amount") / F.col("n")
+    return (parts.groupBy(F.add_months("month", F.col("k") - 1).alias("due_month"))
+            .agg(F.sum("num_sales").alias("num_parts"), F.sum(part).alias("due_amount"),
+                 F.sum(part * (1 - default_rate * unpaid)).alias("expected_amount")))
+
+
 def amount_band(amount: Column, edges: Sequence[float] = AMOUNT_BAND_EDGES) -> Column:
     """Band label of an amount: 'negative', '0-10', ..., '1000+', 'missing'."""
     edges = list(edges)
