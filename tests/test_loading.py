@@ -32,7 +32,7 @@ def table_rows(spark, table):
 
 def fresh_table(spark, path):
     history = prepare.clean_transactions(raw_sales(spark, EXAMPLE_SALES))
-    deliveries.start_sale_table(spark, path, history)
+    prepare.start_sale_table(spark, path, history)
     return path
 
 

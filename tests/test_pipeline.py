@@ -28,11 +28,10 @@ def test_run_writes_every_output_and_reruns_the_same(spark, raw_files, tmp_path)
         "installment_profit", "advice_report"]
     assert first["prepare_merchants"] == 4 and first["prepare_transactions"] == 8
     assert first["top_merchants"] == 4 and first["installment_profit"] == 1
-    reports = sorted(os.listdir(os.path.join(out, "reports")))
-    assert "advice_document" in reports and "top_times" in reports
-    document = open([os.path.join(out, "reports", "advice_document", f)
-                     for f in os.listdir(os.path.join(out, "reports", "advice_document"))
-                     if f.endswith(".txt")][0]).read()
+    with open(os.path.join(out, "reports", "top_cities.csv")) as f:
+        assert f.read() == "city_id,total_sales,num_sales\n2,360.00,4\n10,130.00,4\n"
+    with open(os.path.join(out, "reports", "advice.md")) as f:
+        document = f.read()
     assert document.startswith("# Advice for a new merchant")
     assert "Accepting installments is profitable" in document
     second = {r.output: r.rows for r in run_all_reports(spark, *raw_files, out).collect()}

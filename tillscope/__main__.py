@@ -1,10 +1,11 @@
 """Command line: run the full pipeline or one job.
 
     python -m tillscope run-all RAW_DIR OUT_DIR
-    python -m tillscope job NAME RAW_DIR [--out PATH] [--show N]
+    python -m tillscope job NAME RAW_DIR [--home DIR] [--out PATH] [--show N]
 
-``RAW_DIR`` holds one Parquet file per raw table. ``job`` writes the job's
-result as Parquet to ``--out`` when given, else shows its first rows.
+``RAW_DIR`` holds one Parquet file per raw table. ``--home`` is the folder whose
+clean tables, reports and streams the job reads, replaces or resumes. ``job``
+writes the job's result as Parquet to ``--out`` when given, else shows its first rows.
 """
 
 from __future__ import annotations
@@ -12,9 +13,7 @@ from __future__ import annotations
 import argparse
 
 from tillscope import jobs
-from tillscope.plans.pipeline import run_all_reports
 from tillscope.session import build_session
-from tillscope.sources.tables import table_path
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -26,17 +25,17 @@ def main(argv: list[str] | None = None) -> None:
     job = sub.add_parser("job", help="one job by name")
     job.add_argument("name")
     job.add_argument("raw_dir")
+    job.add_argument("--home")
     job.add_argument("--out")
     job.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
 
     spark = build_session()
     if args.command == "run-all":
-        run_all_reports(spark, table_path(args.raw_dir, "merchants"),
-                        table_path(args.raw_dir, "historical_transactions"), args.out_dir,
-                        dictionary=jobs.data_dictionary(spark, args.raw_dir)).show()
+        jobs.run_all_reports(spark, args.raw_dir, args.out_dir).show()
         return
-    result = getattr(jobs, args.name)(spark, args.raw_dir)
+    home = {"home": args.home} if args.home else {}
+    result = getattr(jobs, args.name)(spark, args.raw_dir, **home)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -5,12 +5,15 @@ table (``merchants.parquet``, ``historical_transactions.parquet``,
 ``new_transactions.parquet``, ``merchant_updates.parquet``,
 ``data_dictionary.parquet``). Reports start from the raw tables and clean
 them lazily, so Catalyst prunes every scan to the columns a report needs.
-Jobs that must leave files behind write them below the session's shared work
-folder (:func:`tillscope.session.fresh_dir`) and return what they wrote.
+Jobs that leave files behind take a ``home`` folder as well: clean tables,
+reports and streams have fixed places there, which the next run replaces, merges
+into or resumes, and reports read the clean tables that ``home`` holds. Without
+one they write to a new folder below the session's shared work folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +24,7 @@ from tillscope.operators import cleaning
 from tillscope.plans import (advice, categories, customers, markets, modelling, pipeline, prepare,
                              profiling, reports, sketches)
 from tillscope.plans import merchants as upkeep
-from tillscope.session import checkpointed, fresh_dir, saved
+from tillscope.session import checkpointed, fresh_dir, output_path, saved
 from tillscope.sources import versioned
 from tillscope.sources.sinks import write_report_csv, write_table
 from tillscope.streaming import deliveries, redeliveries, streams
@@ -55,86 +58,92 @@ def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_data_dictionary(spark, table_path(data_dir, "data_dictionary"))
 
 
-def sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean sales, computed lazily from the raw sale table."""
+def sales(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """The clean sales that ``home`` holds, else computed lazily from the raw sale table."""
+    if home and versioned.current_version(spark, f"{home}/{pipeline.CLEAN_SALES}") is not None:
+        return deliveries.read_sale_table(spark, f"{home}/{pipeline.CLEAN_SALES}")
     return prepare.clean_transactions(raw_transactions(spark, data_dir))
 
 
-def merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean merchants, computed lazily from the raw merchant table."""
+def merchants(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """The clean merchants that ``home`` holds, else computed lazily from the raw table."""
+    if home and versioned.current_version(spark, f"{home}/{pipeline.CLEAN_MERCHANTS}") is not None:
+        return versioned.read_current(spark, f"{home}/{pipeline.CLEAN_MERCHANTS}")
     return prepare.clean_merchants(raw_merchants(spark, data_dir))
 
 
 # -- cleaning -----------------------------------------------------------------
 
-def prepare_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_merchants(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     return prepare.prepare_merchants(spark, table_path(data_dir, "merchants"),
-                                     fresh_dir(spark, "clean-merchants"))
+                                     output_path(spark, home, pipeline.CLEAN_MERCHANTS))
 
 
-def prepare_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_transactions(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     return prepare.prepare_transactions(spark, table_path(data_dir, "historical_transactions"),
-                                        fresh_dir(spark, "clean-transactions"))
+                                        output_path(spark, home, pipeline.CLEAN_SALES))
 
 
 # -- reports ------------------------------------------------------------------
 
-def _written_report(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
+def _written_report(spark: SparkSession, name: str, report: DataFrame,
+                    home: str | None) -> DataFrame:
     """Materialise a report once, write it as one CSV file with a header row
-    below the work folder, and return the materialised rows (in order)."""
+    and return the materialised rows (in order)."""
     rows = checkpointed(report)
-    write_report_csv(rows, fresh_dir(spark, f"report-{name}"))
+    write_report_csv(rows, output_path(spark, home, f"{pipeline.REPORTS}/{name}.csv"))
     return rows
 
 
-def top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _written_report(
-        spark, "top_merchants",
-        reports.top_merchants(sales(spark, data_dir), merchants(spark, data_dir)))
+def _sale_report(spark: SparkSession, data_dir: str, home: str | None,
+                 report: Callable[..., DataFrame]) -> DataFrame:
+    return _written_report(spark, report.__name__, report(sales(spark, data_dir, home)), home)
 
 
-def avg_sale_by_merchant_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _written_report(
-        spark, "avg_sale_by_merchant_state",
-        reports.avg_sale_by_merchant_state(sales(spark, data_dir), merchants(spark, data_dir)))
+def _merchant_report(spark: SparkSession, data_dir: str, home: str | None,
+                     report: Callable[..., DataFrame]) -> DataFrame:
+    rows = report(sales(spark, data_dir, home), merchants(spark, data_dir, home))
+    return _written_report(spark, report.__name__, rows, home)
 
 
-def top_times_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _written_report(
-        spark, "top_times_by_category",
-        reports.top_times_by_category(sales(spark, data_dir)))
+def top_merchants(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    return _merchant_report(spark, data_dir, home, reports.top_merchants)
 
 
-def popular_merchant_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _written_report(
-        spark, "popular_merchant_by_city",
-        reports.popular_merchant_by_city(sales(spark, data_dir), merchants(spark, data_dir)))
+def avg_sale_by_merchant_state(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    return _merchant_report(spark, data_dir, home, reports.avg_sale_by_merchant_state)
 
 
-def city_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _written_report(
-        spark, "city_category_counts",
-        reports.city_category_counts(sales(spark, data_dir)))
+def top_times_by_category(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    return _sale_report(spark, data_dir, home, reports.top_times_by_category)
 
 
-def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _written_report(spark, "top_cities", reports.top_cities(sales(spark, data_dir)))
+def popular_merchant_by_city(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    return _merchant_report(spark, data_dir, home, reports.popular_merchant_by_city)
 
 
-def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _written_report(spark, "top_categories", reports.top_categories(sales(spark, data_dir)))
+def city_category_counts(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    return _sale_report(spark, data_dir, home, reports.city_category_counts)
 
 
-def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _written_report(spark, "monthly_sales", reports.monthly_sales(sales(spark, data_dir)))
+def top_cities(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    return _sale_report(spark, data_dir, home, reports.top_cities)
+
+
+def top_categories(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    return _sale_report(spark, data_dir, home, reports.top_categories)
+
+
+def monthly_sales(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    return _sale_report(spark, data_dir, home, reports.monthly_sales)
 
 
 def monthly_sales_chronological(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_sales_chronological(sales(spark, data_dir))
 
 
-def top_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _written_report(spark, "top_times", reports.top_times(sales(spark, data_dir)))
+def top_times(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    return _sale_report(spark, data_dir, home, reports.top_times)
 
 
 def top_clock_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,7 +298,7 @@ def quarantine_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(sales(spark, data_dir), path + "-clean")
     write_table(prepare.quarantine_rows(raw_transactions(spark, data_dir)), path)
     quarantined = spark.read.parquet(path)
-    write_report_csv(prepare.quarantine_counts(quarantined), path + "-counts")
+    write_report_csv(prepare.quarantine_counts(quarantined), path + "-counts.csv")
     return quarantined
 
 
@@ -368,15 +377,15 @@ def merchant_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.clean_changes(raw_merchant_updates(spark, data_dir))
 
 
-def upsert_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start a versioned clean merchant table, merge the change log into it
-    and return the current version."""
-    root = fresh_dir(spark, "merchant-table")
-    versioned.create(spark, root, merchants(spark, data_dir))
-    merged = upkeep.upsert_merchants(versioned.read_current(spark, root),
-                                     merchant_changes(spark, data_dir))
-    versioned.commit_version(spark, root, merged)
-    return versioned.read_current(spark, root)
+def upsert_merchants(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """Merge the change log into the clean merchant table, which is prepared
+    first if there is none; a log without news changes nothing."""
+    table = output_path(spark, home, pipeline.CLEAN_MERCHANTS)
+    if versioned.current_version(spark, table) is None:
+        prepare.prepare_merchants(spark, table_path(data_dir, "merchants"), table)
+    versioned.commit_changes(spark, table, upkeep.upsert_merchants(
+        versioned.read_current(spark, table), merchant_changes(spark, data_dir)))
+    return versioned.read_current(spark, table)
 
 
 def merchant_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,11 +402,13 @@ def transactions_with_merchant_as_of(spark: SparkSession, data_dir: str) -> Data
                               merchant_changes(spark, data_dir))
 
 
-def load_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the clean sale table from the history, then load every
-    delivery of the new-sales table into it."""
-    table = fresh_dir(spark, "sale-table")
-    deliveries.start_sale_table(spark, table, sales(spark, data_dir))
+def load_new_transactions(spark: SparkSession, data_dir: str, home: str | None = None,
+                          ) -> DataFrame:
+    """Load the deliveries that the clean sale table lacks; it starts from the
+    history if there is none."""
+    table = output_path(spark, home, pipeline.CLEAN_SALES)
+    if versioned.current_version(spark, table) is None:
+        prepare.start_sale_table(spark, table, sales(spark, data_dir))
     deliveries.load_deliveries(spark, table, raw_new_transactions(spark, data_dir))
     return deliveries.read_sale_table(spark, table)
 
@@ -410,44 +421,60 @@ def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return redeliveries.redelivery_audit(compared)
 
 
-def _streamed(spark: SparkSession, data_dir: str, job) -> DataFrame:
-    """Run a stream over the deliveries, one file a batch, into a new output.
+def _streamed(spark: SparkSession, data_dir: str, home: str | None,
+              job: Callable[..., DataFrame]) -> DataFrame:
+    """Run a stream over the deliveries it has not seen yet, one file a batch.
 
     A stream reads folders or patterns; this pattern fits the table whether it
     is one file or a folder to which deliveries are added.
     """
     landing = table_path(data_dir, "new_transactions")
-    output = fresh_dir(spark, "stream")
+    output = output_path(spark, home, f"streams/{job.__name__}")
     return job(spark, f"{landing[:-1]}[{landing[-1]}]", output, output + "-checkpoint")
 
 
-def stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _streamed(spark, data_dir, streams.stream_clean_transactions)
+def stream_clean_transactions(spark: SparkSession, data_dir: str,
+                              home: str | None = None) -> DataFrame:
+    return _streamed(spark, data_dir, home, streams.stream_clean_transactions)
 
 
-def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _streamed(spark, data_dir, streams.stream_monthly_sales)
+def stream_monthly_sales(spark: SparkSession, data_dir: str,
+                         home: str | None = None) -> DataFrame:
+    return _streamed(spark, data_dir, home, streams.stream_monthly_sales)
 
 
-def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _streamed(spark, data_dir, streams.stream_hourly_sales)
+def stream_hourly_sales(spark: SparkSession, data_dir: str,
+                        home: str | None = None) -> DataFrame:
+    return _streamed(spark, data_dir, home, streams.stream_hourly_sales)
 
 
-def stream_merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _streamed(spark, data_dir, streams.stream_merchant_totals)
+def stream_merchant_totals(spark: SparkSession, data_dir: str,
+                           home: str | None = None) -> DataFrame:
+    return _streamed(spark, data_dir, home, streams.stream_merchant_totals)
 
 
 # -- advice and the full run ----------------------------------------------------
 
-def advice_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def advice_report(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Write the advice sections and document; return the advice table."""
-    return advice.write_advice(spark, sales(spark, data_dir), fresh_dir(spark, "advice"))
+    rows = sales(spark, data_dir, home)
+    return advice.write_advice(spark, checkpointed(advice.advice_sections(rows)),
+                               checkpointed(reports.installment_profit(rows)),
+                               output_path(spark, home, pipeline.REPORTS))
+
+
+def run_all_reports(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    return pipeline.run_all_reports(
+        spark, table_path(data_dir, "merchants"), table_path(data_dir, "historical_transactions"),
+        home or fresh_dir(spark, "run"), dictionary=data_dictionary(spark, data_dir))
 
 
-def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.run_all_reports(spark, table_path(data_dir, "merchants"),
-               table_path(data_dir, "historical_transactions"), fresh_dir(spark, "run"),
-               dictionary=data_dictionary(spark, data_dir))
+def refresh_reports(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """Load new deliveries and merchant changes, publish the reports, tell what moved."""
+    return pipeline.refresh_reports(
+        spark, home or fresh_dir(spark, "run"), table_path(data_dir, "merchants"),
+        table_path(data_dir, "historical_transactions"), raw_new_transactions(spark, data_dir),
+        raw_merchant_updates(spark, data_dir))
 
 
 # -- approximate answers and models ------------------------------------------------

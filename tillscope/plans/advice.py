@@ -17,7 +17,7 @@ from tillscope.functions.labels import category_label
 from tillscope.functions.time import minute_label, month_label
 from tillscope.plans.reports import installment_profit
 from tillscope.session import checkpointed
-from tillscope.sources.sinks import write_report_csv
+from tillscope.sources.sinks import write_document, write_report_csv
 
 AMOUNT = "purchase_amount"
 
@@ -80,13 +80,24 @@ def _recommendation(section: Column) -> Column:
 
 
 def advice_report(sales: DataFrame, n: int = 5) -> DataFrame:
-    """The advice table: the four ranked sections and four instalment rows
-    (sales, gross profit, expected loss, net profit), each row with its
-    section's recommendation. Rows in section order, then position."""
-    ranked = advice_sections(sales, n).select(
+    """The advice table over ``sales``, see :func:`advice_table`."""
+    return advice_table(advice_sections(sales, n), installment_profit(sales))
+
+
+def section_report(sections: DataFrame, section: str) -> DataFrame:
+    """One ranked section as the report it stands for, such as the top cities."""
+    keys = {name: key for name, key, _ in SECTIONS}
+    return (sections.where(F.col("section") == section).orderBy("position")
+            .select(F.col("item").alias(keys[section]), "total_sales", "num_sales"))
+
+
+def advice_table(sections: DataFrame, profit: DataFrame) -> DataFrame:
+    """The four ranked sections and four instalment rows (sales, gross profit,
+    expected loss, net profit), each row with its section's recommendation.
+    Rows in section order, then position."""
+    ranked = sections.select(
         "section", "position", "item", F.col("total_sales").cast("double").alias("amount"),
         "num_sales", _recommendation(F.col("section")).alias("recommendation"))
-    profit = installment_profit(sales)
     verdict = F.when(F.col("profitable"), F.lit(PROFITABLE)).otherwise(F.lit(NOT_PROFITABLE))
     items = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(name).alias("item"),
                                F.col(name).cast("double").alias("amount"))
@@ -120,21 +131,17 @@ def advice_document(rows: list) -> str:
     return "\n".join(lines)
 
 
-def write_advice(spark: SparkSession, sales: DataFrame, out_dir: str, n: int = 5) -> DataFrame:
-    """Write the four ranked sections as CSV reports and the Markdown
-    document under ``out_dir``; returns the advice table.
+def write_advice(spark: SparkSession, sections: DataFrame, profit: DataFrame,
+                 out_dir: str) -> DataFrame:
+    """Write the four ranked sections as CSV reports and the advice as one
+    Markdown file under ``out_dir``; returns the advice table.
 
-    The small advice table is checkpointed once, so the section files, the
-    document and the returned table come from one computation.
+    ``sections`` and ``profit`` come from :func:`advice_sections` and
+    :func:`tillscope.plans.reports.installment_profit`, computed and saved.
     """
-    advice = checkpointed(advice_report(sales, n))
-    keys = dict((s, k) for s, k, _ in SECTIONS)
-    for section in SECTION_ORDER[:-1]:
-        part = (advice.where(F.col("section") == section).orderBy("position")
-                .select(F.col("item").alias(keys[section]),
-                        F.col("amount").cast("decimal(38,2)").alias("total_sales"), "num_sales"))
-        write_report_csv(part, f"{out_dir}/advice_{section}")
-    document = advice_document([r.asDict() for r in advice.collect()])
-    (spark.createDataFrame([(document,)], "value string").coalesce(1)
-     .write.mode("overwrite").text(f"{out_dir}/advice_document"))
+    advice = checkpointed(advice_table(sections, profit))
+    for name, _, _ in SECTIONS:
+        write_report_csv(section_report(sections, name), f"{out_dir}/advice_{name}.csv")
+    write_document(spark, advice_document([r.asDict() for r in advice.collect()]),
+                   f"{out_dir}/advice.md")
     return advice

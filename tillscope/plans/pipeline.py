@@ -1,18 +1,23 @@
-"""One run from the raw files to the clean layer, every report and the
-advice document."""
+"""From the raw files to the clean layer, every report and the advice document,
+in one full run or by bringing an earlier run up to date."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillscope.plans import prepare, reports
-from tillscope.plans.advice import write_advice
+from tillscope.plans import advice, prepare, reports
+from tillscope.plans import merchants as upkeep
 from tillscope.plans.profiling import missing_required_columns, schema_check
 from tillscope.session import checkpointed
+from tillscope.sources import versioned
 from tillscope.sources.sinks import write_report_csv
+from tillscope.streaming import deliveries
+
+# Where a home folder keeps its clean tables and published reports.
+CLEAN_MERCHANTS = "clean/merchants"
+CLEAN_SALES = "clean/transactions"
+REPORTS = "reports"
 
 # Raw columns the cleaning and the reports read.
 REQUIRED_COLUMNS = {
@@ -21,30 +26,38 @@ REQUIRED_COLUMNS = {
                                 "purchase_date", "purchase_amount", "installments"],
 }
 
-# Reports in run order; each reads the clean sales (and merchants).
-REPORTS: list[tuple[str, Callable[[DataFrame, DataFrame], DataFrame]]] = [
-    ("top_merchants", lambda s, m: reports.top_merchants(s, m)),
-    ("avg_sale_by_merchant_state", lambda s, m: reports.avg_sale_by_merchant_state(s, m)),
-    ("top_times_by_category", lambda s, m: reports.top_times_by_category(s)),
-    ("popular_merchant_by_city", lambda s, m: reports.popular_merchant_by_city(s, m)),
-    ("city_category_counts", lambda s, m: reports.city_category_counts(s)),
-    ("top_cities", lambda s, m: reports.top_cities(s)),
-    ("top_categories", lambda s, m: reports.top_categories(s)),
-    ("monthly_sales", lambda s, m: reports.monthly_sales(s)),
-    ("top_times", lambda s, m: reports.top_times(s)),
-    ("installment_profit", lambda s, m: reports.installment_profit(s)),
-]
+class MissingColumns(RuntimeError):
+    """Raised before cleaning when a raw table lacks a needed column."""
+
 
+def publish_reports(spark: SparkSession, sales: DataFrame, merchants: DataFrame, out_dir: str,
+                    ) -> dict[str, DataFrame]:
+    """Write every report as ``<name>.csv`` and the advice as ``advice.md`` in ``out_dir``.
 
-# Reports whose size grows with the data. They are materialised before the
-# single-file write, so their sort runs in parallel and only the write is one
-# task; the others are top-n lists of a few rows.
-UNBOUNDED_REPORTS = {"avg_sale_by_merchant_state", "top_times_by_category",
-                     "popular_merchant_by_city", "city_category_counts", "monthly_sales"}
+    Only the clean tables are read. Each report is computed once and saved, so
+    its sort runs in parallel and only the file is written by one task; the top
+    cities, categories and times and the monthly sales are the advice's own
+    sections. Returns the written rows by report, in the order of writing.
+    """
+    written: dict[str, DataFrame] = {}
 
+    def write(name: str, report: DataFrame) -> None:
+        written[name] = checkpointed(report)
+        write_report_csv(written[name], f"{out_dir}/{name}.csv")
 
-class MissingColumns(RuntimeError):
-    """Raised before cleaning when a raw table lacks a needed column."""
+    write("top_merchants", reports.top_merchants(sales, merchants))
+    write("avg_sale_by_merchant_state", reports.avg_sale_by_merchant_state(sales, merchants))
+    write("top_times_by_category", reports.top_times_by_category(sales))
+    write("popular_merchant_by_city", reports.popular_merchant_by_city(sales, merchants))
+    write("city_category_counts", reports.city_category_counts(sales))
+    sections = checkpointed(advice.advice_sections(sales))
+    for name, section in [("top_cities", "cities"), ("top_categories", "categories"),
+                          ("monthly_sales", "months"), ("top_times", "hours")]:
+        write(name, advice.section_report(sections, section))
+    write("installment_profit", reports.installment_profit(sales))
+    written["advice_report"] = advice.write_advice(spark, sections, written["installment_profit"],
+                                                   out_dir)
+    return written
 
 
 def run_all_reports(spark: SparkSession, merchants_path: str, transactions_path: str,
@@ -64,24 +77,74 @@ def run_all_reports(spark: SparkSession, merchants_path: str, transactions_path:
     if dictionary is not None:
         # Recorded beside the outputs: columns that differ from the dictionary.
         write_report_csv(schema_check(raw, dictionary).where(F.col("status") != "ok"),
-                         f"{out_dir}/schema_check")
-
-    counts: list[tuple[str, int]] = []
-    clean_m = prepare.prepare_merchants(spark, merchants_path, f"{out_dir}/clean/merchants")
-    clean_s = prepare.prepare_transactions(spark, transactions_path,
-                                           f"{out_dir}/clean/transactions")
-    counts.append(("prepare_merchants", clean_m.count()))
-    counts.append(("prepare_transactions", clean_s.count()))
-    for name, build in REPORTS:
-        # The row count is observed while the report is written: no extra job.
-        seen = Observation(name)
-        report = build(clean_s, clean_m)
-        if name in UNBOUNDED_REPORTS:
-            report = checkpointed(report)
-        write_report_csv(report.observe(seen, F.count(F.lit(1)).alias("rows")),
-                         f"{out_dir}/reports/{name}")
-        counts.append((name, seen.get["rows"]))
-    advice = write_advice(spark, clean_s, f"{out_dir}/reports")
-    counts.append(("advice_report", advice.count()))
-    return spark.createDataFrame(counts, "output string, rows long").select(
-        "output", F.col("rows").cast("bigint"))
+                         f"{out_dir}/schema_check.csv")
+
+    merchants = prepare.prepare_merchants(spark, merchants_path, f"{out_dir}/{CLEAN_MERCHANTS}")
+    sales = prepare.prepare_transactions(spark, transactions_path, f"{out_dir}/{CLEAN_SALES}")
+    outputs = {"prepare_merchants": merchants, "prepare_transactions": sales}
+    outputs |= publish_reports(spark, sales, merchants, f"{out_dir}/{REPORTS}")
+    return spark.createDataFrame([(name, df.count()) for name, df in outputs.items()],
+                                 "output string, rows bigint")
+
+
+def key_figures(written: dict[str, DataFrame]) -> DataFrame:
+    """Section, item, position and amount of the top merchants and all advice."""
+    place = F.row_number().over(Window.orderBy(F.col("total_sales").desc_nulls_last(),
+                                               F.col("merchant").asc_nulls_last()))
+    top = written["top_merchants"].select(
+        F.lit("merchants").alias("section"), F.col("merchant").alias("item"),
+        place.alias("position"), F.col("total_sales").cast("double").alias("amount"))
+    return top.unionByName(written["advice_report"].select("section", "item", "position", "amount"))
+
+
+def moved_figures(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Position and amount of every item before and after, null where it is missing."""
+    o, n = old.alias("o"), new.alias("n")
+    same = (F.col("o.section") == F.col("n.section")) & F.col("o.item").eqNullSafe(F.col("n.item"))
+    return o.join(n, same, "full").select(
+        F.coalesce("o.section", "n.section").alias("section"),
+        F.coalesce("o.item", "n.item").alias("item"),
+        F.col("o.position").alias("old_position"), F.col("o.amount").alias("old_amount"),
+        F.col("n.position").alias("new_position"), F.col("n.amount").alias("new_amount"))
+
+
+def refresh_reports(spark: SparkSession, home: str, merchants_path: str, transactions_path: str,
+                    new_rows: DataFrame, updates: DataFrame) -> DataFrame:
+    """Bring the clean tables in ``home`` up to date, publish every report again
+    and return what moved.
+
+    Only deliveries that are not loaded yet are cleaned; the raw history and
+    merchant list are read once, when ``home`` has no clean tables. The reports
+    record which state of the tables they show: a rerun without new data writes
+    nothing, and one after a stop publishes what the stopped run did not.
+    """
+    clean_merchants, clean_sales = f"{home}/{CLEAN_MERCHANTS}", f"{home}/{CLEAN_SALES}"
+    figures = f"{home}/{REPORTS}/_figures"
+    if versioned.current_version(spark, clean_merchants) is None:
+        prepare.prepare_merchants(spark, merchants_path, clean_merchants)
+    if versioned.current_version(spark, clean_sales) is None:
+        prepare.prepare_transactions(spark, transactions_path, clean_sales)
+
+    def tables() -> tuple[DataFrame, DataFrame]:
+        return (deliveries.read_sale_table(spark, clean_sales),
+                versioned.read_current(spark, clean_merchants))
+
+    if versioned.current_version(spark, figures) is None:
+        sales, merchants = tables()
+        start = key_figures({"top_merchants": reports.top_merchants(sales, merchants),
+                             "advice_report": advice.advice_report(sales)})
+        versioned.commit_version(spark, figures, start.withColumn("state", F.lit("unpublished")))
+    old = versioned.read_current(spark, figures)
+
+    versioned.commit_changes(spark, clean_merchants, upkeep.upsert_merchants(
+        versioned.read_current(spark, clean_merchants), upkeep.clean_changes(updates)))
+    deliveries.load_deliveries(spark, clean_sales, new_rows)
+    state = "-".join(str(n) for n in (
+        versioned.current_version(spark, clean_merchants),
+        versioned.current_version(spark, clean_sales),
+        deliveries.loaded_deliveries(spark, clean_sales).count()))
+    if old.first()["state"] == state:
+        return moved_figures(old, old)
+    written = publish_reports(spark, *tables(), f"{home}/{REPORTS}")
+    versioned.commit_version(spark, figures, key_figures(written).withColumn("state", F.lit(state)))
+    return moved_figures(old, versioned.read_current(spark, figures))

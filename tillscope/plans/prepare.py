@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tillscope.functions.text import clean_text, id_text
 from tillscope.functions.time import parse_timestamp_text
 from tillscope.operators.cleaning import dedup_by_key, dedup_rows
-from tillscope.sources.sinks import write_table
+from tillscope.sources import versioned
 from tillscope.sources.tables import read_merchants, read_transactions
 
 
@@ -72,18 +72,30 @@ def merchant_names(merchants: DataFrame) -> DataFrame:
 
 def prepare_merchants(spark: SparkSession, raw_path: str, clean_path: str) -> DataFrame:
     """Read the raw merchant file with its declared schema, clean it and
-    write the clean merchant table at ``clean_path``, replacing any earlier
-    one. Returns the written table."""
-    write_table(clean_merchants(read_merchants(spark, raw_path)), clean_path)
-    return spark.read.parquet(clean_path)
+    make it the current version of the merchant table at ``clean_path``
+    (:mod:`tillscope.sources.versioned`). Returns the written table."""
+    versioned.commit_version(spark, clean_path, clean_merchants(read_merchants(spark, raw_path)))
+    return versioned.read_current(spark, clean_path)
+
+
+def start_sale_table(spark: SparkSession, table: str, clean_history: DataFrame) -> None:
+    """Make the clean history the current version of the sale table.
+
+    The table is partitioned by delivered batch; history has none. An earlier
+    table, its deliveries included, stays current until the new one is complete.
+    """
+    rows = clean_history.withColumns({
+        "batch_id": F.lit(None).cast("string"),
+        "ingested_at": F.lit(None).cast("timestamp_ntz")})
+    versioned.commit_version(spark, table, rows, ["batch_id"])
 
 
 def prepare_transactions(spark: SparkSession, raw_path: str, clean_path: str) -> DataFrame:
-    """Read the raw sale file with its declared schema, clean it and write
-    the clean sale table at ``clean_path``, replacing any earlier one.
-    Returns the written table."""
-    write_table(clean_transactions(read_transactions(spark, raw_path)), clean_path)
-    return spark.read.parquet(clean_path)
+    """Read the raw sale file with its declared schema, clean it and start the
+    sale table at ``clean_path`` with it. Returns the written sales."""
+    sales = clean_transactions(read_transactions(spark, raw_path))
+    start_sale_table(spark, clean_path, sales)
+    return versioned.read_current(spark, clean_path).select(*sales.columns)
 
 
 QUARANTINE_REASONS = ("no_merchant", "bad_date", "no_amount")

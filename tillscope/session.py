@@ -69,6 +69,12 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def output_path(spark: SparkSession, home: str | None, name: str) -> str:
+    """Where a job leaves the output ``name``: below ``home``, where its next run
+    finds it, or in a new folder when there is no home."""
+    return f"{home.rstrip('/')}/{name}" if home else fresh_dir(spark, name.replace("/", "-"))
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared work folder and read back.
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -17,14 +19,35 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def write_report_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write a report as CSV with a header row, replacing what was there.
+def _publish(spark: SparkSession, staged: str, path: str) -> None:
+    """Move the one file written in ``staged`` to ``path`` in a single step."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    folder, target = hadoop.Path(staged), hadoop.Path(path)
+    files = folder.getFileSystem(conf)
+    part = next(f.getPath() for f in files.listStatus(folder)
+                if f.getPath().getName().startswith("part-"))
+    modes = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    modes[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(files.getUri(), conf).rename(part, target, modes)
+    files.delete(folder, True)
+
+
+def write_report_csv(df: DataFrame, path: str) -> None:
+    """Write a report as one CSV file with a header row, in the order of ``df``.
 
-    With ``single_file`` (the default) the folder holds one part file whose
-    rows keep the order of ``df``; reports are small aggregates. Set it to
-    False for very large outputs to write one part per partition.
+    The file is written beside ``path`` and then takes the place of an earlier
+    one, so readers always find a whole report and a stopped run changes nothing.
     """
-    out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite")
+    staged = f"{path}.{uuid.uuid4().hex[:12]}"
+    (df.coalesce(1).write
         .options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .csv(path))
+        .csv(staged))
+    _publish(df.sparkSession, staged, path)
+
+
+def write_document(spark: SparkSession, text: str, path: str) -> None:
+    """Write ``text`` as one file at ``path``, replacing an earlier one like a report."""
+    staged = f"{path}.{uuid.uuid4().hex[:12]}"
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(staged)
+    _publish(spark, staged, path)

@@ -46,11 +46,16 @@ def current_version(spark: SparkSession, root: str, below: int | None = None) ->
     return log.agg(F.max("version")).first()[0]
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame:
+def current_path(spark: SparkSession, root: str) -> str:
+    """The folder of the current version."""
     version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no committed version under {root}")
-    return spark.read.parquet(_folder(root, version))
+    return _folder(root, version)
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(current_path(spark, root))
 
 
 def _write(spark: SparkSession, root: str, df: DataFrame, version: int,
@@ -84,6 +89,17 @@ def commit_version(spark: SparkSession, root: str, df: DataFrame,
     return _write(spark, root, df, version, partition_by, "append")
 
 
+def commit_changes(spark: SparkSession, root: str, df: DataFrame) -> bool:
+    """Commit ``df`` unless it holds the same rows as the current version.
+
+    Tells whether there was anything to commit. Rows are distinct."""
+    new, current = saved(df, "next-version"), read_current(spark, root)
+    if new.exceptAll(current).isEmpty() and current.exceptAll(new).isEmpty():
+        return False
+    commit_version(spark, root, new)
+    return True
+
+
 def upsert_version(spark: SparkSession, root: str, changed: DataFrame, keys: Sequence[str],
                    version: int) -> None:
     """Write ``version``: the one before it, with ``changed`` in place of its

@@ -1,7 +1,8 @@
 """Loading daily deliveries into the clean sale table.
 
 A delivery is identified by (batch_id, ingested_at). A batch delivered again
-later replaces its earlier delivery. The clean table is Parquet partitioned
+later replaces its earlier delivery. The clean table, started by
+:func:`tillscope.plans.prepare.start_sale_table`, is Parquet partitioned
 by ``batch_id`` (historical rows sit in the null-batch partition), so
 replacing a batch is a dynamic overwrite of its one partition, and a
 ``_loaded`` ledger records every applied delivery. Loading deliveries one by
@@ -18,6 +19,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tillscope.plans.prepare import clean_transactions
 from tillscope.session import saved
+from tillscope.sources import versioned
 from tillscope.sources.tables import NEW_TRANSACTIONS_SCHEMA
 
 LEDGER = "_loaded"
@@ -40,9 +42,10 @@ def latest_deliveries(rows: DataFrame) -> DataFrame:
                      & F.col("ingested_at").eqNullSafe(F.col("_arrival")), "left_semi")
 
 
-def _read_ledger(spark: SparkSession, table: str) -> DataFrame:
+def loaded_deliveries(spark: SparkSession, table: str) -> DataFrame:
+    """(batch_id, ingested_at) of every delivery applied to ``table``."""
     try:
-        return spark.read.parquet(f"{table}/{LEDGER}")
+        return spark.read.parquet(f"{versioned.current_path(spark, table)}/{LEDGER}")
     except AnalysisException:
         return spark.createDataFrame([], "batch_id string, ingested_at timestamp_ntz")
 
@@ -53,17 +56,8 @@ def read_sale_table(spark: SparkSession, table: str) -> DataFrame:
     clean_types = {"city_id": "string", "purchase_date": "timestamp_ntz"}
     ddl = ", ".join(f"{f.name} {clean_types.get(f.name, f.dataType.simpleString())}"
                     for f in schema.fields)
-    return spark.read.schema(ddl).parquet(table).select(*clean_sale_columns())
-
-
-def start_sale_table(spark: SparkSession, table: str, clean_history: DataFrame) -> None:
-    """Create the clean sale table from the clean history (null batch)."""
-    rows = clean_history.withColumns({
-        "batch_id": F.lit(None).cast("string"),
-        "ingested_at": F.lit(None).cast("timestamp_ntz")})
-    rows.write.mode("overwrite").partitionBy("batch_id").parquet(table)
-    spark.createDataFrame([], "batch_id string, ingested_at timestamp_ntz").write.mode(
-        "overwrite").parquet(f"{table}/{LEDGER}")
+    return (spark.read.schema(ddl).parquet(versioned.current_path(spark, table))
+            .select(*clean_sale_columns()))
 
 
 def load_deliveries(spark: SparkSession, table: str, raw_rows: DataFrame) -> DataFrame:
@@ -78,7 +72,7 @@ def load_deliveries(spark: SparkSession, table: str, raw_rows: DataFrame) -> Dat
     raw_rows = raw_rows.withColumns({
         c: F.coalesce(c, F.raise_error(F.lit(f"a delivered sale has no {c}")))
         for c in ("batch_id", "ingested_at")})
-    ledger = _read_ledger(spark, table)
+    ledger = loaded_deliveries(spark, table)
     loaded = ledger.groupBy("batch_id").agg(F.max("ingested_at").alias("_loaded_at"))
     incoming = raw_rows.groupBy("batch_id").agg(F.max("ingested_at").alias("ingested_at"))
     to_apply = saved(
@@ -87,8 +81,9 @@ def load_deliveries(spark: SparkSession, table: str, raw_rows: DataFrame) -> Dat
         .select("batch_id", "ingested_at"), "new-deliveries")
     if to_apply.isEmpty():
         return to_apply
+    folder = versioned.current_path(spark, table)
     rows = clean_transactions(raw_rows.join(to_apply, ["batch_id", "ingested_at"], "left_semi"))
     (rows.select(*clean_sale_columns()).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table))
-    to_apply.write.mode("append").parquet(f"{table}/{LEDGER}")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(folder))
+    to_apply.write.mode("append").parquet(f"{folder}/{LEDGER}")
     return to_apply
