@@ -7,73 +7,52 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.session import checkpointed
+
 
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
-                    probs: Sequence[float], accuracy: int = 10000,
-                    few_groups: bool = False) -> DataFrame:
-    """Quantiles with linear interpolation, per group, without sorting.
+                    probs: Sequence[float]) -> DataFrame:
+    """Quantiles with linear interpolation, per group.
 
     For n present values of a group and probability p, the quantile sits at
     0-based position ``p * (n - 1)`` of the ascending values and is
-    interpolated between the two neighbouring order statistics. They are
-    found exactly in two aggregate passes:
-
-    1. ``percentile_approx`` (rank error at most ``n / accuracy``) gives,
-       per target, a value surely below and one surely above the two
-       neighbours (a margin of several error bounds). Groups too small for
-       that margin use their whole range.
-    2. Each value is classed as below the window, inside it, or above it
-       (dropped); rows below are only counted, rows inside are counted per
-       distinct value. Both counts combine map-side, and the window holds at
-       most a few ``n / accuracy`` distinct values (or a small group's
-       values), so the final pick runs on a small table.
-
-    Nothing holds a whole group in one task and no full sort is made.
-    ``few_groups`` broadcasts the (groups x probs) target table, for callers
-    whose groups are bounded (columns of a schema). Returns ``groups``,
-    ``p`` and ``quantile`` (double); a group without values yields no rows.
+    interpolated between the two neighbouring order statistics.
+
+    Equal values are counted first and the distinct ones sorted over all tasks,
+    which cuts a large group into chunks. The sizes of the chunks tell which of
+    them hold the wanted positions; only those are counted through. Returns
+    ``groups``, ``p`` and ``quantile`` (double); a group without values yields
+    no rows.
     """
     groups = list(groups)
-    probs = [float(p) for p in probs]
-    margin = 4.0 / accuracy
-    edges = sorted({min(max(p + d, 0.0), 1.0) for p in probs for d in (-margin, margin)})
-    present = df.where(F.col(value).isNotNull()).select(
-        *groups, F.col(value).cast("double").alias("_v"))
-    summary = present.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", edges, accuracy).alias("_e"))
-    small = F.col("_n") < F.lit(accuracy // 2)
-    inf = float("inf")
-    targets = summary.select(*groups, "_n", F.inline(F.array(*[F.struct(
-        F.lit(p).alias("p"),
-        F.when(small | F.lit(p - margin <= 0.0), F.lit(-inf))
-         .otherwise(F.col("_e")[edges.index(min(max(p - margin, 0.0), 1.0))]).alias("_lo"),
-        F.when(small | F.lit(p + margin >= 1.0), F.lit(inf))
-         .otherwise(F.col("_e")[edges.index(min(max(p + margin, 0.0), 1.0))]).alias("_hi"))
-        for p in probs])))
-    targets = targets.withColumn("_pos", F.col("p") * (F.col("_n") - 1))
-    if few_groups:
-        targets = F.broadcast(targets)
-    joined = present.join(targets, groups).where(F.col("_v") <= F.col("_hi"))
-    below = F.col("_v") < F.col("_lo")
-    counted = joined.groupBy(*groups, "p", "_pos", below.alias("_below"),
-                             F.when(~below, F.col("_v")).alias("_w")).agg(
-        F.count(F.lit(1)).alias("_c"))
-    # One partitioning by (group, p) serves both window sums below.
-    target = Window.partitionBy(*groups, "p")
-    before = F.sum(F.when(F.col("_below"), F.col("_c")).otherwise(F.lit(0))).over(target)
-    window = counted.withColumn("_before", before).where(~F.col("_below"))
-    upto = target.orderBy("_w").rowsBetween(Window.unboundedPreceding, 0)
-    # Rank (1-based) of the last copy of each distinct value in the window.
-    ranked = window.withColumn("_last", F.col("_before") + F.sum("_c").over(upto))
-    k_lo = F.floor("_pos") + 1
-    k_hi = F.ceil("_pos") + 1
-    ends = ranked.groupBy(*groups, "p", "_pos").agg(
-        F.min_by("_w", F.when(F.col("_last") >= k_lo, F.col("_last"))).alias("_a"),
-        F.min_by("_w", F.when(F.col("_last") >= k_hi, F.col("_last"))).alias("_b"))
-    frac = F.col("_pos") - F.floor("_pos")
-    lo, hi = F.col("_a"), F.col("_b")
-    return ends.select(*groups, "p",
-                       F.when(frac == 0, lo).otherwise(lo + frac * (hi - lo)).alias("quantile"))
+    counts = (df.where(F.col(value).isNotNull())
+              .groupBy(*groups, F.col(value).cast("double").alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    ordered = checkpointed(counts.orderBy(*groups, "_v")
+                           .withColumn("_chunk", F.spark_partition_id()))
+
+    group, chunk = Window.partitionBy(*groups), Window.partitionBy(*groups, "_chunk")
+    earlier = group.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    position = F.col("p") * (F.col("_total") - 1)
+    wanted = (ordered.groupBy(*groups, "_chunk").agg(F.sum("_n").alias("_size"))
+              .withColumns({"_before": F.coalesce(F.sum("_size").over(earlier), F.lit(0)),
+                            "_total": F.sum("_size").over(group)})
+              .withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
+              .withColumn("_position", position)
+              .withColumn("_rank", F.explode(F.array_distinct(
+                  F.array(F.floor("_position"), F.ceil("_position")))))
+              .where((F.col("_before") <= F.col("_rank"))
+                     & (F.col("_rank") < F.col("_before") + F.col("_size")))
+              .drop("_size", "_total"))
+
+    counted = (ordered.join(wanted.select(*groups, "_chunk").distinct(), [*groups, "_chunk"])
+               .withColumn("_upto", F.sum("_n").over(chunk.orderBy("_v"))))
+    last = F.col("_before") + F.col("_upto")
+    found = counted.join(wanted, [*groups, "_chunk"]).where(
+        (F.col("_rank") < last) & (F.col("_rank") >= last - F.col("_n")))
+    low, share = F.min("_v"), F.first("_position") - F.floor(F.first("_position"))
+    return found.groupBy(*groups, "p").agg(
+        F.when(share == 0, low).otherwise(low + share * (F.max("_v") - low)).alias("quantile"))
 
 
 # Summary points per group, evenly spaced between 0 and 1.
