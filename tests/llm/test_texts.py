@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -37,11 +38,23 @@ LONG = "A sentence of the article that is long enough to count as text, with com
     (f'<form><div><p>{LONG}</p><p>{LONG}</p></div></form><div class="ad">Buy</div>',
      " ".join([LONG.strip()] * 2)),
     (f'<article><p>{LONG}</p></article><div class="comments"><p>{LONG * 5}</p></div>', LONG.strip()),
+    (f'<article><h2 id="navigation">Menu</h2><p>{LONG}If <math><mi>x</mi><mo>=</mo><mn>2</mn>'
+     f'</math> <b class="notice">so</b></p></article>', f"Menu {LONG}If x=2 so"),
+    ('<article><p title="x>One</p><p>two</p></article>', "One two"),
 ])
 def test_main_text(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<div>" * 90_000 + LONG, '<p title="x>some words</p>' * 35_000, "<a " * 300_000 + '">"',
+    "<b>" * 60_000 + "<div>x</div>" * 60_000, "<nav>" * 80_000 + "<p>x" * 80_000])
+def test_main_text_of_broken_megabytes_takes_seconds(page):
+    start = time.perf_counter()
+    main_text(page)
+    assert time.perf_counter() - start < 30
+
+
 def test_main_text_column(spark):
     pages = spark.createDataFrame([(None,), ("<p>a</p>",)], "html string")
     assert [r[0] for r in pages.select(extract_main_text(F.col("html"))).collect()] == ["", "a"]

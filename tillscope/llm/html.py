@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
 from operator import sub
@@ -24,13 +25,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)"
-                    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+                    r"|<(/?)([a-zA-Z][^\s/>]*)", re.S)
+_TAG_BREAK = re.compile("[>\"']")
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_RAW = frozenset("script style textarea title noscript template iframe svg math".split())
+_RAW = frozenset("script style textarea title noscript template iframe svg annotation "
+                 "annotation-xml".split())
+_MATH = frozenset("math mfrac mi mn mo mover mpadded mroot mrow ms mspace msqrt mstyle msub msubsup "
+                  "msup mtable mtd mtext mtr munder munderover semantics".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp "
-                    "small span strong sub sup time tt u var".split())
+                    "small span strong sub sup time tt u var".split()) | _MATH
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that hold no article text, unless they are around the whole article.
 _ASIDE = frozenset("nav footer aside form button select dialog menu head".split()) | _RAW
 # Classes, ids and roles that mark such parts.
@@ -71,15 +77,32 @@ class _Page:
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in _ASIDE or tag == "header" and not in_article:
         return True
-    if not attributes or tag in ("html", "body") or tag in _ARTICLE:
-        return False
+    if not attributes or tag in ("html", "body") or tag in _ARTICLE | _HEADINGS | _INLINE:
+        return False  # headings often carry an id made from their own words
     names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).lower()
     return not _ASIDE_NAMES.isdisjoint(names.split())
 
 
+def _tag_end(source: str, at: int, last: dict[str, int]) -> int:
+    """Where the ``>`` stands that ends a tag; the end of ``source`` if there is none.
+
+    ``last`` has the place of the last quote of each kind: an opening quote that
+    none follows is an ordinary character.
+    """
+    while found := _TAG_BREAK.search(source, at):
+        at = found.start()
+        if source[at] == ">":
+            return at
+        at = source.find(source[at], at + 1) + 1 if at < last[source[at]] else at + 1
+    return len(source)
+
+
 def _parse(source: str) -> _Page:
     page = _Page()
     stack = [_ROOT]
+    bases = [0]  # for every open node, where in the stack the block around it is
+    open_tags: Counter[str] = Counter()
+    last = {quote: source.rfind(quote) for quote in "\"'"}
     text: list[tuple[int, str]] = []
     links = articles = at = 0
 
@@ -92,6 +115,8 @@ def _parse(source: str) -> _Page:
         nonlocal links, articles
         while len(stack) > depth:
             node = stack.pop()
+            bases.pop()
+            open_tags[page.tag[node]] -= 1
             links -= page.tag[node] == "a"
             articles -= page.tag[node] in _ARTICLE
             page.end[node] = len(page.tag)
@@ -111,15 +136,16 @@ def _parse(source: str) -> _Page:
         at = token.end()
         if not token[2]:
             continue
+        end = _tag_end(source, at, last)
+        attributes, at = source[at:end], end + 1
         closing, tag = bool(token[1]), token[2].lower()
         if tag not in _INLINE and tag != "br":
             flush()
         if tag == "br":
             text.append((stack[-1], " "))
         if closing:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if page.tag[stack[i]] == tag), 0)
-            if depth:
-                close(depth)
+            if open_tags[tag]:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if page.tag[stack[i]] == tag))
         elif tag in _VOID:
             page.tags[stack[-1]] += 1
         elif tag in _RAW:
@@ -127,18 +153,14 @@ def _parse(source: str) -> _Page:
             at = end.end() if end else len(source)
         else:
             if tag in _ENDED_BY or tag not in _INLINE:
-                ends = _ENDED_BY.get(tag, ("p",))
-                for i in range(len(stack) - 1, 0, -1):
-                    name = page.tag[stack[i]]
-                    if name in ends:
-                        close(i)
-                        break
-                    if name not in _INLINE:
-                        break
-            aside = _is_aside(tag, token[3], articles > 0)
+                if page.tag[stack[bases[-1]]] in _ENDED_BY.get(tag, ("p",)):
+                    close(bases[-1])
+            aside = _is_aside(tag, attributes, articles > 0)
             links += tag == "a"
             articles += tag in _ARTICLE
+            bases.append(bases[-1] if tag in _INLINE else len(stack))
             stack.append(page.open(stack[-1], tag, links > 0))
+            open_tags[tag] += 1
             if aside:
                 page.asides.append(stack[-1])
         block_node = stack[-1]
@@ -205,45 +227,58 @@ def main_text(source: str | None) -> str:
         return ""
     page = _parse(source)
     left_out = _left_out(page)
+    around = list(range(len(page.tag)))  # the nearest node that is not left out
+    for node in range(1, len(around)):
+        if left_out[node]:
+            around[node] = around[page.parent[node]]
     blocks = []
     for node, pieces in page.blocks:
         text = " ".join("".join([t for n, t in pieces if not left_out[n]]).split())
-        while left_out[node]:
-            node = page.parent[node]
         if text:
-            blocks.append((node, text))
+            blocks.append((around[node], text))
     if not blocks:
         return ""
-    density = _densities(page, left_out)
-    sums = [0.0] * len(density)
-    for node in range(1, len(density)):
+    kept = _kept(page, _densities(page, left_out))
+    return " ".join(text for node, text in blocks if kept[node])
+
+
+def _kept(page: _Page, density: list[float]) -> list[bool]:
+    """Which nodes belong to the article."""
+    count = len(density)
+    sums = [value if page.end[node] == node + 1 else 0.0 for node, value in enumerate(density)]
+    for node in range(1, count):
         sums[page.parent[node]] += density[node]
-    for node, value in enumerate(density):
-        if page.end[node] == node + 1:
-            sums[node] = value
 
-    best = max(range(len(sums)), key=lambda n: (sums[n], -n))
-    threshold, node = density[best], best
+    best = list(range(count))  # the node of each subtree with the largest sum, the first of equals
+    for node in range(count - 1, 0, -1):
+        parent = page.parent[node]
+        if sums[best[node]] > sums[best[parent]] or (
+                sums[best[node]] == sums[best[parent]] and best[node] < best[parent]):
+            best[parent] = best[node]
+    whole = [-1] * count  # the outermost article element around each node
+    for node in range(1, count):
+        above = whole[page.parent[node]]
+        whole[node] = node if above < 0 and page.tag[node] in _ARTICLE else above
+
+    threshold, node = density[best[_ROOT]], best[_ROOT]
     while node != -1:
         threshold = min(threshold, density[node])
         node = page.parent[node]
 
-    kept = [False] * len(density)
+    kept = [False] * count
     pending = [_ROOT]
     while pending:
         node = pending.pop()
-        if density[node] < threshold:
+        if kept[node] or density[node] < threshold:
             continue
-        chosen = max(range(node, page.end[node]), key=lambda n: (sums[n], -n))
-        # An article element is taken as a whole.
-        above = chosen
-        while above != -1:
-            chosen = above if page.tag[above] in _ARTICLE else chosen
-            above = page.parent[above]
-        kept[chosen:page.end[chosen]] = [True] * (page.end[chosen] - chosen)
-        pending += [n for n in range(node + 1, page.end[node])
-                    if page.parent[n] == node and not kept[n]]
-    return " ".join(text for node, text in blocks if kept[node])
+        chosen = best[node] if whole[best[node]] < 0 else whole[best[node]]
+        if not kept[chosen]:
+            kept[chosen:page.end[chosen]] = [True] * (page.end[chosen] - chosen)
+        child = node + 1
+        while child < page.end[node]:
+            pending.append(child)
+            child = page.end[child]
+    return kept
 
 
 def extract_main_text(source: Column) -> Column:
