@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillscope.llm.components import connected_components
 from tillscope.llm.simhash import near_copy_groups, text_fingerprint
 from tillscope.llm.tables import keep_one_per_group
-from tillscope.llm.vectors import near_duplicate_vectors
+from tillscope.llm.vectors import Forest, near_duplicate_vectors, split_margin
 
 
 def grouped(nodes, linked):
@@ -118,3 +118,22 @@ def test_linked_embeddings_match_all_pairs(spark):
 def test_embeddings_of_nothing(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert near_duplicate_vectors(df).agg(F.count("*")).first()[0] == 0
+
+
+def test_a_forest_brings_close_vectors_together_at_every_width():
+    draw = np.random.default_rng(1)
+    for width in (64, 384, 768):
+        vectors = draw.normal(size=(8000, width))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        moved = draw.normal(size=(200, width))
+        moved -= (moved * vectors[:200]).sum(axis=1, keepdims=True) * vectors[:200]
+        moved /= np.linalg.norm(moved, axis=1, keepdims=True)
+        vectors = np.concatenate([vectors, 0.98 * vectors[:200] + math.sqrt(1 - 0.98**2) * moved])
+        forest = Forest(vectors, 4, 6, split_margin(width, 0.98, 0.5), 11)
+        met = set()
+        for tree in range(4):
+            rows, leaves = forest.leaves(vectors, tree)
+            placed = set(zip(rows, leaves))
+            met |= {r for r, leaf in placed if r < 200 and (r + 8000, leaf) in placed}
+            assert (np.bincount(leaves) ** 2.0).sum() < 0.1 * len(vectors) ** 2
+        assert len(met) >= 190

@@ -9,6 +9,7 @@ united. Exact copies are compared once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from tillscope.llm.components import connected_components
 from tillscope.session import saved
 
-# Splits are fitted on at most this many vectors; every vector is indexed.
-FIT_ROWS = 50_000
+# Splits are fitted on vectors with at most this many components together; every vector is indexed.
+FIT_VALUES = 1 << 22
 # A comparison task holds at most two tiles of this many vectors.
 TILE_ROWS = 2048
 
@@ -74,17 +75,28 @@ def _units(vectors: pd.Series) -> np.ndarray:
     return stacked / np.linalg.norm(stacked, axis=1, keepdims=True)
 
 
-def _plant(vectors: DataFrame, trees: int, leaf_rows: int, margin: float, seed: int,
-           ) -> dict[int, Forest]:
+def split_margin(width: int, min_cosine: float, spill: float) -> float:
+    """How near a split a unit vector goes to both sides.
+
+    Linked vectors are at most sqrt(2 - 2 * min_cosine) apart, and their heights
+    on a random direction differ by about 1 / sqrt(width) of that.
+    """
+    return spill * math.sqrt(max(2 - 2 * min_cosine, 0) / width)
+
+
+def _plant(vectors: DataFrame, trees: int, leaf_rows: int, min_cosine: float, spill: float,
+           seed: int) -> dict[int, Forest]:
     """A forest for each vector length, deep enough for the most frequent label."""
     sizes = (vectors.groupBy("width", "label").agg(F.count("*").alias("n"))
              .groupBy("width").agg(F.max("n").alias("n")).collect())
     forests = {}
     for size in sizes:
         sample = (vectors.where(F.col("width") == size["width"]).select("node", "vector")
-                  .orderBy(F.xxhash64("node"), "node").limit(FIT_ROWS).toPandas())
+                  .orderBy(F.xxhash64("node"), "node").limit(FIT_VALUES // size["width"])
+                  .toPandas())
         depth = max(int(np.ceil(np.log2(size["n"] / leaf_rows))), 0)
-        forests[size["width"]] = Forest(_units(sample["vector"]), trees, depth, margin, seed)
+        forests[size["width"]] = Forest(_units(sample["vector"]), trees, depth,
+                                        split_margin(size["width"], min_cosine, spill), seed)
     return forests
 
 
@@ -179,7 +191,7 @@ def _link_counts(min_cosine: float) -> Callable[..., pd.DataFrame]:
 
 def near_duplicate_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                            label_col: str = "label", min_cosine: float = 0.98, trees: int = 4,
-                           leaf_rows: int = 256, margin: float = 0.03, seed: int = 11,
+                           leaf_rows: int = 256, spill: float = 0.5, seed: int = 11,
                            ) -> DataFrame:
     """(id, n_links, component_id, kept) for every row of ``df``.
 
@@ -187,8 +199,8 @@ def near_duplicate_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: st
     at least ``min_cosine``. Rows with a null label or an unusable vector (null,
     zero, or with null or non-finite components) link with nothing. ``n_links``
     counts the other rows linked directly and ``component_id`` is the smallest
-    id reachable. ``margin`` is the height above and below a split within which
-    unit vectors go to both sides.
+    id reachable. ``spill`` widens the zone around a split from which vectors go
+    to both sides, see :func:`split_margin`.
     """
     vector = F.col(vector_col)
     usable = F.col(label_col).isNotNull() & _usable(vector)
@@ -199,7 +211,7 @@ def near_duplicate_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: st
                     .agg(F.min("id").cast("long").alias("node"), F.count("*").alias("copies"))
                     .withColumn("width", F.size("vector")), "vectors")
 
-    forests = _plant(vectors, trees, leaf_rows, margin, seed)
+    forests = _plant(vectors, trees, leaf_rows, min_cosine, spill, seed)
     leaves = saved(_assign(vectors, forests, trees), "leaves")
     found = saved(_compare(leaves, vectors, _spanning_links(min_cosine), "src long, dst long"),
                   "links")
