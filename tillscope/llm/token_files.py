@@ -15,6 +15,7 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -113,62 +114,82 @@ def _packed(values: np.ndarray) -> bytes:
     return np.ascontiguousarray(values, dtype="<u4").tobytes()
 
 
-class WordEncoder:
+def _byte_letters() -> list[str]:
+    """The letter that stands for each byte in byte-level vocabularies.
+
+    Printable bytes stand for themselves, all others for the letters from 256 on.
+    """
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(256, 512))
+    return [chr(b if b in printable else next(others)) for b in range(256)]
+
+
+class WordEncoder(dict):
     """Encodes texts like a tokenizers file that cuts at white space.
 
-    Such a tokenizer gives every word the same ids wherever it stands, so
-    repeated words are looked up. Where it also ignores the case of A-Z and cuts
-    before a closing mark, "Word," is looked up as "word" and ",". Added tokens
-    are matched as spelled, so words that hold one in any case stay as they are.
+    Such a tokenizer gives every word the same ids wherever it stands, so words
+    are looked up here and only unknown ones are encoded. Where it also ignores
+    the case of A-Z and cuts before a closing mark, "Word," is "word" and ",".
+    Where it keeps lower-case letters together, words of these go straight to its
+    model. Added tokens are matched as spelled, so words that hold one in any case
+    stay as they are.
     """
 
     def __init__(self, tokenizer_file: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
         self.added = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        sample = "Ab, c1's\n d"
-        whole = self.tokenizer.encode(sample, add_special_tokens=False).ids
-        if _packed(np.array(whole)) != b"".join(self._encode(sample.split())):
+        self.letters = _byte_letters()
+        if self._ids("Ab, c1's\n d") != b"".join(map(self._ids, ["Ab,", "c1's", "", "d"])):
             raise ValueError(f"{tokenizer_file} does not encode words independently")
         self.cuts_marks = all(
-            self._encode([f"AZ{last}{mark}"])[0] == b"".join(self._encode([f"az{last.lower()}", mark]))
+            self._ids(f"AZ{last}{mark}") == self._ids(f"az{last.lower()}") + self._ids(mark)
             for mark in _MARKS for last in ("B", "c", "1"))
+        self.keeps_letters = all(self._ids(word) == self._letter_ids(word)
+                                 for word in ("a", "qzxv", "wording", "été", "straße", "слово", "字"))
 
-    def _encode(self, words: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes()
-                for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _parts(self, word: str) -> tuple[str, ...]:
-        """Words whose ids, one after another, are those of ``word``."""
-        if not self.cuts_marks:
-            return (word,)
+    def _letter_ids(self, word: str) -> bytes:
+        if not word.isascii():
+            word = "".join([self.letters[b] for b in word.encode()])
+        return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self._new(word)
+        self[word] = ids
+        return ids
+
+    def _new(self, word: str) -> bytes:
         lower = word.lower()
-        for token in self.added:
-            if token in lower:
-                return (word,)
-        if word.isascii():
-            word = lower
+        if any([token in lower for token in self.added]):
+            return self._ids(word)
+        if self.keeps_letters and word == lower and word.isalpha() and is_normalized("NFC", word):
+            return self._letter_ids(word)
+        if not self.cuts_marks:
+            return self._ids(word)
         before = word[-2:-1]
         if word[-1:] in _MARKS and before.isascii() and before.isalnum():
-            return word[:-1], word[-1]
-        return (word,)
+            return self[word[:-1]] + self[word[-1]]
+        if word.isascii() and word != lower:
+            return self[lower]
+        return self._ids(word)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as unsigned 32-bit integers."""
-        if len(self.words) > _REMEMBERED // 2:
-            self.words, self.older = {}, self.words
-        # Only these two are white space to every library.
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        missing = set().union(*split).difference(self.words)
-        known = self.older.keys() & missing
-        self.words.update((w, self.older[w]) for w in known)
-        parts = {w: self._parts(w) for w in missing - known}
-        new = list(set().union(*parts.values()).difference(self.words))
-        self.words.update(zip(new, self._encode(new), strict=True))
-        find = self.words.__getitem__
-        self.words.update([(w, b"".join(map(find, p))) for w, p in parts.items()])
-        return [b"".join(map(find, words)) for words in split]
+        encoded = []
+        for text in texts:
+            if len(self) > _REMEMBERED // 2:
+                self.older = dict(self)
+                self.clear()
+            # Only these two are white space to every library.
+            encoded.append(b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))))
+        return encoded
 
 
 @lru_cache(maxsize=2)
