@@ -29,7 +29,7 @@ from tillscope.session import saved
 # Ids per shard; a longer document has a shard of its own.
 SHARD_IDS = 1 << 20
 # A pair is replaced while it occurs at least this often in its shard.
-LEAST_PAIRS = 256
+LEAST_PAIRS = 4
 # Words remembered per worker; half of them are the most recently used.
 _REMEMBERED = 1_000_000
 _MARKS = frozenset(".,;:!?")
