@@ -12,6 +12,7 @@ whole, and readers use any store that Spark reads.
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -32,7 +33,8 @@ SHARD_IDS = 1 << 20
 LEAST_PAIRS = 4
 # Words remembered per worker; half of them are the most recently used.
 _REMEMBERED = 1_000_000
-_MARKS = frozenset(".,;:!?")
+# A closing mark: one that ends a word of ASCII letters or digits.
+_MARK = re.compile(r"([.,;:!?])(?<=[a-zA-Z0-9].)(?=[ \n]|\Z)")
 _SHARD = ("part int, shard int, n_ids long, doc_ids binary, doc_sizes binary, first_rule int, "
           "rules binary, sizes binary, sequence binary")
 
@@ -129,10 +131,10 @@ class WordEncoder(dict):
 
     Such a tokenizer gives every word the same ids wherever it stands, so words
     are looked up here and only unknown ones are encoded. Where it also ignores
-    the case of A-Z and cuts before a closing mark, "Word," is "word" and ",".
+    case and cuts before a closing mark, "Word," is looked up as "word" and ",".
     Where it keeps lower-case letters together, words of these go straight to its
-    model. Added tokens are matched as spelled, so words that hold one in any case
-    stay as they are.
+    model. Added tokens are matched as spelled, so texts that hold one in any case
+    are only cut at white space.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -144,9 +146,8 @@ class WordEncoder(dict):
         self.letters = _byte_letters()
         if self._ids("Ab, c1's\n d") != b"".join(map(self._ids, ["Ab,", "c1's", "", "d"])):
             raise ValueError(f"{tokenizer_file} does not encode words independently")
-        self.cuts_marks = all(
-            self._ids(f"AZ{last}{mark}") == self._ids(f"az{last.lower()}") + self._ids(mark)
-            for mark in _MARKS for last in ("B", "c", "1"))
+        self.folds = all(self._ids(f"AÉ{last}{mark}") == self._ids(f"aé{last.lower()}") + self._ids(mark)
+                         for mark in ".,;:!?" for last in "Bc1")
         self.keeps_letters = all(self._ids(word) == self._letter_ids(word)
                                  for word in ("a", "qzxv", "wording", "été", "straße", "слово", "字"))
 
@@ -166,20 +167,20 @@ class WordEncoder(dict):
         return ids
 
     def _new(self, word: str) -> bytes:
-        lower = word.lower()
-        if any([token in lower for token in self.added]):
-            return self._ids(word)
-        if self.keeps_letters and word == lower and word.isalpha() and is_normalized("NFC", word):
+        if (self.keeps_letters and word.isalpha() and word == word.lower()
+                and is_normalized("NFC", word)):
             return self._letter_ids(word)
-        if not self.cuts_marks:
-            return self._ids(word)
-        before = word[-2:-1]
-        if word[-1:] in _MARKS and before.isascii() and before.isalnum():
-            return self[word[:-1]] + self[word[-1]]
-        if word.isascii() and word != lower:
-            return self[lower]
         return self._ids(word)
 
+    def _words(self, text: str) -> list[str]:
+        """Words whose ids, one after another, are those of ``text``."""
+        lower = text.lower()
+        # The lower case of a capital sigma depends on its place.
+        if self.folds and "Σ" not in text and not any([token in lower for token in self.added]):
+            text = _MARK.sub(r" \1", lower)
+        # Only these two are white space to every library.
+        return text.replace("\n", " ").split(" ")
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as unsigned 32-bit integers."""
         encoded = []
@@ -187,8 +188,7 @@ class WordEncoder(dict):
             if len(self) > _REMEMBERED // 2:
                 self.older = dict(self)
                 self.clear()
-            # Only these two are white space to every library.
-            encoded.append(b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))))
+            encoded.append(b"".join(map(self.__getitem__, self._words(text))))
         return encoded
 
 
