@@ -180,3 +180,15 @@ def test_words_looked_up_in_parts_encode_like_the_whole_text():
              "<|ENDOFTEXT|> a<|EndOfText|>, <|StartOfText|>. <|endoftext|> X<|startoftext|>Y,"]
     want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
     assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in encoder.encode(texts)] == want
+
+
+def test_unpunctuated_texts_stay_like_their_edits(spark):
+    draw = random.Random(8)
+    words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(400)]
+    cjk = "".join(chr(draw.randrange(0x4E00, 0x9000)) + "。" * (i % 9 == 0) for i in range(900))
+    rows = [(" ".join(words[:200]), " ".join(words[:100] + words[300:])), (cjk, cjk[:450] + "x" * 450)]
+    for row in spark.createDataFrame(rows, "a string, b string").select(
+            *[fp.fingerprint(F.col(c)).alias(c) for c in "ab"]).select(
+            fp.likeness(F.col("a"), F.col("b"), fp.moments(F.col("a")), fp.moments(F.col("b")))
+            .alias("near")).collect():
+        assert 0.2 < row.near < 0.8

@@ -28,12 +28,29 @@ _FIELDS = (0, 16, 32, 48)
 _MASK = 0x0001000100010001
 COUNTERS = HASHES * _STEPS * len(_FIELDS)
 
-# Passages are lines, and long lines are cut after their sentences.
-_PASSAGE_END = r"(?<=[.!?])\s+|\s*\n\s*"
+# Passages are lines cut after their sentences, also where no space follows these.
+_PASSAGE_END = r"(?<=[.!?])\s+|(?<=[。！？।؟۔])\s*|\s*\n\s*"
+# A passage of more characters is cut again, after one word in WORDS on average.
+LONG_PASSAGE = 40
+WORDS = 4
 
 
 def _passages(text: Column) -> Column:
-    return F.filter(F.split(F.coalesce(text, F.lit("")), _PASSAGE_END), lambda p: p != "")
+    sentences = F.split(F.coalesce(text, F.lit("")), _PASSAGE_END)
+    pieces = F.transform(sentences, lambda s: F.when(F.length(s) > LONG_PASSAGE, _cut(s))
+                         .otherwise(F.array(s)))
+    return F.filter(F.flatten(pieces), lambda p: p != "")
+
+
+def _cut(sentence: Column) -> Column:
+    """Pieces of a sentence that end at words chosen by their hash.
+
+    The words themselves decide, so an edit moves no cut in the rest of the text.
+    """
+    def ended(word: Column) -> Column:
+        last = F.pmod(F.xxhash64(word), F.lit(WORDS)) == 0
+        return F.concat(word, F.when(last, "\n").otherwise(" "))
+    return F.split(F.array_join(F.transform(F.split(sentence, r"\s+"), ended), ""), "\n")
 
 
 def fingerprint(text: Column) -> Column:
