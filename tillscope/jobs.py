@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillscope.functions.labels import UNKNOWN_CATEGORY
 from tillscope.functions.time import parse_timestamp_text
 from tillscope.operators import cleaning
-from tillscope.plans import (advice, categories, customers, markets, modelling, pipeline, prepare,
-                             profiling, reports, sketches)
+from tillscope.plans import (advice, categories, customers, declines, markets, modelling, pipeline,
+                             places, prepare, profiling, reports, sketches)
 from tillscope.plans import merchants as upkeep
 from tillscope.session import checkpointed, fresh_dir, output_path, saved
 from tillscope.sources import versioned
 from tillscope.sources.sinks import write_report_csv, write_table
-from tillscope.streaming import deliveries, redeliveries, streams
+from tillscope.streaming import deliveries, redeliveries, screening, streams
 from tillscope.sources.tables import (
     read_data_dictionary,
     read_merchant_updates,
@@ -261,6 +261,14 @@ def repair_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.repair_categories(sales(spark, data_dir), merchants(spark, data_dir))
 
 
+def city_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return places.city_catchment(sales(spark, data_dir))
+
+
+def declined_sale_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return declines.declined_sale_outcomes(sales(spark, data_dir))
+
+
 # -- generic cleaning operators over the clean sales ---------------------------
 
 def fill_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,6 +429,17 @@ def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return redeliveries.redelivery_audit(compared)
 
 
+def screen_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the deliveries fit for loading and those held back, each apart."""
+    raw = raw_new_transactions(spark, data_dir)
+    screened = checkpointed(screening.screen_deliveries(sales(spark, data_dir),
+                                                        prepare.clean_transactions(raw)))
+    path = fresh_dir(spark, "screened")
+    for rows, name in zip(screening.split_deliveries(raw, screened), ("passed", "held")):
+        write_table(rows, f"{path}/{name}")
+    return screened
+
+
 def _streamed(spark: SparkSession, data_dir: str, home: str | None,
               job: Callable[..., DataFrame]) -> DataFrame:
     """Run a stream over the deliveries it has not seen yet, one file a batch.
