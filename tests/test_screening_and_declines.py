@@ -90,6 +90,36 @@ def test_screened_deliveries(spark, data_dir):
         assert all(got[(*delivery, c)][4] == held for c in screening.CHECKED)
 
 
+def test_monthly_restatements(spark, data_dir):
+    def totals(rows):
+        found = defaultdict(lambda: (0, 0))
+        for r in rows:
+            month = r.purchase_date and r.purchase_date.date().replace(day=1)
+            n, amount = found[month]
+            found[month] = n + 1, amount + (r.purchase_amount or 0)
+        return found
+
+    history = jobs.sales(spark, data_dir).collect()
+    delivered = prepare.clean_transactions(jobs.raw_new_transactions(spark, data_dir)).collect()
+    want, before, loaded = set(), defaultdict(lambda: (0, 0)), {}
+    by_arrival = defaultdict(lambda: defaultdict(list))
+    for r in delivered:
+        by_arrival[r.ingested_at][r.batch_id].append(r)
+    for known_at in [None, *sorted(by_arrival)]:
+        loaded |= {b: totals(rows) for b, rows in by_arrival[known_at].items()} if known_at else {
+            None: totals(history)}
+        after = defaultdict(lambda: (0, 0))
+        for months in loaded.values():
+            for month, (n, amount) in months.items():
+                after[month] = after[month][0] + n, after[month][1] + amount
+        for month in before.keys() | after.keys():
+            (n, amount), (was, old) = after[month], before[month]
+            if (n, amount) != (was, old):
+                want.add((month, known_at, n, amount, n - was, amount - old))
+        before = after
+    assert {tuple(r) for r in jobs.monthly_sales_restatements(spark, data_dir).collect()} == want
+
+
 def test_held_rows_stay_apart(spark):
     rows = spark.createDataFrame([("B1", 1), ("B2", 1), ("B2", 2)], "batch_id string, ingested_at int")
     screened = rows.selectExpr("*", "batch_id = 'B2' and ingested_at = 2 held")

@@ -27,7 +27,7 @@ from tillscope.plans import merchants as upkeep
 from tillscope.session import checkpointed, fresh_dir, output_path, saved
 from tillscope.sources import versioned
 from tillscope.sources.sinks import write_report_csv, write_table
-from tillscope.streaming import deliveries, redeliveries, screening, streams
+from tillscope.streaming import deliveries, redeliveries, restatements, screening, streams
 from tillscope.sources.tables import (
     read_data_dictionary,
     read_merchant_updates,
@@ -429,6 +429,11 @@ def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return redeliveries.redelivery_audit(compared)
 
 
+def monthly_sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restatements.monthly_sales_restatements(
+        sales(spark, data_dir), prepare.clean_transactions(raw_new_transactions(spark, data_dir)))
+
+
 def screen_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the deliveries fit for loading and those held back, each apart."""
     raw = raw_new_transactions(spark, data_dir)
