@@ -13,6 +13,7 @@ from tests.small import raw_deliveries, raw_merchants, raw_sales
 from tillscope import jobs
 from tillscope.plans import customers, markets, prepare, reports
 from tillscope.plans.categories import repair_categories
+from tillscope.sources.tables import MERCHANTS_SCHEMA
 from tillscope.streaming import redeliveries
 
 SALE = "card_id string, purchase_date timestamp_ntz, category string, purchase_amount decimal(12,2)"
@@ -95,6 +96,29 @@ def test_market_gaps(spark, sf_dir):
         assert abs(sum(r.gap for r in here)) < 1e-9 * sum(abs(r.expected_sales) for r in here) + 1e-6
 
 
+def test_operator_market_shares(spark, sf_dir):
+    # m1 and m3 are linked through a repeated row of m2; m5's null group links nothing.
+    groups = [("m3", 7), (" M2 ", 7), ("m2", 8), ("m2", 8), ("m1", 8), ("m4", None), ("m5", None),
+              (None, 7), (None, 9), ("m6", 9)]
+    listed = spark.createDataFrame([(key, group, *[None] * 10) for key, group in groups],
+                                   MERCHANTS_SCHEMA)
+    sold = [("m3", 1, "a"), ("M2", 1, "a"), ("m4", 1, "a"), ("m4", 1, "a"), ("m5", 1, "a"),
+            ("m9", 2, "a"), ("m6", 2, "a"), (None, 2, "a"), ("m1", -1, "a"), ("m1", None, "a"),
+            ("m1", 1, " "), ("m1", 3, None)]
+    sales = prepare.clean_transactions(raw_sales(
+        spark, [(key, city, 1, category, None, 1, 1) for key, city, category in sold]))
+    got = markets.operator_market_shares(sales, listed).collect()
+    assert sorted(map(tuple, got)) == [("1", "a", 4, 3, 5, "m1", 0.4, 9 / 25),
+                                       ("2", "a", 2, 2, 2, "m6", 0.5, 0.5)]
+    alone = markets.operator_market_shares(sales, listed.limit(0)).collect()
+    assert sorted(map(tuple, alone))[0] == ("1", "a", 4, 4, 5, "m4", 0.4, 7 / 25)
+
+    for r in jobs.operator_market_shares(spark, sf_dir).collect():
+        assert 1 / r.num_operators <= r.concentration + 1e-12
+        assert r.concentration <= r.leader_share + 1e-12
+        assert r.num_operators <= r.num_merchants <= r.num_sales
+
+
 def test_repaired_categories(spark, sf_dir):
     # Made-up spellings: a tab, a no-break space and a combining accent.
     merchants = prepare.clean_merchants(raw_merchants(spark, [("m1", "x", 1, 1)])).drop(

@@ -257,6 +257,10 @@ def market_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.market_gaps(sales(spark, data_dir))
 
 
+def operator_market_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return markets.operator_market_shares(sales(spark, data_dir), raw_merchants(spark, data_dir))
+
+
 def repair_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.repair_categories(sales(spark, data_dir), merchants(spark, data_dir))
 

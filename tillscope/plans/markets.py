@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators.aggregate import AMOUNT
+from tillscope.operators.components import connected_components
+from tillscope.operators.joins import skew_safe_left_join
+from tillscope.plans.prepare import apply_cleaning_rules
 from tillscope.session import saved
 
 
@@ -42,3 +45,45 @@ def market_gaps(sales: DataFrame) -> DataFrame:
         F.coalesce("num_merchants", F.lit(0)).cast("long").alias("num_merchants"),
         total.alias("total_sales"), expected.alias("expected_sales"),
         (expected - total.cast("double")).alias("gap"))
+
+
+def merchant_operators(raw_merchants: DataFrame) -> DataFrame:
+    """(merchant_id, operator) for every clean merchant key that has a group.
+
+    Keys that share a merchant group belong to one operator, also through other
+    keys, and the operator is named by the smallest of them. All raw rows count,
+    as a key's repeated rows may name different groups.
+    """
+    listed = saved(apply_cleaning_rules(raw_merchants).select("merchant_id", "merchant_group_id")
+                   .dropna().distinct(), "merchant-groups")
+    first = listed.groupBy("merchant_group_id").agg(F.min("merchant_id").alias("first"))
+    links = skew_safe_left_join(listed, first, ["merchant_group_id"])
+    return connected_components(links.select(F.col("merchant_id").alias("src"),
+                                             F.col("first").alias("dst"))
+                                ).toDF("merchant_id", "operator")
+
+
+def operator_market_shares(sales: DataFrame, raw_merchants: DataFrame) -> DataFrame:
+    """How far one operator dominates each category in each city.
+
+    Shops of one operator count as one competitor; a merchant without a group is
+    its own. ``concentration`` is the sum of all operators' squared shares of the
+    sales: 1 for a monopoly, 1 / ``num_operators`` among equals. Sales shrink to
+    one row per city, category and merchant before they meet the operators.
+    """
+    per_merchant = (sales_in_known_places(sales).where("merchant_id is not null")
+                    .groupBy("city_id", "category", "merchant_id").agg(F.count("*").alias("n")))
+    known = merchant_operators(raw_merchants)
+    per_operator = (per_merchant.join(known, "merchant_id", "left")
+                    .groupBy("city_id", "category",
+                             F.coalesce("operator", "merchant_id").alias("operator"))
+                    .agg(F.count("*").alias("merchants"), F.sum("n").alias("n")))
+    square = F.col("n").cast("decimal(19,0)") * F.col("n")
+    return (per_operator.groupBy("city_id", "category")
+            .agg(F.sum("merchants").alias("num_merchants"), F.count("*").alias("num_operators"),
+                 F.sum("n").alias("num_sales"), F.min(F.struct(-F.col("n"), "operator")).alias("top"),
+                 F.max("n").alias("most"), F.sum(square).cast("double").alias("squares"))
+            .select("city_id", "category", "num_merchants", "num_operators", "num_sales",
+                    F.col("top.operator").alias("leader"),
+                    (F.col("most") / F.col("num_sales")).alias("leader_share"),
+                    (F.col("squares") / F.pow("num_sales", F.lit(2))).alias("concentration")))
