@@ -7,10 +7,11 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from tillscope.llm.components import connected_components
-from tillscope.llm.simhash import near_copy_groups, text_fingerprint
+from tillscope.llm.simhash import (block_count, linked_fingerprints, near_copy_groups,
+                                    text_fingerprint)
 from tillscope.llm.tables import keep_one_per_group
 from tillscope.llm.vectors import Forest, near_duplicate_vectors, split_margin
+from tillscope.operators.components import connected_components
 
 
 def grouped(nodes, linked):
@@ -75,6 +76,36 @@ def test_near_copy_groups_match_all_pairs(spark):
     assert kept.columns == docs.columns
 
 
+def test_links_join_the_same_fingerprints_as_all_pairs(spark):
+    rng = random.Random(5)
+
+    def flipped(fp, bits):
+        return fp ^ sum(1 << b for b in rng.sample(range(64), bits))
+
+    centres = [rng.getrandbits(64) for _ in range(30)]
+    prints = {flipped(c, rng.randrange(7)) for c in centres for _ in range(12)}
+    prints |= {flipped(centres[0], rng.randrange(3)) for _ in range(300)}  # a dense group
+    prints |= {0, 2**64 - 1, 15, 31, 2**63}
+    prints = dict(enumerate(sorted(prints)))
+    nodes = spark.createDataFrame([(i, p - 2**64 if p >= 2**63 else p) for i, p in prints.items()],
+                                  "node long, fp long")
+    for max_bits in (0, 2, 4, 9):
+        links = linked_fingerprints(nodes, max_bits).collect()
+        joined = {i: set() for i in prints}
+        for src, dst in links:
+            joined[src].add(dst)
+            joined[dst].add(src)
+        near = {i: {j for j in prints if (prints[i] ^ prints[j]).bit_count() <= max_bits}
+                for i in prints}
+        assert grouped(prints, lambda a, b: b in joined[a]) == grouped(prints, lambda a, b: b in near[a])
+
+
+def test_more_fingerprints_are_cut_into_more_blocks():
+    assert [block_count(n, 4) for n in (0, 7000, 10**6, 10**8, 10**9)] == [5, 5, 6, 7, 8]
+    assert block_count(10**12, 4) == 9 and block_count(10**12, 0) > 0
+    assert all(block_count(10**12, bits) > bits for bits in range(64))
+
+
 def test_one_row_per_group_with_repeated_and_missing_ids(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (None, "b"), (None, "b")],
                                  "doc_id long, text string")

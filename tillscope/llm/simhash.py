@@ -5,36 +5,40 @@ more than half of the shingles have it set. Documents are near copies when
 their fingerprints differ in few bits, and a group is everything reachable
 over such links.
 
-Comparing all fingerprints with each other is quadratic. Instead the distance
-of every fingerprint to a set of fixed reference fingerprints (pivots) is
-computed once. By the triangle inequality two fingerprints within ``max_bits``
-of each other have distances to any pivot that differ by at most ``max_bits``.
-The same holds inside any group of bit positions, and over disjoint groups the
-differences add up. With ``max_bits + 2`` groups, two linked fingerprints
-therefore agree exactly with every pivot distance in at least two groups: an
-equi-join on those distances finds every candidate, and no link is lost. The
-survivors are verified on the full fingerprints.
+Comparing all fingerprints with each other is quadratic. Fingerprints that
+differ in at most ``k`` bits agree in all but ``k`` of any disjoint blocks of
+bits, so an equi-join on the blocks they may agree in finds every candidate. The
+distance of every fingerprint to many fixed reference fingerprints (pivots) is
+computed once. By the triangle inequality the distances of two linked ones to any
+pivot differ by at most ``k``, so candidates whose largest difference exceeds it
+are discarded, and the survivors are verified on the full fingerprints.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
-from tillscope.llm.components import connected_components
-from tillscope.session import checkpointed
+from tillscope.operators.components import connected_components
+from tillscope.session import checkpointed, saved
 
 BITS = 64
 HASH_SEED = 42
-# Distances inside a group of at most 15 bits fit four bits, so sixteen pivots
-# fill one 64-bit coordinate.
 PIVOTS = 16
+# A distance takes one byte, so a long holds those to eight pivots.
+_PACKED = 8
+# Sets of blocks that a fingerprint is listed under, at most.
+MOST_KEYS = 130
+# Sorted neighbours that a fingerprint is compared with before all other candidates.
+_NEIGHBOURS = 8
 _CHUNK = 1 << 16
 
 
@@ -77,23 +81,64 @@ def _pivots() -> list[int]:
     return [int(x) for x in np.random.default_rng(64).integers(-2**63, 2**63 - 1, PIVOTS)]
 
 
-def _group_masks(groups: int) -> list[int]:
-    """Disjoint sets of bit positions that cover the fingerprint, as signed masks."""
-    masks = [sum(1 << int(b) for b in part) for part in np.array_split(np.arange(BITS), groups)]
-    return [m - 2**64 if m >= 2**63 else m for m in masks]
+def pivot_distances(fp: Column) -> list[Column]:
+    """The distances of ``fp`` to all pivots, eight to a long."""
+    distances = [F.bit_count(fp.bitwiseXOR(F.lit(p))).cast("long") for p in _pivots()]
+    return [reduce(Column.bitwiseOR, [F.shiftleft(d, 8 * i) for i, d in
+                                      enumerate(distances[first:first + _PACKED])])
+            for first in range(0, PIVOTS, _PACKED)]
 
 
-def _pivot_distances(fp: Column, mask: int) -> Column:
-    """Distances of ``fp`` to every pivot inside ``mask``, packed into one long."""
-    packed = F.lit(0).cast("long")
-    for i, pivot in enumerate(_pivots()):
-        distance = F.bit_count(fp.bitwiseXOR(F.lit(pivot)).bitwiseAND(F.lit(mask)))
-        packed = packed.bitwiseOR(F.shiftleft(distance.cast("long"), 4 * i))
-    return packed
+def _may_link(left: list[Column], right: list[Column], max_bits: int) -> Column:
+    """Whether no pivot tells two fingerprints apart, from their packed distances."""
+    def distance(packed: Column, i: int) -> Column:
+        return F.shiftright(packed, 8 * i).bitwiseAND(F.lit(127))
+    return reduce(Column.__and__, [F.abs(distance(a, i) - distance(b, i)) <= max_bits
+                                   for a, b in zip(left, right, strict=True)
+                                   for i in range(_PACKED)])
 
 
-def _differing(a: str, b: str) -> Column:
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
+def block_count(fingerprints: int, max_bits: int) -> int:
+    """Blocks to cut a fingerprint into, at least ``max_bits`` + 1.
+
+    More blocks mean longer keys, which fewer unrelated fingerprints share, but
+    also more of them. The fewest are taken for which a key is shared by less
+    than one unrelated fingerprint on average, within MOST_KEYS.
+    """
+    blocks = max_bits + 1
+    while (blocks < BITS and comb(blocks + 1, max_bits) <= MOST_KEYS
+           and fingerprints > 2 ** (BITS * (blocks - max_bits) / blocks)):
+        blocks += 1
+    return blocks
+
+
+def _block_keys(fp: Column, blocks: int, max_bits: int) -> Column:
+    """A key for every set of blocks that linked fingerprints may agree in."""
+    masks = [sum(1 << int(b) for b in part) for part in np.array_split(np.arange(BITS), blocks)]
+    agreeing = [sum(chosen) for chosen in combinations(masks, blocks - max_bits)]
+    return F.array(*[F.xxhash64(F.lit(i), fp.bitwiseAND(F.lit(m - 2**64 if m >= 2**63 else m)))
+                     for i, m in enumerate(agreeing)])
+
+
+def _neighbour_links(listed: DataFrame, max_bits: int) -> DataFrame:
+    """A link (src, dst) from each listed fingerprint to the nearest linked one before it.
+
+    Ranges of keys and fingerprints are sorted apart, so a frequent key is spread
+    over tasks. Neighbours in different ranges or batches are not compared.
+    """
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            key, fp, node = (batch[c].to_numpy() for c in ("key", "fp", "node"))
+            found = np.zeros(len(batch), dtype=np.int64)
+            for step in range(_NEIGHBOURS, 0, -1):
+                near = ((key[step:] == key[:-step])
+                        & (np.bitwise_count((fp[step:] ^ fp[:-step]).view(np.uint64)) <= max_bits))
+                found[step:][near] = step
+            src = np.flatnonzero(found)
+            yield pd.DataFrame({"src": node[src], "dst": node[src - found[src]]}).drop_duplicates()
+
+    return (listed.repartitionByRange("key", "fp").sortWithinPartitions("key", "fp")
+            .mapInPandas(link, "src long, dst long").distinct())
 
 
 def linked_fingerprints(nodes: DataFrame, max_bits: int) -> DataFrame:
@@ -102,39 +147,36 @@ def linked_fingerprints(nodes: DataFrame, max_bits: int) -> DataFrame:
     ``nodes`` holds distinct fingerprints ``fp`` with a long ``node`` each. In
     a dense group of near copies almost all pairs are linked, so listing them
     all would grow with the square of the group. First each fingerprint is
-    compared with its neighbour in every candidate list, which joins a dense
-    group with few links. Then only pairs whose ends are not yet connected are
-    looked up, which adds every link still missing.
+    compared with its sorted neighbours under every key, which joins a dense
+    group with few links. What is connected then is one part. A key whose
+    fingerprints are all in one part has no link to add; under the others, every
+    fingerprint outside the key's largest part is compared with those of other parts.
     """
-    groups = max_bits + 2
-    if -(-BITS // groups) > 15:
-        raise ValueError("max_bits must be at least 3")
-    coords = nodes.select("node", "fp", *[_pivot_distances(F.col("fp"), m).alias(f"c{i}")
-                                          for i, m in enumerate(_group_masks(groups))])
-    keys = F.array(*[F.xxhash64(F.lit(k), f"c{i}", f"c{j}")
-                     for k, (i, j) in enumerate(combinations(range(groups), 2))])
-    listed = coords.select("node", "fp", F.explode(keys).alias("key"))
-
-    order = Window.partitionBy("key").orderBy("fp")
-    neighbours = (listed.select("node", "fp", F.lag("node").over(order).alias("other"),
-                                F.lag("fp").over(order).alias("other_fp"))
-                  .where(_differing("fp", "other_fp") <= max_bits)
-                  .select(F.col("node").alias("src"), F.col("other").alias("dst")).distinct())
-    neighbours = checkpointed(neighbours)
-    first = connected_components(neighbours)
+    blocks = block_count(nodes.count(), max_bits)
+
+    def listed(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.select(*columns, F.explode(_block_keys(F.col("fp"), blocks, max_bits))
+                           .alias("key"))
+
+    first = checkpointed(connected_components(
+        checkpointed(_neighbour_links(listed(nodes, "node", "fp"), max_bits))))
 
     placed = checkpointed(nodes.join(first, "node", "left").select(
-        "node", "fp", F.coalesce("component", "node").alias("part")))
-    coords = placed.select("node", "fp", "part",
-                           *[_pivot_distances(F.col("fp"), m).alias(f"c{i}")
-                             for i, m in enumerate(_group_masks(groups))])
-    listed = coords.select("node", "fp", "part", F.explode(keys).alias("key"))
-    left = listed.toDF("src", "a", "a_part", "key")
-    right = listed.toDF("dst", "b", "b_part", "key")
-    missing = left.join(right, (left["key"] == right["key"]) & (F.col("a") < F.col("b"))
-                        & (F.col("a_part") != F.col("b_part"))
-                        & (_differing("a", "b") <= max_bits))
-    return (missing.select(F.col("a_part").alias("src"), F.col("b_part").alias("dst")).distinct()
+        "fp", F.coalesce("component", "node").alias("part"),
+        *[c.alias(f"d{i}") for i, c in enumerate(pivot_distances(F.col("fp")))]))
+    mixed = (listed(placed, "part").groupBy("key", "part").agg(F.count("*").alias("n"))
+             .groupBy("key").agg(F.max(F.struct("n", "part"))["part"].alias("largest"),
+                                 F.count("*").alias("parts")).where("parts > 1"))
+    distances = [c for c in placed.columns if c.startswith("d")]
+    open_rows = saved(listed(placed, *placed.columns).join(mixed.select("key", "largest"), "key"),
+                      "open-keys")
+    a, b = open_rows.where("part <> largest").alias("a"), open_rows.alias("b")
+    once = (F.col("b.part") == F.col("b.largest")) | (F.col("a.fp") < F.col("b.fp"))
+    missing = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.part") != F.col("b.part"))
+                     & once & _may_link([F.col(f"a.{d}") for d in distances],
+                                        [F.col(f"b.{d}") for d in distances], max_bits)
+                     & (F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp"))) <= max_bits))
+    return (missing.select(F.col("a.part").alias("src"), F.col("b.part").alias("dst")).distinct()
             .unionByName(first.select(F.col("node").alias("src"),
                                       F.col("component").alias("dst"))))
 
