@@ -12,14 +12,16 @@ whole, and readers use any store that Spark reads.
 
 from __future__ import annotations
 
-import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,8 +35,10 @@ SHARD_IDS = 1 << 20
 LEAST_PAIRS = 4
 # Words remembered per worker; half of them are the most recently used.
 _REMEMBERED = 1_000_000
+# Texts are encoded together up to this many characters.
+_LOT_CHARS = 1 << 22
 # A closing mark: one that ends a word of ASCII letters or digits.
-_MARK = re.compile(r"([.,;:!?])(?<=[a-zA-Z0-9].)(?=[ \n]|\Z)")
+_MARK = r"([a-zA-Z0-9])([.,;:!?])( |$)"
 _SHARD = ("part int, shard int, n_ids long, doc_ids binary, doc_sizes binary, first_rule int, "
           "rules binary, sizes binary, sequence binary")
 
@@ -129,12 +133,12 @@ def _byte_letters() -> list[str]:
 class WordEncoder(dict):
     """Encodes texts like a tokenizers file that cuts at white space.
 
-    Such a tokenizer gives every word the same ids wherever it stands, so words
-    are looked up here and only unknown ones are encoded. Where it also ignores
-    case and cuts before a closing mark, "Word," is looked up as "word" and ",".
-    Where it keeps lower-case letters together, words of these go straight to its
-    model. Added tokens are matched as spelled, so texts that hold one in any case
-    are only cut at white space.
+    Such a tokenizer gives every word the same ids wherever it stands, so the
+    distinct words of many texts are looked up here, once each, and only unknown
+    ones are encoded. Where it also ignores case and cuts before a closing mark,
+    "Word," is looked up as "word" and ",". Where it keeps lower-case letters
+    together, words of these go straight to its model. Added tokens are matched as
+    spelled, so texts that hold one in any case are only cut at white space.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -172,24 +176,45 @@ class WordEncoder(dict):
             return self._letter_ids(word)
         return self._ids(word)
 
-    def _words(self, text: str) -> list[str]:
-        """Words whose ids, one after another, are those of ``text``."""
-        lower = text.lower()
-        # The lower case of a capital sigma depends on its place.
-        if self.folds and "Σ" not in text and not any([token in lower for token in self.added]):
-            text = _MARK.sub(r" \1", lower)
+    def _words(self, texts: list[str]) -> pa.LargeListArray:
+        """Words of each text whose ids, one after another, are those of the text."""
+        folded, folds = [], []
+        for text in texts:
+            lower = text.lower()
+            # The lower case of a capital sigma depends on its place.
+            folds.append(self.folds and "Σ" not in text
+                         and not any([token in lower for token in self.added]))
+            folded.append(lower if folds[-1] else text)
         # Only these two are white space to every library.
-        return text.replace("\n", " ").split(" ")
+        lines = pc.replace_substring(pa.array(folded, pa.large_string()), "\n", " ")
+        marked = pc.replace_substring_regex(lines, _MARK, r"\1 \2\3")
+        return pc.split_pattern(pc.if_else(pa.array(folds, pa.bool_()), marked, lines), " ")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as unsigned 32-bit integers."""
-        encoded = []
-        for text in texts:
-            if len(self) > _REMEMBERED // 2:
-                self.older = dict(self)
-                self.clear()
-            encoded.append(b"".join(map(self.__getitem__, self._words(text))))
-        return encoded
+        if len(self) > _REMEMBERED // 2:
+            self.older = dict(self)
+            self.clear()
+        words = self._words(texts)
+        numbered = words.flatten().dictionary_encode()
+        known = map(self.__getitem__, numbered.dictionary.to_numpy(zero_copy_only=False))
+        ids = pa.array(known, pa.large_binary()).take(numbered.indices)
+        # Taken values lie one after another, so a text's ids are one stretch of them.
+        _, offsets, data = ids.buffers()
+        ends = np.frombuffer(offsets, dtype=np.int64)[words.offsets.to_numpy()].tolist()
+        packed = memoryview(data or b"")
+        return [bytes(packed[a:b]) for a, b in pairwise(ends)]
+
+
+def _lots(texts: list[str]) -> Iterator[slice]:
+    """Stretches of ``texts`` of about _LOT_CHARS characters; a longer text is one of its own."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        if size and size + len(text) > _LOT_CHARS:
+            yield slice(start, i)
+            start, size = i, 0
+        size += len(text)
+    yield slice(start, len(texts))
 
 
 @lru_cache(maxsize=2)
@@ -222,10 +247,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         size = shard = 0
         end = array("I", [end_id]).tobytes()
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                rows = batch.iloc[start:start + 256]
-                texts = ["" if t is None else t for t in rows["text"]]
-                for doc, packed in zip(rows["id"], encoder.encode(texts), strict=True):
+            texts = ["" if t is None else t for t in batch["text"]]
+            for lot in _lots(texts):
+                for doc, packed in zip(batch["id"][lot], encoder.encode(texts[lot]), strict=True):
                     ids = np.frombuffer(packed + end, dtype=np.uint32)
                     if size and size + len(ids) > SHARD_IDS:
                         yield pd.DataFrame([_shard_row(part, shard, open_docs)])
