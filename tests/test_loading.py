@@ -10,6 +10,7 @@ import pytest
 from tests.small import EXAMPLE_MERCHANTS, EXAMPLE_SALES, raw_deliveries, raw_merchants, raw_sales
 from tillscope.plans import merchants as upkeep
 from tillscope.plans import prepare
+from tillscope.session import settings
 from tillscope.sources import versioned
 from tillscope.streaming import deliveries, streams
 
@@ -139,6 +140,18 @@ def test_stream_totals_hold_one_row_per_key(spark, tmp_path):
         [("m1", 4, 13.0, T3), ("m2", 3, 25.0, T2), (None, 2, 4.0, T3)], key=str)
 
 
+@pytest.mark.parametrize("job", [streams.stream_merchant_totals])
+def test_stream_state_does_not_follow_the_shuffle_partitions(spark, tmp_path, job):
+    landing, cp = str(tmp_path / "landing"), tmp_path / "cp"
+    os.makedirs(landing)
+    _stage(spark, landing, "d1", FIRST, 1_600_000_000)
+    cores = spark.sparkContext.defaultParallelism
+    with settings(spark, {"spark.sql.shuffle.partitions": str(cores + 5)}):
+        assert job(spark, landing, str(tmp_path / "out"), str(cp)).count() == 2
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 5)
+    assert sum(p.name.isdigit() for p in (cp / "state" / "0").iterdir()) == cores
+
+
 def test_names_as_of_the_purchase(spark):
     # Made-up changes: two at one instant, then a delete.
     noon = datetime(2018, 3, 10, 12)
