@@ -140,7 +140,8 @@ def test_stream_totals_hold_one_row_per_key(spark, tmp_path):
         [("m1", 4, 13.0, T3), ("m2", 3, 25.0, T2), (None, 2, 4.0, T3)], key=str)
 
 
-@pytest.mark.parametrize("job", [streams.stream_merchant_totals, streams.stream_hourly_sales])
+@pytest.mark.parametrize("job", [
+    streams.stream_merchant_totals, streams.stream_hourly_sales, streams.stream_monthly_sales])
 def test_stream_state_does_not_follow_the_shuffle_partitions(spark, tmp_path, job):
     landing, cp = str(tmp_path / "landing"), tmp_path / "cp"
     os.makedirs(landing)
