@@ -61,6 +61,20 @@ def test_any_order_and_reruns_give_the_same_rows(spark, tmp_path, expected, orde
     assert table_rows(spark, table) == expected
 
 
+def test_history_is_written_without_sorting_it_by_batch(spark, tmp_path, monkeypatch):
+    key, commit, writers = "spark.sql.maxConcurrentOutputFileWriters", versioned.commit_version, []
+
+    def observed(*args):
+        writers.append(int(spark.conf.get(key)))  # with none, Spark sorts before it writes
+        return commit(*args)
+
+    before = spark.conf.get(key)
+    monkeypatch.setattr(versioned, "commit_version", observed)
+    table = fresh_table(spark, str(tmp_path / "t"))
+    assert writers == [1] and spark.conf.get(key) == before
+    assert sum(table_rows(spark, table).values()) == len(EXAMPLE_SALES)
+
+
 def test_upsert_rerun_changes_nothing(spark, tmp_path):
     root = str(tmp_path / "merchants")
     base = prepare.clean_merchants(raw_merchants(spark, EXAMPLE_MERCHANTS))
