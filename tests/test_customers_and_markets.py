@@ -175,3 +175,21 @@ def test_redeliveries_are_compared_as_multisets(spark, sf_dir):
 
     for r in jobs.redelivery_audit(spark, sf_dir).collect():
         assert r.rows_after == r.rows_before - r.rows_dropped + r.rows_added
+
+
+def test_baskets_are_mined_in_tasks_of_bounded_size(spark, monkeypatch):
+    fit, parts, count = customers.FPGrowth.fit, [], 3 * spark.sparkContext.defaultParallelism
+
+    def observed(self, baskets):
+        parts.append(baskets.rdd.getNumPartitions())
+        return fit(self, baskets)
+
+    monkeypatch.setattr(customers, "TASK_BASKETS", 1)
+    monkeypatch.setattr(customers.FPGrowth, "fit", observed)
+    sales = spark.range(count).selectExpr(
+        "cast(id as string) as card_id", "timestamp_ntz'2017-03-01 10:00:00' as purchase_date",
+        "explode(array('books', 'fuel')) as category")
+    rules = customers.category_basket_rules(sales).collect()
+    assert parts == [count]
+    assert {(r.antecedent[0], r.consequent, r.num_baskets) for r in rules} == {
+        ("books", "fuel", count), ("fuel", "books", count)}
