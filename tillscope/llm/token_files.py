@@ -34,9 +34,9 @@ SHARD_IDS = 1 << 20
 # A pair is replaced while it occurs at least this often in its shard.
 LEAST_PAIRS = 4
 # Words remembered per worker; half of them are the most recently used.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 250_000
 # Texts are encoded together up to this many characters.
-_LOT_CHARS = 1 << 22
+_LOT_CHARS = 1 << 20
 # A closing mark: one that ends a word of ASCII letters or digits.
 _MARK = r"([a-zA-Z0-9])([.,;:!?])( |$)"
 _SHARD = ("part int, shard int, n_ids long, doc_ids binary, doc_sizes binary, first_rule int, "
