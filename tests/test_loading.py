@@ -162,7 +162,8 @@ def test_stream_state_does_not_follow_the_shuffle_partitions(spark, tmp_path, jo
     _stage(spark, landing, "d1", FIRST, 1_600_000_000)
     cores = spark.sparkContext.defaultParallelism
     with settings(spark, {"spark.sql.shuffle.partitions": str(cores + 5)}):
-        assert job(spark, landing, str(tmp_path / "out"), str(cp)).count() == 2
+        totals = job(spark, landing, str(tmp_path / "out"), str(cp)).collect()
+        assert sum(r.num_sales for r in totals) == len(FIRST)
         assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 5)
     assert sum(p.name.isdigit() for p in (cp / "state" / "0").iterdir()) == cores
 
