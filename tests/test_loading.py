@@ -75,6 +75,17 @@ def test_history_is_written_without_sorting_it_by_batch(spark, tmp_path, monkeyp
     assert sum(table_rows(spark, table).values()) == len(EXAMPLE_SALES)
 
 
+def test_a_batch_spread_over_many_tasks_is_gathered_before_it_is_written(spark, tmp_path):
+    table = fresh_table(spark, str(tmp_path / "t"))
+    rows = [(f"c{i}", "M1", "2018-03-01 10:00:00", 5.0, f"B{i % 2}", T1) for i in range(40)]
+    deliveries.load_deliveries(spark, table, raw_deliveries(spark, rows).repartition(4))
+    folder = versioned.current_path(spark, table)
+    files = [[f for f in os.listdir(f"{folder}/batch_id=B{i}") if f.endswith(".parquet")]
+             for i in range(2)]
+    assert [len(f) for f in files] == [1, 1]
+    assert sum(table_rows(spark, table).values()) == len(EXAMPLE_SALES) + 40
+
+
 def test_upsert_rerun_changes_nothing(spark, tmp_path):
     root = str(tmp_path / "merchants")
     base = prepare.clean_merchants(raw_merchants(spark, EXAMPLE_MERCHANTS))
