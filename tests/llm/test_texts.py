@@ -182,6 +182,16 @@ def test_words_looked_up_in_parts_encode_like_the_whole_text():
     assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in encoder.encode(texts)] == want
 
 
+def test_words_before_rows_of_marks_are_looked_up_without_them():
+    encoder = token_files.WordEncoder(WORDS)
+    # Made up for the test: letters that change when normalised, and marks in a row.
+    texts = ["plumage$$$ plumage.%% Plumage!!! don't... a'.. _b_ __ 12## ²$$", "İ,, İ$$ \u0958$$ e\u0301** ΑΣ..",
+             "b<|endoftext|>.. <|endoftext|>$$ <|EndOfText|>.."]
+    want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in encoder.encode(texts)] == want
+    assert {"plumage", "$$$", ".%%"} <= encoder.keys()
+
+
 def test_unpunctuated_texts_stay_like_their_edits(spark):
     draw = random.Random(8)
     words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(400)]

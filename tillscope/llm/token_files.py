@@ -16,6 +16,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
+from string import punctuation
 from unicodedata import is_normalized
 
 import numpy as np
@@ -39,6 +40,8 @@ _REMEMBERED = 250_000
 _LOT_CHARS = 1 << 20
 # A closing mark: one that ends a word of ASCII letters or digits.
 _MARK = r"([a-zA-Z0-9])([.,;:!?])( |$)"
+# Marks that may end a word in a row; an apostrophe can belong to its letters.
+_MARKS = punctuation.replace("'", "")
 _SHARD = ("part int, shard int, n_ids long, doc_ids binary, doc_sizes binary, first_rule int, "
           "rules binary, sizes binary, sequence binary")
 
@@ -82,14 +85,36 @@ def repair(ids: np.ndarray, least: int = LEAST_PAIRS) -> tuple[int, np.ndarray,
 
 def expansion_sizes(first: int, rules: np.ndarray) -> np.ndarray:
     """Ids that each rule's symbol stands for."""
-    sizes = np.zeros(len(rules), dtype=np.int64)
-    for i, pair in enumerate(rules.tolist()):
-        sizes[i] = sum(1 if s < first else sizes[s - first] for s in pair)
-    return sizes
+    sizes: list[int] = []
+    for left, right in rules.tolist():
+        sizes.append((1 if left < first else sizes[left - first])
+                     + (1 if right < first else sizes[right - first]))
+    return np.array(sizes, dtype=np.int64)
 
 
 def expand(first: int, rules: np.ndarray, sequence: np.ndarray) -> np.ndarray:
-    """The ids that ``sequence`` stands for."""
+    """The ids that ``sequence`` stands for.
+
+    Each symbol in use is expanded once and copied to wherever it stands.
+    """
+    sizes = expansion_sizes(first, rules)
+    nested = np.flatnonzero(sequence >= first)
+    symbols = sequence[nested] - first
+    used = np.zeros(len(rules), dtype=bool)
+    used[symbols] = True
+    expanded = _unfold(first, rules, np.flatnonzero(used) + first)
+    begins = np.cumsum(sizes * used) - sizes
+    lengths = np.ones(len(sequence), dtype=np.int64)
+    lengths[nested] = sizes[symbols]
+    # Where each symbol's ids begin in the expanded ones, or in the sequence behind them.
+    source = np.arange(len(sequence)) + len(expanded)
+    source[nested] = begins[symbols]
+    shift = source - (np.cumsum(lengths) - lengths)
+    return np.concatenate([expanded, sequence])[np.repeat(shift, lengths) + np.arange(lengths.sum())]
+
+
+def _unfold(first: int, rules: np.ndarray, sequence: np.ndarray) -> np.ndarray:
+    """``sequence`` with its symbols replaced by their pairs until only ids are left."""
     while len(sequence) and (nested := sequence >= first).any():
         wide = np.repeat(sequence, nested + 1)
         left = np.flatnonzero(nested) + np.arange(nested.sum())
@@ -109,7 +134,7 @@ def decode_range(shard: dict, start: int, stop: int) -> np.ndarray:
     low = int(np.searchsorted(ends, start, side="right"))
     high = int(np.searchsorted(ends, stop, side="left")) + 1
     before = int(ends[low - 1]) if low else 0
-    return expand(first, rules, sequence[low:high])[start - before:stop - before]
+    return _unfold(first, rules, sequence[low:high])[start - before:stop - before]
 
 
 def _longs(data: bytes) -> np.ndarray:
@@ -137,7 +162,8 @@ class WordEncoder(dict):
     distinct words of many texts are looked up here, once each, and only unknown
     ones are encoded. Where it also ignores case and cuts before a closing mark,
     "Word," is looked up as "word" and ",". Where it keeps lower-case letters
-    together, words of these go straight to its model. Added tokens are matched as
+    together, words of these go straight to its model. Where it cuts before a row of
+    marks, "word..." is looked up as "word" and "...". Added tokens are matched as
     spelled, so texts that hold one in any case are only cut at white space.
     """
 
@@ -154,6 +180,9 @@ class WordEncoder(dict):
                          for mark in ".,;:!?" for last in "Bc1")
         self.keeps_letters = all(self._ids(word) == self._letter_ids(word)
                                  for word in ("a", "qzxv", "wording", "été", "straße", "слово", "字"))
+        self.cuts_marks = all(self._ids(word + marks) == self._ids(word) + self._ids(marks)
+                              for word in ("word", "Été", "字", "a1")
+                              for mark in _MARKS for marks in (mark, mark * 3, f".{mark}", f"{mark},"))
 
     def _ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -171,9 +200,13 @@ class WordEncoder(dict):
         return ids
 
     def _new(self, word: str) -> bytes:
-        if (self.keeps_letters and word.isalpha() and word == word.lower()
-                and is_normalized("NFC", word)):
-            return self._letter_ids(word)
+        if word == word.lower() and is_normalized("NFC", word):
+            if self.keeps_letters and word.isalpha():
+                return self._letter_ids(word)
+            stem = word.rstrip(_MARKS)
+            if (self.cuts_marks and stem != word and stem[-1:].isalnum()
+                    and not any([token in word for token in self.added])):
+                return self[stem] + self[word[len(stem):]]
         return self._ids(word)
 
     def _words(self, texts: list[str]) -> pa.LargeListArray:
