@@ -152,6 +152,17 @@ def test_repair_round_trip_and_random_access():
     assert len(token_files.repair(np.empty(0, np.uint32))[2]) == 0
 
 
+def test_places_of_rare_pairs_are_counted_once(monkeypatch):
+    ids = np.concatenate([np.tile(np.arange(8), 500), np.arange(8, 20_000)]).astype(np.uint32)
+    counted, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda x, **k: counted.append(len(x)) or bincount(x, **k))
+    first, rules, sequence = token_files.repair(ids)
+    assert counted[0] == len(ids) - 1 and max(counted[1:]) < len(ids) // 2
+    assert (token_files.expand(first, rules, sequence) == ids).all()
+    left = np.unique(np.stack([sequence[:-1], sequence[1:]]), axis=1, return_counts=True)[1]
+    assert left.max() < token_files.LEAST_PAIRS
+
+
 @pytest.mark.skipif(not os.path.exists(WORDS), reason="needs TOKENIZER_DIR")
 def test_token_files_return_the_library_s_ids(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "SHARD_IDS", 50)

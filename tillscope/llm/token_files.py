@@ -51,18 +51,23 @@ def repair(ids: np.ndarray, least: int = LEAST_PAIRS) -> tuple[int, np.ndarray,
 
     Rule ``i`` is the pair that symbol ``first + i`` stands for. Each round
     replaces all pairs that are at least an eighth as frequent as the most frequent
-    one; where occurrences overlap, every second one is replaced.
+    one; where occurrences overlap, every second one is replaced. A pair never
+    becomes more frequent, so places where a rare one begins are passed over until a
+    new symbol comes to stand there.
     """
     first = int(ids.max()) + 1 if len(ids) else 0
     sequence, rules = ids.astype(np.int64), np.empty((0, 2), dtype=np.int64)
-    while len(sequence) >= 2 * least:
-        pairs = sequence[:-1] << 32 | sequence[1:]
+    frequent = np.ones(len(sequence), dtype=bool)
+    while len(places := np.flatnonzero(frequent[:-1])) >= least:
         # Only pairs in a bucket as frequent as a pair has to be are counted exactly.
-        buckets = (pairs * np.int64(-7046029254386353131)) >> 44 & 0xFFFFF
-        sizes = np.bincount(buckets, minlength=1 << 20)
+        pairs = sequence[places] << 32 | sequence[places + 1]
+        bits = min(20, len(places).bit_length())
+        buckets = (pairs * np.int64(-7046029254386353131)) >> (64 - bits) & (1 << bits) - 1
+        sizes = np.bincount(buckets, minlength=1 << bits)[buckets]
+        frequent[places] = sizes >= least
         for limit in (max(least, sizes.max() // 8), least):
-            at = np.flatnonzero((sizes >= limit)[buckets])
-            known, index, counts = np.unique(pairs[at], return_inverse=True, return_counts=True)
+            able = np.flatnonzero(sizes >= limit)
+            known, index, counts = np.unique(pairs[able], return_inverse=True, return_counts=True)
             if counts.max(initial=0) >= least:
                 break
         else:
@@ -70,14 +75,17 @@ def repair(ids: np.ndarray, least: int = LEAST_PAIRS) -> tuple[int, np.ndarray,
         chosen = counts >= max(least, counts.max() // 8)
         taken = chosen[index]
         number = (np.cumsum(chosen) - 1)[index[taken]]
-        at = at[taken]
+        at = places[able[taken]]
         # In a run of overlapping occurrences keep the first, third and so on.
         starts = np.flatnonzero(np.diff(at, prepend=-2) != 1)
         offset = np.arange(len(at)) - np.repeat(starts, np.diff(starts, append=len(at)))
         free = offset % 2 == 0
         at, number = at[free], number[free]
         sequence[at] = first + len(rules) + number
-        sequence = np.delete(sequence, at + 1)
+        frequent[at] = frequent[np.maximum(at, 1) - 1] = True
+        kept = np.ones(len(sequence), dtype=bool)
+        kept[at + 1] = False
+        sequence, frequent = sequence[kept], frequent[kept]
         new = known[chosen]
         rules = np.concatenate([rules, np.stack([new >> 32, new & 0xFFFFFFFF], axis=1)])
     return first, rules, sequence
@@ -92,12 +100,14 @@ def expansion_sizes(first: int, rules: np.ndarray) -> np.ndarray:
     return np.array(sizes, dtype=np.int64)
 
 
-def expand(first: int, rules: np.ndarray, sequence: np.ndarray) -> np.ndarray:
+def expand(first: int, rules: np.ndarray, sequence: np.ndarray,
+           sizes: np.ndarray | None = None) -> np.ndarray:
     """The ids that ``sequence`` stands for.
 
-    Each symbol in use is expanded once and copied to wherever it stands.
+    Each symbol in use is expanded once and copied to wherever it stands. ``sizes``
+    are those of :func:`expansion_sizes`, where they are known.
     """
-    sizes = expansion_sizes(first, rules)
+    sizes = expansion_sizes(first, rules) if sizes is None else sizes
     nested = np.flatnonzero(sequence >= first)
     symbols = sequence[nested] - first
     used = np.zeros(len(rules), dtype=bool)
@@ -322,7 +332,7 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
         for batch in batches:
             for row in batch.to_dict("records"):
                 ids = expand(row["first_rule"], _longs(row["rules"]).reshape(-1, 2),
-                             _longs(row["sequence"])).astype("<u4")
+                             _longs(row["sequence"]), _longs(row["sizes"])).astype("<u4")
                 ends = np.cumsum(_longs(row["doc_sizes"]))
                 begins = np.concatenate(([0], ends[:-1]))
                 yield pd.DataFrame({
