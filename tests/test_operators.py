@@ -19,6 +19,7 @@ from tillscope.operators import (
     rank_within_groups,
 )
 from tillscope.operators.quantiles import approx_quantiles, exact_quantiles
+from tillscope.plans.profiling import describe_categorical
 
 
 def test_clean_text_strips_spaces_only(spark):
@@ -198,3 +199,13 @@ def test_time_grain_and_duplicate_rows(spark):
     assert prepare.clean_transactions(raw, drop_duplicate_rows=True).count() == 7
     hours = [r.hour for r in reports.top_times(prepare.clean_transactions(raw), grain="hour").collect()]
     assert hours[:2] == ["1300", "0900"]
+
+
+def test_describe_categorical_of_null_repeated_and_missing_values(spark):
+    tables = {"t": spark.createDataFrame([("b", None, 1), ("a", None, 2), ("a", None, 2),
+                                          ("b", None, 3), ("", None, 4), (None, None, 5)],
+                                         "x string, y string, n int"),
+              "none": spark.createDataFrame([], "x string")}
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in describe_categorical(tables).collect()}
+    assert found == {("t", "x"): (5, 3, "a", 2), ("t", "y"): (0, 0, None, None),
+                     ("none", "x"): (0, 0, None, None)}

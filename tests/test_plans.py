@@ -62,6 +62,11 @@ def test_city_category_counts_has_no_join(spark, data_dir, plan):
     assert "Join" not in plan(lazy_report(spark, data_dir, "city_category_counts"))
 
 
+def test_describe_categorical_does_not_sort_all_distinct_values(spark, data_dir, plan):
+    text = plan(jobs.describe_categorical(spark, data_dir), "simple")
+    assert "SortAggregate(key=[]" in text and "Sort [" not in text
+
+
 def test_merchant_join_happens_after_aggregation(spark, data_dir, plan):
     text = plan(lazy_report(spark, data_dir, "top_merchants"), "extended")
     optimized = text[text.index("== Optimized Logical Plan =="):text.index("== Physical Plan ==")]

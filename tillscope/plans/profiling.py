Summarise text columns without sorting their distinct values

Symptom: describe_categorical holds every distinct value of the text columns in its tasks, and sorts them all once more, so it spills as tables grow.
Evidence: over 4.2 million sales a task takes 117 MB while it counts values, and 126 MB while it sorts the counts by column; each counted value carries the names of its table and column.
Fix: number the columns while values are counted, and sum up the counts in one aggregate without keys, which needs no sort.
Effect: at 1 GB of input CPU 883 -> 401 s, shuffle 0.67 -> 0.95 GB, spill 0.50 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 67 -> 19 s, peak JVM execution memory of a task 671 -> 638 MB; at 6 GB of input CPU 4321 -> 2106 s, shuffle 4.44 -> 6.45 GB, spill 3.37 -> 0.00 GB, read 4.06 -> 4.06 GB, longest task 85 -> 31 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 888 -> 532 s, shuffle 0.66 -> 0.94 GB, spill 0.49 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 64 -> 28 s, peak JVM execution memory of a task 671 -> 638 MB.

@@ -53,10 +53,14 @@ def _present_double(c: Column) -> Column:
     return F.when(~F.isnan(d), d)
 
 
-def _long(name: str, df: DataFrame, columns: Sequence[str], value: Column) -> DataFrame:
-    """Unpivot ``columns`` of ``df`` to (table_name, column_name, value)."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                               value(F.col(c)).alias("value")) for c in columns])
+def _long(name: str, df: DataFrame, columns: Sequence[str], value: Column,
+          labels: Sequence[int] | None = None) -> DataFrame:
+    """Unpivot ``columns`` of ``df`` to (table_name, column_name, value).
+
+    ``labels``, when given, stand in ``column_name`` instead of the names.
+    """
+    pairs = F.array(*[F.struct(F.lit(label).alias("column_name"), value(F.col(c)).alias("value"))
+                      for label, c in zip(labels or columns, columns, strict=True)])
     return df.select(F.lit(name).alias("table_name"), F.inline(pairs))
 
 
@@ -134,21 +138,35 @@ def describe_categorical(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Present count, distinct count, most frequent value and its frequency
     of every string column; values compared exactly, '' included.
 
-    Values are counted per (table, column, value) with a map-side partial
-    aggregate, so a value repeated on a third of the rows is one row per task
-    before the shuffle. Ties for the top value go to the smallest value.
+    Values are counted per (column, value) with a map-side partial aggregate, so
+    a value repeated on a third of the rows is one row per task before the
+    shuffle. Columns go by numbers there, as their names would take more memory
+    than most values. The counts are then summed up in one aggregate without
+    keys, which needs no sort of all distinct values. Ties for the top value go
+    to the smallest value.
     """
     spark = next(iter(tables.values())).sparkSession
-    parts = []
+    parts, names = [], []
     for name, df in tables.items():
         cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
         if cols:
-            parts.append(_long(name, df, cols, lambda c: c))
+            labels = range(len(names), len(names) + len(cols))
+            parts.append(_long(name, df, cols, lambda c: c, labels))
+            names += [(name, c) for c in cols]
     values = (_union_all(parts).where(F.col("value").isNotNull())
-              .groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n")))
-    per_column = values.groupBy("table_name", "column_name").agg(
-        F.sum("n").alias("count"), F.count(F.lit(1)).alias("unique"),
-        F.min(F.struct((-F.col("n")).alias("neg"), F.col("value").alias("value"))).alias("_top"))
+              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+
+    def of(i: int, column: Column) -> Column:
+        return F.when(F.col("column_name") == i, column)
+
+    best = F.struct((-F.col("n")).alias("neg"), F.col("value").alias("value"))
+    summed = values.agg(*[total for i in range(len(names)) for total in (
+        F.sum(of(i, F.col("n"))).alias(f"n{i}"), F.count(of(i, F.lit(1))).alias(f"u{i}"),
+        F.min(of(i, best)).alias(f"t{i}"))])
+    per_column = summed.select(F.inline(F.array(*[F.struct(
+        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+        F.col(f"n{i}").alias("count"), F.col(f"u{i}").alias("unique"), F.col(f"t{i}").alias("_top"))
+        for i, (table, column) in enumerate(names)])))
     columns = _columns_table(spark, tables, T.StringType).select("table_name", "column_name")
     return columns.join(per_column, ["table_name", "column_name"], "left").select(
         "table_name", "column_name", F.coalesce("count", F.lit(0)).alias("count"),
