@@ -178,6 +178,19 @@ def test_token_files_return_the_library_s_ids(spark, tmp_path, monkeypatch):
     assert sorted(tuple(r[:2]) + (bytes(r[2]),) for r in got) == expected
 
 
+def test_a_fingerprint_cuts_the_text_once(spark):
+    assert str(fp.fingerprint(F.col("text"))).count("split(coalesce(text") == 1
+
+
+def test_a_fingerprint_counts_each_passage_of_odd_texts(spark):
+    df = spark.createDataFrame([(None, []), ("", []), (" ", [" "]), ("a. a.\n\nb", ["a.", "a.", "b"])],
+                               "text string, passages array<string>")
+    hashed = [F.expr(f"transform(passages, p -> xxhash64(p, {i}))") for i in range(fp.HASHES)]
+    for found, *hashes in df.select(fp.fingerprint(F.col("text")), *hashed).collect():
+        counters = [sum((h % 2**64 >> s) & fp._MASK for h in of) for of in hashes for s in range(16)]
+        assert [x % 2**64 for x in found] == [*counters, len(hashes[0])]
+
+
 def test_hexadecimal_fingerprints_are_equal_for_equal_texts(spark):
     df = spark.createDataFrame([(None,), ("",), ("a.\nb.",), ("a.\nb.",)], "t string")
     rows = [r[0] for r in df.select(fp.fingerprint_hex(fp.fingerprint(F.col("t")))).collect()]

Cut each text once when it is fingerprinted

Symptom: op5_fingerprints spends far more CPU on each text than on reading or writing it.
Evidence: over 0.51 GB of documents it takes 1,660 CPU seconds a GB, nearly all in the two stages that compute fingerprints; the expression cuts the text into passages twice, once to add up their hashes and once to count them, and looks up every hash by its place for each counter.
Fix: count the passages in the pass that adds up their hashes, and take each hash by name.
Effect: at 0.6 GB of input CPU 1340 -> 1014 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 53 -> 40 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 12764 -> 7626 s, shuffle 7.70 -> 7.70 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 166 -> 84 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 638 -> 471 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -55,15 +55,24 @@ def _cut(sentence: Column) -> Column:
 
 def fingerprint(text: Column) -> Column:
     """Fingerprint of a text column; null and empty texts have all counters zero."""
-    hashes = F.transform(_passages(text), lambda p: F.array(
-        *[F.xxhash64(p, F.lit(i)) for i in range(HASHES)]))
-    steps = F.array(*[F.struct(F.lit(h + 1).alias("hash"), F.lit(s).alias("shift"))
-                      for h in range(HASHES) for s in range(_STEPS)])
-    zero = F.array(*[F.lit(0).cast("long")] * (HASHES * _STEPS))
-
-    sums = F.aggregate(hashes, zero, lambda total, passage: F.zip_with(
-        total, steps, lambda t, s: t + _bits(F.element_at(passage, s["hash"]), s["shift"])))
-    return F.concat(sums, F.array(F.size(hashes).cast("long")))
+    names = [f"hash{i}" for i in range(HASHES)]
+    hashes = F.transform(_passages(text), lambda p: F.struct(
+        *[F.xxhash64(p, F.lit(i)).alias(name) for i, name in enumerate(names)]))
+    shifts = F.array(*[F.lit(s) for s in range(_STEPS)])
+    none = F.lit(0).cast("long")
+    zero = F.struct(*[F.array(*[none] * _STEPS).alias(name) for name in names],
+                    none.alias("passages"))
+
+    def counted(sums: Column, value: Column) -> Column:
+        return F.zip_with(sums, shifts, lambda t, s: t + _bits(value, s))
+
+    # Passages are counted on the way: a second use of them would cut the text again.
+    return F.aggregate(
+        hashes, zero,
+        lambda total, passage: F.struct(
+            *[counted(total[name], passage[name]).alias(name) for name in names],
+            (total["passages"] + 1).alias("passages")),
+        lambda total: F.concat(*[total[name] for name in names], F.array(total["passages"])))
 
 
 def _bits(value: Column, shift: Column) -> Column:
