@@ -6,10 +6,11 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.small import EXAMPLE_MERCHANTS, EXAMPLE_SALES, raw_deliveries, raw_merchants, raw_sales
 from tillscope import jobs
-from tillscope.plans import advice
+from tillscope.plans import advice, pipeline, reports
 from tillscope.sources import versioned
 from tillscope.sources.tables import MERCHANT_UPDATES_SCHEMA
 
@@ -101,3 +102,24 @@ def test_jobs_replace_merge_and_resume_in_their_home(spark, raw, tmp_path):
     os.rename(f"{raw}/merchants.parquet", f"{raw}/gone")
     assert jobs.top_merchants(spark, raw, home).first().merchant == "m9"
     assert report(home, "top_merchants")[0] == ["m9", "560.00", "3"]
+
+
+def test_reports_share_the_totals_of_sales_they_read(spark, raw, tmp_path):
+    sales, merchants = jobs.sales(spark, raw), jobs.merchants(spark, raw)
+    nothing = sales.limit(1).select(*[F.lit(None).cast(f.dataType).alias(f.name)
+                                      for f in sales.schema.fields])
+    sales = sales.union(nothing).union(nothing)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    written = pipeline.publish_reports(spark, sales.mapInArrow(counted, sales.schema), merchants,
+                                       str(tmp_path / "reports"))
+    assert read.value <= 5 * sales.count()
+    for name in ("top_merchants", "avg_sale_by_merchant_state", "popular_merchant_by_city"):
+        assert written[name].collect() == getattr(reports, name)(sales, merchants).collect()
+    assert (written["city_category_counts"].collect()
+            == reports.city_category_counts(sales).collect())
